@@ -14,6 +14,8 @@ from candlebridge.functions.columns import (
     relative_deviation,
     nan_to_null,
     null_safe_changed,
+    ts_to_epoch_ms,
+    floor_to_hours,
 )
 
 __all__ = [
@@ -30,4 +32,6 @@ __all__ = [
     "relative_deviation",
     "nan_to_null",
     "null_safe_changed",
+    "ts_to_epoch_ms",
+    "floor_to_hours",
 ]

@@ -99,3 +99,14 @@ def relative_deviation(a: Column | str, b: Column | str) -> Column:
 def null_safe_changed(before: Column | str, after: Column | str) -> Column:
     """True when two values differ, treating null and a number as different."""
     return ~_col(before).eqNullSafe(_col(after))
+
+
+def ts_to_epoch_ms(ts: Column | str) -> Column:
+    """A ``timestamp_ntz`` as epoch milliseconds, independent of the session zone."""
+    return F.timestamp_diff("MILLISECOND", _epoch(), _col(ts))
+
+
+def floor_to_hours(ts: Column | str, hours: int) -> Column:
+    """Round a timestamp down to a multiple of ``hours`` since 1970-01-01."""
+    step = hours * 3_600_000
+    return epoch_ms_to_ts(F.floor(ts_to_epoch_ms(ts) / F.lit(step)) * F.lit(step))

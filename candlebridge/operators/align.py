@@ -100,3 +100,36 @@ def wide_panel(repaired: DataFrame, chosen: DataFrame) -> DataFrame:
         .where(F.col("present") == n)
         .select("day", *PAIR_COLS, *A_COLS, *B_COLS)
     )
+
+
+def pair_history_stats(
+    pairs: DataFrame, daily_a: DataFrame, daily_b: DataFrame, merged: DataFrame
+) -> DataFrame:
+    """Per common pair: first and last day on each venue, shared days, and
+    days found on only one venue (venue a's own candles, not gap-filled)."""
+    p = pairs.select(*PAIR_COLS)
+    a = daily_a.select(F.col("symbol").alias("symbol_a"), F.col("session_day").alias("day"))
+    b = daily_b.select(F.col("instrument_id").alias("symbol_b"), F.col("session_day").alias("day"))
+    days_a = p.join(a, "symbol_a").withColumn("in_a", F.lit(True))
+    days_b = p.join(b, "symbol_b").withColumn("in_b", F.lit(True))
+    both = days_a.join(days_b, [*PAIR_COLS, "day"], "full")
+    per_pair = both.groupBy(*PAIR_COLS).agg(
+        F.min(F.when(F.col("in_a"), F.col("day"))).alias("first_day_a"),
+        F.max(F.when(F.col("in_a"), F.col("day"))).alias("last_day_a"),
+        F.min(F.when(F.col("in_b"), F.col("day"))).alias("first_day_b"),
+        F.max(F.when(F.col("in_b"), F.col("day"))).alias("last_day_b"),
+        F.count_if(F.col("in_a") & F.col("in_b").isNull()).alias("only_a"),
+        F.count_if(F.col("in_b") & F.col("in_a").isNull()).alias("only_b"),
+    )
+    aligned = merged.groupBy("symbol_a", "symbol_b").agg(F.count(F.lit(1)).alias("aligned_days"))
+    out = p.join(per_pair, list(PAIR_COLS), "left").join(aligned, ["symbol_a", "symbol_b"], "left")
+    return out.select(
+        *PAIR_COLS,
+        "first_day_a",
+        "last_day_a",
+        "first_day_b",
+        "last_day_b",
+        F.coalesce("aligned_days", F.lit(0).cast("bigint")).alias("aligned_days"),
+        F.coalesce("only_a", F.lit(0).cast("bigint")).alias("only_a"),
+        F.coalesce("only_b", F.lit(0).cast("bigint")).alias("only_b"),
+    )

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from candlebridge.functions import relative_deviation, round_half_even
+from candlebridge.functions import null_safe_changed, relative_deviation, round_half_even
 from candlebridge.operators.align import A_COLS, B_COLS, PAIR_COLS, PRICES
 
 THRESHOLD = 7.5
@@ -198,3 +198,60 @@ def post_repair_range_violations(smoothed: DataFrame) -> DataFrame:
     return smoothed.where(complete & broken).select(
         *PAIR_COLS, "day", "open_b", "high_b", "low_b", "close_b"
     )
+
+
+def iterative_spike_repair(
+    merged: DataFrame,
+    threshold: float = THRESHOLD,
+    max_rounds: int = 20,
+    head_trim: int = HEAD_TRIM,
+    places: int = 8,
+) -> DataFrame:
+    """Repeat scoring and repair until a round changes nothing (or
+    ``max_rounds``), so spikes that masked each other are found too.
+
+    Each round is one window pass over all pairs.  A pair whose round changed
+    nothing stays unchanged in every later round, so the loop stops when no
+    pair changed; ``rounds`` counts the rounds that changed a pair.  Each
+    round's result is checkpointed to the shared work folder, which cuts the
+    lineage and lets a lost executor recompute from the last round only.
+    """
+    from candlebridge.session import work_dir
+
+    work_dir(merged.sparkSession)
+    base_cols = [*PAIR_COLS, "day", *A_COLS, *B_COLS]
+    state = merged.select(*base_cols, F.lit(0).alias("rounds")).checkpoint(eager=True)
+    for _ in range(max_rounds):
+        rep = apply_repairs(with_flags(deviation_zscore(state), threshold))
+        changed_row = (
+            null_safe_changed("open_b", "open_b_new")
+            | null_safe_changed("close_b", "close_b_new")
+            | null_safe_changed("high_b", "high_b_new")
+            | null_safe_changed("low_b", "low_b_new")
+        )
+        rep = rep.withColumn(
+            "pair_changed", F.max(changed_row.cast("int")).over(_pair_w())
+        )
+        nxt = rep.select(
+            *PAIR_COLS,
+            "day",
+            *A_COLS,
+            F.col("open_b_new").alias("open_b"),
+            F.col("high_b_new").alias("high_b"),
+            F.col("low_b_new").alias("low_b"),
+            F.col("close_b_new").alias("close_b"),
+            "volume_b",
+            (F.col("rounds") + F.col("pair_changed")).alias("rounds"),
+            "pair_changed",
+        ).checkpoint(eager=True)
+        any_change = nxt.where(F.col("pair_changed") == 1).limit(1).count() > 0
+        state = nxt.drop("pair_changed")
+        if not any_change:
+            break
+    ranked = state.withColumn("day_index", F.row_number().over(_day_w()))
+    return ranked.where(F.col("day_index") > head_trim).select(
+        *PAIR_COLS,
+        "day",
+        *[round_half_even(c, places).alias(c) for c in (*A_COLS, *B_COLS)],
+        F.col("rounds").cast("int").alias("rounds"),
+    )

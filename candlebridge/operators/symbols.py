@@ -213,7 +213,9 @@ def draw_order(seed: int) -> list:
     return [h, F.col("symbol_a"), F.col("symbol_b")]
 
 
-def draw_pairs(pairs: DataFrame, k: int = 3, seed: int = 42) -> DataFrame:
+def draw_pairs(
+    pairs: DataFrame, k: int = 3, seed: int = 42, distinct_keys: bool = False
+) -> DataFrame:
     """Draw ``k`` distinct pairs reproducibly from ``seed``.
 
     Each pair's rank is a hash of the seed and its names, so the draw ignores
@@ -222,7 +224,13 @@ def draw_pairs(pairs: DataFrame, k: int = 3, seed: int = 42) -> DataFrame:
     """
     if k < 0:
         raise ValueError("k must not be negative")
-    drawn = pairs.orderBy(*draw_order(seed)).limit(k)
+    pool = pairs
+    if distinct_keys:
+        # Keep each key's first pair in draw order, so names built from the
+        # key (panel columns, file names) cannot collide.
+        first = Window.partitionBy("key").orderBy(*draw_order(seed))
+        pool = pairs.withColumn("_n", F.row_number().over(first)).where("_n = 1").drop("_n")
+    drawn = pool.orderBy(*draw_order(seed)).limit(k)
     rows = drawn.collect()
     if len(rows) < k:
         raise ValueError(f"cannot draw {k} pairs: only {len(rows)} available")

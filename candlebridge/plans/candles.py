@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from candlebridge.operators import align, anomalies, ingest, resample, symbols
+from candlebridge.operators import align, anomalies, ingest, resample, stats, symbols
+from candlebridge.operators import trades as trade_ops
 from candlebridge.sources import Landed, listing_ingest as _listing_ingest
 
 
@@ -112,3 +113,53 @@ def history_gate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Aligned days per common pair and its eligibility."""
     inputs = CandleInputs(spark, tables_dir)
     return symbols.history_gate(inputs.pairs(), inputs.merged())
+
+
+def daily_return_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Correlation of the venues' daily returns per common pair."""
+    return stats.daily_return_correlation(CandleInputs(spark, tables_dir).merged())
+
+
+def venue_basis_regression(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Linear fit of venue b's close on venue a's, per pair."""
+    return stats.venue_basis_regression(CandleInputs(spark, tables_dir).merged())
+
+
+def venue_deviation_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly close deviation and abnormal days per pair."""
+    flagged = anomalies.with_flags(anomalies.deviation_zscore(CandleInputs(spark, tables_dir).merged()))
+    return stats.venue_deviation_monthly(flagged)
+
+
+def venue_volume_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly volume of both venues and venue b's share, per pair."""
+    return stats.venue_volume_share(CandleInputs(spark, tables_dir).merged())
+
+
+def approx_deviation_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of the close deviation."""
+    scored = anomalies.deviation_zscore(CandleInputs(spark, tables_dir).merged())
+    return trade_ops.approx_quantiles(
+        scored, list(align.PAIR_COLS), "dev_close", {"p50": 0.5, "p90": 0.9, "p99": 0.99}
+    )
+
+
+def realized_volatility_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily realised volatility of each venue a market."""
+    return stats.realized_volatility_daily(CandleInputs(spark, tables_dir).bars())
+
+
+def top_volume_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten venue a markets with the largest recent quote volume."""
+    return stats.top_volume_pairs(CandleInputs(spark, tables_dir).daily_a())
+
+
+def pair_return_correlation_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Correlation of daily returns between every two venue a markets."""
+    return stats.pair_return_correlation_matrix(CandleInputs(spark, tables_dir).daily_a())
+
+
+def pair_history_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """History span of each venue and shared or missing days per pair."""
+    inputs = CandleInputs(spark, tables_dir)
+    return align.pair_history_stats(inputs.pairs(), inputs.daily_a(), inputs.daily_b(), inputs.merged())

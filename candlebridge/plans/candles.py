@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from candlebridge.operators import align, anomalies, ingest, resample, stats, symbols
 from candlebridge.operators import trades as trade_ops
+from candlebridge import sources
 from candlebridge.sources import Landed, listing_ingest as _listing_ingest
 
 
@@ -163,3 +164,13 @@ def pair_history_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """History span of each venue and shared or missing days per pair."""
     inputs = CandleInputs(spark, tables_dir)
     return align.pair_history_stats(inputs.pairs(), inputs.daily_a(), inputs.daily_b(), inputs.merged())
+
+
+def scan_intraday_candles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Venue a's landed 4-hour bars as typed rows, every landed row kept."""
+    return sources.scan_intraday_candles(Landed.read(spark, tables_dir).intraday_bars)
+
+
+def scan_daily_candles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Venue b's landed daily candles parsed from text, every row kept."""
+    return sources.scan_daily_candles(Landed.read(spark, tables_dir).daily_candles)

@@ -1,0 +1,90 @@
+"""Folders the streaming jobs maintain: landed rows per batch and group
+snapshots per batch."""
+
+from __future__ import annotations
+
+import os
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    try:
+        spark.read.parquet(path).schema
+        return True
+    except AnalysisException:
+        return False
+
+
+class BatchRows:
+    """Landed rows of one table, stored per micro-batch under ``batch_id=N``.
+
+    Writing a batch overwrites only that batch's folder, so a replay is
+    harmless.  Reading up to batch N ignores anything a failed later attempt
+    may have left.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark, self.path = spark, path
+
+    def write(self, rows: DataFrame, batch_id: int) -> None:
+        rows.write.mode("overwrite").parquet(os.path.join(self.path, f"batch_id={batch_id}"))
+
+    def read(self, upto: int, schema) -> DataFrame:
+        if not _exists(self.spark, self.path):
+            return self.spark.createDataFrame([], schema)
+        rows = self.spark.read.schema(schema.add("batch_id", "long")).parquet(self.path)
+        return rows.where(F.col("batch_id") <= upto).drop("batch_id")
+
+
+class GroupSnapshots:
+    """A table maintained as snapshots of groups.
+
+    Each batch writes the complete new rows of every group it touched; a
+    group that now has no rows gets a tombstone.  The current table is each
+    group's rows from its latest batch.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, group_cols: list[str]):
+        self.spark, self.path, self.group_cols = spark, path, list(group_cols)
+
+    def write(self, rows: DataFrame, groups: DataFrame, batch_id: int) -> None:
+        live = rows.withColumn("_tomb", F.lit(False))
+        empty = groups.select(*self.group_cols).distinct().join(
+            rows.select(*self.group_cols).distinct(), self.group_cols, "left_anti"
+        )
+        tombs = empty.select(
+            *[
+                (F.col(c) if c in self.group_cols else F.lit(None).cast(t)).alias(c)
+                for c, t in rows.dtypes
+            ],
+            F.lit(True).alias("_tomb"),
+        )
+        live.unionByName(tombs).write.mode("overwrite").parquet(
+            os.path.join(self.path, f"batch_id={batch_id}")
+        )
+
+    def current(self, schema: str | None = None) -> DataFrame:
+        if not _exists(self.spark, self.path):
+            if schema is None:
+                raise FileNotFoundError(self.path)
+            return self.spark.createDataFrame([], schema)
+        snaps = self.spark.read.parquet(self.path)
+        latest = snaps.groupBy(*self.group_cols).agg(F.max("batch_id").alias("batch_id"))
+        rows = snaps.join(latest, [*self.group_cols, "batch_id"], "left_semi")
+        return rows.where(~F.col("_tomb")).drop("_tomb", "batch_id")
+
+
+def stream_source(spark: SparkSession, tables_dir: str, name: str, max_files: int | None = None) -> DataFrame:
+    """A streaming read of a landed table: ``<tables_dir>/<name>.parquet`` as
+    a folder of files, or as one file picked out of ``tables_dir``."""
+    path = os.path.join(tables_dir, f"{name}.parquet")
+    schema = spark.read.parquet(path).schema
+    reader = spark.readStream.schema(schema)
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
+    if os.path.isdir(path) or "://" in path and not path.startswith("file:"):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir)

@@ -1,0 +1,279 @@
+"""Reference SQL (DuckDB dialect) stating what the main jobs return.
+
+Each constant is a complete query over the landed tables, registered as
+views under their own names.  They are written independently of the Spark
+code, as row-by-row definitions, and the tests compare every job with its
+statement.  Shared steps are spelled once as common table expressions.
+"""
+
+# Plain decimal text, as the venues send numbers.
+_DECIMAL = r"'^-?([0-9]+(\.[0-9]*)?|\.[0-9]+)$'"
+
+
+def _num(c: str) -> str:
+    return f"CASE WHEN regexp_matches({c}, {_DECIMAL}) THEN CAST({c} AS DOUBLE) END"
+
+
+def _r8(c: str) -> str:
+    return f"(round_even({c} * 1e8, 0) / 1e8 + 0.0)"
+
+
+LISTING_CTES = """
+listing_rows AS (
+  SELECT 'a' AS venue, request_id, requested_at, k AS native_symbol,
+         body->k->>'base' AS base, body->k->>'quote' AS quote,
+         CAST(body->k->'active' AS BOOLEAN) AS active
+  FROM (SELECT request_id, requested_at, CAST(body AS JSON) AS body, unnest(json_keys(body)) AS k
+        FROM api_requests WHERE venue = 'a' AND endpoint = 'markets' AND http_status = 200)
+  UNION ALL
+  SELECT 'b', request_id, requested_at, e.instrument_id, e.base_currency, e.quote_currency, e.state = 'live'
+  FROM (SELECT request_id, requested_at,
+               unnest(from_json(body, '[{"instrument_id":"VARCHAR","base_currency":"VARCHAR","quote_currency":"VARCHAR","state":"VARCHAR"}]')) AS e
+        FROM api_requests WHERE venue = 'b' AND endpoint = 'instruments' AND http_status = 200)
+  WHERE e.instrument_id IS NOT NULL
+),
+listings AS (
+  SELECT venue, listing_date, native_symbol,
+         replace(native_symbol, CASE venue WHEN 'a' THEN '/' ELSE '-' END, '') AS key,
+         base, quote, active
+  FROM (SELECT *, CAST(requested_at AS DATE) AS listing_date,
+               row_number() OVER (PARTITION BY venue, CAST(requested_at AS DATE), native_symbol
+                                  ORDER BY requested_at DESC, request_id DESC) AS rn
+        FROM listing_rows)
+  WHERE rn = 1
+),
+latest_listings AS (
+  SELECT l.* FROM listings l
+  JOIN (SELECT venue, max(listing_date) AS d FROM listings GROUP BY venue) m
+    ON l.venue = m.venue AND l.listing_date = m.d
+),
+pairs AS (
+  SELECT DISTINCT a.key, a.native_symbol AS symbol_a, b.native_symbol AS symbol_b
+  FROM latest_listings a JOIN latest_listings b ON a.key = b.key
+  WHERE a.venue = 'a' AND b.venue = 'b'
+)"""
+
+BAR_CTES = """
+req AS (SELECT request_id, requested_at FROM api_requests),
+bar_rows AS (
+  SELECT b.symbol, b.open_time_ms, b.request_id, r.requested_at,
+         CASE WHEN isnan(b.open) THEN NULL ELSE b.open END AS open,
+         CASE WHEN isnan(b.high) THEN NULL ELSE b.high END AS high,
+         CASE WHEN isnan(b.low) THEN NULL ELSE b.low END AS low,
+         CASE WHEN isnan(b.close) THEN NULL ELSE b.close END AS close,
+         CASE WHEN isnan(b.volume) THEN NULL ELSE b.volume END AS volume
+  FROM intraday_bars b LEFT JOIN req r USING (request_id)
+),
+bar_versions AS (
+  SELECT symbol, open_time_ms, count(*) AS versions
+  FROM (SELECT DISTINCT symbol, open_time_ms, open, high, low, close, volume FROM bar_rows)
+  GROUP BY symbol, open_time_ms
+),
+bar_table AS (
+  SELECT p.symbol, replace(p.symbol, '/', '') AS key, epoch_ms(p.open_time_ms) AS open_time,
+         CAST(epoch_ms(p.open_time_ms) - INTERVAL 16 HOUR AS DATE) AS session_day,
+         p.open, p.high, p.low, p.close, p.volume,
+         coalesce(p.requested_at >= epoch_ms(p.open_time_ms) + INTERVAL 4 HOUR, false) AS is_final,
+         v.versions
+  FROM (SELECT *, row_number() OVER (PARTITION BY symbol, open_time_ms
+                                     ORDER BY requested_at DESC NULLS LAST, request_id DESC) AS rn
+        FROM bar_rows) p
+  JOIN bar_versions v USING (symbol, open_time_ms)
+  WHERE p.rn = 1
+),
+daily_a AS (
+  SELECT symbol, replace(symbol, '/', '') AS key, session_day,
+         arg_min(open, open_time) FILTER (WHERE open IS NOT NULL) AS open,
+         max(high) AS high, min(low) AS low,
+         arg_max(close, open_time) FILTER (WHERE close IS NOT NULL) AS close,
+         coalesce(sum(volume), 0.0) AS volume, count(*) AS bars
+  FROM bar_table GROUP BY symbol, session_day
+),
+filled_a AS (
+  SELECT c.symbol, replace(c.symbol, '/', '') AS key, c.session_day, d.open, d.high, d.low, d.close,
+         coalesce(d.volume, 0.0) AS volume, coalesce(d.bars, 0) AS bars
+  FROM (SELECT symbol, CAST(unnest(generate_series(min(session_day), max(session_day), INTERVAL 1 DAY)) AS DATE) AS session_day
+        FROM daily_a GROUP BY symbol) c
+  LEFT JOIN daily_a d USING (symbol, session_day)
+)"""
+
+CANDLE_CTES = f"""
+candle_rows AS (
+  SELECT c.*, r.requested_at, CAST(replace(c.candle_time, 'Z', '') AS TIMESTAMP) AS candle_ts
+  FROM daily_candles c LEFT JOIN (SELECT request_id, requested_at FROM api_requests) r USING (request_id)
+),
+candle_table AS (
+  SELECT instrument_id, replace(instrument_id, '-', '') AS key, candle_ts,
+         CAST(candle_ts AS DATE) AS session_day,
+         {_num('open')} AS open, {_num('high')} AS high, {_num('low')} AS low,
+         {_num('close')} AS close, {_num('volume')} AS volume,
+         coalesce(requested_at >= candle_ts + INTERVAL 24 HOUR, false) AS is_final,
+         CAST((open IS NOT NULL AND {_num('open')} IS NULL)::INT + (high IS NOT NULL AND {_num('high')} IS NULL)::INT
+            + (low IS NOT NULL AND {_num('low')} IS NULL)::INT + (close IS NOT NULL AND {_num('close')} IS NULL)::INT
+            + (volume IS NOT NULL AND {_num('volume')} IS NULL)::INT AS INTEGER) AS bad_values
+  FROM (SELECT *, row_number() OVER (PARTITION BY instrument_id, candle_ts
+                                     ORDER BY requested_at DESC NULLS LAST, request_id DESC) AS rn
+        FROM candle_rows)
+  WHERE rn = 1
+)"""
+
+_VALS = ["open", "high", "low", "close", "volume"]
+
+MERGED_CTES = f"""
+merged AS (
+  SELECT p.key, p.symbol_a, p.symbol_b, a.session_day AS day,
+         {', '.join(_r8('a.' + v) + ' AS ' + v + '_a' for v in _VALS)},
+         {', '.join(_r8('b.' + v) + ' AS ' + v + '_b' for v in _VALS)}
+  FROM pairs p
+  JOIN filled_a a ON a.symbol = p.symbol_a
+  JOIN candle_table b ON b.instrument_id = p.symbol_b AND b.session_day = a.session_day
+),
+scored AS (
+  SELECT *,
+    {', '.join(f"(dev_{f} - avg(dev_{f}) OVER pw) / nullif(stddev_samp(dev_{f}) OVER pw, 0) AS z_{f}" for f in ['open','high','low','close'])}
+  FROM (SELECT *, {', '.join(f"2 * abs({f}_a - {f}_b) / nullif({f}_a + {f}_b, 0) AS dev_{f}" for f in ['open','high','low','close'])}
+        FROM merged)
+  WINDOW pw AS (PARTITION BY symbol_a, symbol_b)
+),
+flagged AS (
+  SELECT *,
+    {', '.join(f"coalesce(abs(z_{f}) > 7.5, false) AS flag_{f}" for f in ['open','high','low','close'])},
+    coalesce(abs(z_high) > 7.5 AND high_b > high_a, false) AS high_clamp,
+    coalesce(abs(z_low) > 7.5 AND low_b < low_a, false) AS low_clamp
+  FROM scored
+),
+repair_open AS (
+  SELECT *, CASE WHEN flag_open THEN lag(close_b) OVER dw ELSE open_b END AS open_b_new,
+         row_number() OVER dw AS day_index, count(*) OVER (PARTITION BY symbol_a, symbol_b) AS pair_days
+  FROM flagged WINDOW dw AS (PARTITION BY symbol_a, symbol_b ORDER BY day)
+),
+repaired_rows AS (
+  SELECT *, CASE WHEN flag_close THEN lead(open_b_new) OVER (PARTITION BY symbol_a, symbol_b ORDER BY day) ELSE close_b END AS close_b_new,
+         CASE WHEN high_clamp THEN high_a ELSE high_b END AS high_b_new,
+         CASE WHEN low_clamp THEN low_a ELSE low_b END AS low_b_new
+  FROM repair_open
+)"""
+
+_REPAIRED_SELECT = f"""
+SELECT key, symbol_a, symbol_b, day,
+       {', '.join(_r8(v + '_a') + ' AS ' + v + '_a' for v in _VALS)},
+       {_r8('open_b_new')} AS open_b, {_r8('high_b_new')} AS high_b, {_r8('low_b_new')} AS low_b,
+       {_r8('close_b_new')} AS close_b, {_r8('volume_b')} AS volume_b
+FROM repaired_rows"""
+
+_ALL = "WITH " + ",".join([LISTING_CTES, BAR_CTES, CANDLE_CTES, MERGED_CTES])
+
+INTRADAY_BAR_TABLE = "WITH " + BAR_CTES + "\nSELECT * FROM bar_table"
+DAILY_CANDLE_TABLE = "WITH " + CANDLE_CTES + "\nSELECT * FROM candle_table"
+DAILY_CANDLES_FROM_BARS = "WITH " + BAR_CTES + "\nSELECT * FROM daily_a"
+GAP_FILLED_DAILY_CANDLES = "WITH " + BAR_CTES + "\nSELECT * FROM filled_a"
+LISTINGS_BY_DATE = "WITH " + LISTING_CTES + "\nSELECT * FROM listings"
+PAIRS_ON_BOTH_VENUES = "WITH " + LISTING_CTES + "\nSELECT * FROM pairs"
+ALIGNED_DAILY_CANDLES = _ALL + "\nSELECT * FROM merged"
+DEVIATION_SCORES = _ALL + """
+SELECT key, symbol_a, symbol_b, day, dev_open, dev_high, dev_low, dev_close, z_open, z_high, z_low, z_close
+FROM scored"""
+ABNORMAL_DAYS = _ALL + """
+SELECT key, symbol_a, symbol_b, day, flag_open, flag_high, flag_low, flag_close, high_clamp, low_clamp
+FROM flagged WHERE flag_open OR flag_high OR flag_low OR flag_close"""
+SMOOTHED_CANDLES = _ALL + _REPAIRED_SELECT + "\nWHERE day_index > 3"
+REPAIRED_ELIGIBLE_CANDLES = _ALL + _REPAIRED_SELECT + "\nWHERE day_index > 3 AND pair_days > 366"
+ELIGIBILITY_BY_PAIR = _ALL + """
+SELECT p.key, p.symbol_a, p.symbol_b, coalesce(m.n, 0) AS aligned_days, coalesce(m.n, 0) > 366 AS eligible
+FROM pairs p LEFT JOIN (SELECT symbol_a, symbol_b, count(*) AS n FROM merged GROUP BY ALL) m USING (symbol_a, symbol_b)"""
+REPAIRED_CELLS = _ALL + f"""
+SELECT key, symbol_a, symbol_b, day, field, {_r8('before')} AS before, {_r8('after')} AS after, z
+FROM (
+  SELECT key, symbol_a, symbol_b, day, 'open' AS field, open_b AS before, open_b_new AS after, z_open AS z FROM repaired_rows
+  UNION ALL SELECT key, symbol_a, symbol_b, day, 'high', high_b, high_b_new, z_high FROM repaired_rows
+  UNION ALL SELECT key, symbol_a, symbol_b, day, 'low', low_b, low_b_new, z_low FROM repaired_rows
+  UNION ALL SELECT key, symbol_a, symbol_b, day, 'close', close_b, close_b_new, z_close FROM repaired_rows)
+WHERE before IS DISTINCT FROM after"""
+
+TRADE_CTES = f"""
+trade_rows AS (
+  SELECT 'a' AS venue, t.request_id, t.symbol, CAST(t.trade_id AS VARCHAR) AS trade_id,
+         epoch_ms(t.trade_time_ms) AS ts, {_num('t.price')} AS price, {_num('t.qty')} AS size,
+         {_num('t.quote_qty')} AS quote_size,
+         CASE WHEN t.is_buyer_maker THEN 'sell' ELSE 'buy' END AS side
+  FROM venue_a_trades t
+  UNION ALL
+  SELECT 'b', t.request_id, t.instrument_id, t.trade_id,
+         CAST(replace(t.trade_time, 'Z', '') AS TIMESTAMP), {_num('t.price')}, {_num('t.size')},
+         {_num('t.price')} * {_num('t.size')}, t.side
+  FROM venue_b_trades t
+),
+trades AS (
+  SELECT venue, symbol, replace(symbol, '-', '') AS key, trade_id, ts, price, size, quote_size, side,
+         snapshots, first_request
+  FROM (SELECT r.*, q.requested_at,
+               row_number() OVER (PARTITION BY venue, symbol, trade_id ORDER BY q.requested_at DESC NULLS LAST, r.request_id DESC) AS rn,
+               count(DISTINCT r.request_id) OVER (PARTITION BY venue, symbol, trade_id) AS snapshots,
+               min(r.request_id) OVER (PARTITION BY venue, symbol, trade_id) AS first_request
+        FROM trade_rows r LEFT JOIN (SELECT request_id, requested_at FROM api_requests) q USING (request_id))
+  WHERE rn = 1
+)"""
+
+ONE_ROW_PER_TRADE = "WITH " + TRADE_CTES + "\nSELECT * FROM trades"
+LATEST_TRADES_PER_PAIR = "WITH " + TRADE_CTES + """
+SELECT venue, symbol, trade_id, ts, price, size, side, CAST(rank AS INTEGER) AS rank
+FROM (SELECT *, row_number() OVER (PARTITION BY venue, symbol
+                                   ORDER BY ts DESC NULLS LAST, CAST(trade_id AS DECIMAL(38,0)) DESC NULLS LAST) AS rank
+      FROM trades)
+WHERE rank <= CASE venue WHEN 'a' THEN 1000 ELSE 100 END"""
+DAILY_TRADE_VWAP = "WITH " + TRADE_CTES + """
+SELECT venue, symbol, CAST(ts - INTERVAL 16 HOUR AS DATE) AS session_day,
+       sum(price * size) / nullif(sum(size), 0) AS vwap, sum(size) AS volume, count(*) AS trades
+FROM trades GROUP BY ALL"""
+HOURLY_SIDE_IMBALANCE = "WITH " + TRADE_CTES + """
+SELECT venue, symbol, hour, buy_volume, sell_volume,
+       (buy_volume - sell_volume) / nullif(buy_volume + sell_volume, 0) AS imbalance
+FROM (SELECT venue, symbol, date_trunc('hour', ts) AS hour,
+             coalesce(sum(size) FILTER (WHERE side = 'buy'), 0.0) AS buy_volume,
+             coalesce(sum(size) FILTER (WHERE side = 'sell'), 0.0) AS sell_volume
+      FROM trades GROUP BY ALL)"""
+HOURLY_TRADE_BARS = "WITH " + TRADE_CTES + """
+SELECT venue, symbol, date_trunc('hour', ts) AS hour,
+       arg_min(price, (ts, CAST(trade_id AS DECIMAL(38,0)))) AS open, max(price) AS high, min(price) AS low,
+       arg_max(price, (ts, CAST(trade_id AS DECIMAL(38,0)))) AS close,
+       sum(size) AS volume, sum(quote_size) AS quote_volume, count(*) AS trades
+FROM trades GROUP BY ALL"""
+
+LANDED_PER_REQUEST = """
+landed AS (
+  SELECT request_id, count(*) AS landed FROM (SELECT DISTINCT * FROM intraday_bars) GROUP BY request_id
+  UNION ALL SELECT request_id, count(*) FROM (SELECT DISTINCT * FROM daily_candles) GROUP BY request_id
+  UNION ALL SELECT request_id, count(*) FROM (SELECT DISTINCT * FROM venue_a_trades) GROUP BY request_id
+  UNION ALL SELECT request_id, count(*) FROM (SELECT DISTINCT * FROM venue_b_trades) GROUP BY request_id
+)"""
+
+DAILY_REQUEST_HEALTH = "WITH " + LANDED_PER_REQUEST + """
+SELECT r.venue, r.endpoint, CAST(r.requested_at AS DATE) AS day, count(*) AS calls,
+       count(*) FILTER (WHERE http_status = 200) AS ok,
+       count(*) FILTER (WHERE http_status = 429) AS throttled,
+       count(*) FILTER (WHERE http_status BETWEEN 500 AND 599) AS server_errors,
+       CAST(coalesce(sum(row_count) FILTER (WHERE http_status = 200), 0) AS BIGINT) AS rows_reported,
+       CAST(coalesce(sum(l.landed), 0) AS BIGINT) AS rows_landed
+FROM api_requests r LEFT JOIN (SELECT request_id, sum(landed) AS landed FROM landed GROUP BY ALL) l USING (request_id)
+GROUP BY ALL"""
+
+UNRECOVERED_FAILED_CALLS = """
+SELECT f.request_id, f.venue, f.endpoint, f.symbol, f.requested_at, f.range_start, f.range_end, f.http_status
+FROM api_requests f
+WHERE f.http_status <> 200 AND NOT EXISTS (
+  SELECT 1 FROM api_requests s
+  WHERE s.http_status = 200 AND s.venue IS NOT DISTINCT FROM f.venue AND s.endpoint IS NOT DISTINCT FROM f.endpoint
+    AND s.symbol IS NOT DISTINCT FROM f.symbol AND s.range_start IS NOT DISTINCT FROM f.range_start
+    AND s.range_end IS NOT DISTINCT FROM f.range_end AND s.row_limit IS NOT DISTINCT FROM f.row_limit
+    AND s.requested_at > f.requested_at AND s.requested_at <= f.requested_at + INTERVAL 60 SECOND)"""
+
+MONTHLY_VOLUME_SHARE = _ALL + """
+SELECT key, symbol_a, symbol_b, date_trunc('month', day)::DATE AS month,
+       coalesce(sum(volume_a), 0.0) AS volume_a, coalesce(sum(volume_b), 0.0) AS volume_b,
+       coalesce(sum(volume_b), 0.0) / nullif(coalesce(sum(volume_a), 0.0) + coalesce(sum(volume_b), 0.0), 0) AS share_b
+FROM merged GROUP BY ALL"""
+
+MONTHLY_CLOSE_DEVIATION = _ALL + """
+SELECT key, symbol_a, symbol_b, date_trunc('month', day)::DATE AS month, count(*) AS days,
+       avg(dev_close) AS mean_dev, max(dev_close) AS max_dev, count(*) FILTER (WHERE flag_close) AS flagged_days
+FROM flagged GROUP BY ALL"""

@@ -49,15 +49,15 @@ class BarTable:
 
     def merge(self, landed_bars: DataFrame, request_times: DataFrame, batch_id: int) -> None:
         """Upsert one batch of landed rows (whole requests) into the table."""
-        done = self.done.read(batch_id - 1, _done_schema())
+        done = self.done.read(_done_schema(), skip=("bars", batch_id))
         new = landed_bars.join(done, "request_id", "left_anti")
         fetched = scan_intraday_candles(new).join(request_times, "request_id", "left")
         versions = fetched.groupBy("symbol", "open_time", *VALUE_COLUMNS).agg(
             F.max(F.struct("requested_at", "request_id")).alias("f")
         ).select("symbol", "open_time", *VALUE_COLUMNS, "f.requested_at", "f.request_id")
-        self.versions.write(versions, batch_id)
+        self.versions.write(versions, "bars", batch_id)
         touched = versions.select("symbol", "open_time").distinct()
-        every = self.versions.read(batch_id, _version_schema())
+        every = self.versions.read(_version_schema())
         mine = every.join(touched, ["symbol", "open_time"], "left_semi")
         fetch = F.struct("requested_at", "request_id")
         distinct = mine.groupBy("symbol", "open_time", *VALUE_COLUMNS).agg(F.max(fetch).alias("fetch"))
@@ -79,8 +79,8 @@ class BarTable:
             ).alias("is_final"),
             "versions",
         )
-        self.bars.write(rows, touched, batch_id)
-        self.done.write(new.select("request_id").distinct(), batch_id)
+        self.bars.write(rows, touched, "bars", batch_id)
+        self.done.write(new.select("request_id").distinct(), "bars", batch_id)
 
     def current(self) -> DataFrame:
         return self.bars.current(BAR_COLS)

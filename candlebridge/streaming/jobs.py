@@ -32,15 +32,13 @@ def _run(
     handler: Handler,
     max_files: int | None = None,
 ) -> None:
-    """Stream each named landed table through ``handler(name, rows, batch)``.
-
-    Batch ids are made unique across the tables by their position, so one
-    folder of snapshots serves all of them."""
-    for pos, name in enumerate(names):
+    """Stream each named landed table through ``handler(name, rows, batch)``,
+    one table after the other, each to the end of its available input."""
+    for name in names:
         source = stream_source(spark, tables_dir, name, max_files)
 
-        def each(rows: DataFrame, batch_id: int, name=name, pos=pos) -> None:
-            handler(name, rows, batch_id * len(names) + pos)
+        def each(rows: DataFrame, batch_id: int, name=name) -> None:
+            handler(name, rows, batch_id)
 
         query = (
             source.writeStream.foreachBatch(each)
@@ -70,12 +68,12 @@ class _Raw:
         return self.schemas[name]
 
     def write(self, name: str, rows: DataFrame, batch: int) -> None:
-        self.store(name).write(rows, batch)
+        self.store(name).write(rows, name, batch)
 
-    def read(self, name: str, upto: int) -> DataFrame:
+    def read(self, name: str) -> DataFrame:
         from pyspark.sql.types import StructType
 
-        return self.store(name).read(upto, StructType(list(self.schema(name).fields)))
+        return self.store(name).read(StructType(list(self.schema(name).fields)))
 
 
 def _state(spark: SparkSession, state_dir: str | None, name: str) -> str:
@@ -107,11 +105,11 @@ def stream_trade_dedup(
     def handle(name: str, rows: DataFrame, batch: int) -> None:
         raw.write(name, rows, batch)
         keys = _batch_trade_keys(name, rows).distinct()
-        table = ingest.trade_ingest(raw.read("venue_a_trades", batch), raw.read("venue_b_trades", batch), times)
+        table = ingest.trade_ingest(raw.read("venue_a_trades"), raw.read("venue_b_trades"), times)
         current = table.join(keys, ["venue", "symbol", "trade_id"], "left_semi").select(
             "venue", "symbol", "trade_id", "ts", "price", "size", "quote_size", "side"
         )
-        out.write(current, keys, batch)
+        out.write(current, keys, name, batch)
 
     _run(spark, tables_dir, TRADE_TABLES, state, handle, max_files)
     return out.current(
@@ -133,9 +131,9 @@ def stream_latest_trades(
     def handle(name: str, rows: DataFrame, batch: int) -> None:
         raw.write(name, rows, batch)
         groups = _batch_trade_keys(name, rows).select("venue", "symbol").distinct()
-        table = ingest.trade_ingest(raw.read("venue_a_trades", batch), raw.read("venue_b_trades", batch), times)
+        table = ingest.trade_ingest(raw.read("venue_a_trades"), raw.read("venue_b_trades"), times)
         touched = table.join(groups, ["venue", "symbol"], "left_semi")
-        out.write(trades.latest_trades(touched), groups, batch)
+        out.write(trades.latest_trades(touched), groups, name, batch)
 
     _run(spark, tables_dir, TRADE_TABLES, state, handle, max_files)
     return out.current(
@@ -160,9 +158,9 @@ def stream_daily_resample(
             "symbol",
             session_day(epoch_ms_to_ts("open_time_ms")).alias("session_day"),
         ).distinct()
-        bars = ingest.intraday_bar_ingest(raw.read("intraday_bars", batch), times)
+        bars = ingest.intraday_bar_ingest(raw.read("intraday_bars"), times)
         touched = bars.join(days, ["symbol", "session_day"], "left_semi")
-        out.write(resample.resample_ohlcv(touched), days, batch)
+        out.write(resample.resample_ohlcv(touched), days, name, batch)
 
     _run(spark, tables_dir, ["intraday_bars"], state, handle, max_files)
     return out.current(
@@ -183,10 +181,10 @@ def _touched_pairs(name: str, rows: DataFrame, pairs: DataFrame) -> DataFrame:
     return pairs.join(syms, "symbol_b", "left_semi").select("symbol_a", "symbol_b")
 
 
-def _merged_for(raw: _Raw, batch: int, times: DataFrame, pairs: DataFrame) -> DataFrame:
-    bars = ingest.intraday_bar_ingest(raw.read("intraday_bars", batch), times)
+def _merged_for(raw: _Raw, times: DataFrame, pairs: DataFrame) -> DataFrame:
+    bars = ingest.intraday_bar_ingest(raw.read("intraday_bars"), times)
     daily_a = resample.fill_calendar(resample.resample_ohlcv(bars))
-    daily_b = ingest.daily_candle_ingest(raw.read("daily_candles", batch), times)
+    daily_b = ingest.daily_candle_ingest(raw.read("daily_candles"), times)
     return align.merged_candles(pairs, daily_a, daily_b)
 
 
@@ -207,8 +205,8 @@ def stream_spike_flags(
     def handle(name: str, rows: DataFrame, batch: int) -> None:
         raw.write(name, rows, batch)
         touched = _touched_pairs(name, rows, pairs)
-        merged = _merged_for(raw, batch, times, pairs).join(touched, ["symbol_a", "symbol_b"], "left_semi")
-        out.write(anomalies.flag_outliers(merged), touched, batch)
+        merged = _merged_for(raw, times, pairs).join(touched, ["symbol_a", "symbol_b"], "left_semi")
+        out.write(anomalies.flag_outliers(merged), touched, name, batch)
 
     _run(spark, tables_dir, ["intraday_bars", "daily_candles"], state, handle, max_files)
     return out.current(
@@ -231,16 +229,16 @@ def stream_request_health(
 
     def handle(name: str, rows: DataFrame, batch: int) -> None:
         raw.write(name, rows, batch)
-        requests = raw.read("api_requests", batch)
+        requests = raw.read("api_requests")
         touched_requests = rows.select("request_id")
         groups = (
             requests.join(touched_requests.distinct(), "request_id", "left_semi")
             .select("venue", "endpoint", F.to_date("requested_at").alias("day"))
             .distinct()
         )
-        landed = quality.landed_rows_per_request({t: raw.read(t, batch) for t in HEALTH_TABLES[1:]})
+        landed = quality.landed_rows_per_request({t: raw.read(t) for t in HEALTH_TABLES[1:]})
         health = quality.request_health(requests, landed)
-        out.write(health.join(groups, ["venue", "endpoint", "day"], "left_semi"), groups, batch)
+        out.write(health.join(groups, ["venue", "endpoint", "day"], "left_semi"), groups, name, batch)
 
     _run(spark, tables_dir, HEALTH_TABLES, state, handle, max_files)
     return out.current(
@@ -279,8 +277,8 @@ def live_repair_feed(
     def handle(name: str, rows: DataFrame, batch: int) -> None:
         raw.write(name, rows, batch)
         touched = _touched_pairs(name, rows, pairs)
-        bars = ingest.intraday_bar_ingest(raw.read("intraday_bars", batch), times)
-        daily_b = ingest.daily_candle_ingest(raw.read("daily_candles", batch), times)
+        bars = ingest.intraday_bar_ingest(raw.read("intraday_bars"), times)
+        daily_b = ingest.daily_candle_ingest(raw.read("daily_candles"), times)
         a_done = bars.where(
             F.col("is_final")
             & (F.col("open_time") == F.timestamp_add("HOUR", F.lit(36), F.col("session_day").cast("timestamp_ntz")))
@@ -295,9 +293,9 @@ def live_repair_feed(
         ready = repaired.join(a_done, ["symbol_a", "day"], "left_semi").join(
             b_done, ["symbol_b", "day"], "left_semi"
         )
-        before = published.read(batch - 1, StructType(list(out_schema.fields)))
+        before = published.read(StructType(list(out_schema.fields)), skip=(name, batch))
         new = ready.join(before.select("symbol_a", "symbol_b", "day"), ["symbol_a", "symbol_b", "day"], "left_anti")
-        published.write(new.withColumn("published_batch", F.lit(batch).cast("bigint")), batch)
+        published.write(new.withColumn("published_batch", F.lit(batch).cast("bigint")), name, batch)
 
     _run(spark, tables_dir, ["intraday_bars", "daily_candles"], state, handle, max_files)
-    return published.read(1 << 62, StructType(list(out_schema.fields)))
+    return published.read(StructType(list(out_schema.fields)))

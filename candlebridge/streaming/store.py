@@ -4,6 +4,7 @@ snapshots per batch."""
 from __future__ import annotations
 
 import os
+import time
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -19,38 +20,50 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 
 class BatchRows:
-    """Landed rows of one table, stored per micro-batch under ``batch_id=N``.
+    """Rows stored per micro-batch under ``src=<table>/batch_id=<n>``.
 
-    Writing a batch overwrites only that batch's folder, so a replay is
-    harmless.  Reading up to batch N ignores anything a failed later attempt
-    may have left.
+    Writing a batch overwrites only that batch's folder, so a replay after a
+    restart is harmless.  A replayed batch reads the same input files as its
+    first attempt, so rows a failed attempt left behind are rewritten as they
+    were.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark, self.path = spark, path
 
-    def write(self, rows: DataFrame, batch_id: int) -> None:
-        rows.write.mode("overwrite").parquet(os.path.join(self.path, f"batch_id={batch_id}"))
+    def folder(self, src: str, batch_id: int) -> str:
+        return os.path.join(self.path, f"src={src}", f"batch_id={batch_id}")
 
-    def read(self, upto: int, schema) -> DataFrame:
+    def write(self, rows: DataFrame, src: str, batch_id: int) -> None:
+        rows.write.mode("overwrite").parquet(self.folder(src, batch_id))
+
+    def read(self, schema, skip: tuple[str, int] | None = None) -> DataFrame:
+        """Every stored row, optionally without one batch's folder."""
         if not _exists(self.spark, self.path):
             return self.spark.createDataFrame([], schema)
-        rows = self.spark.read.schema(schema.add("batch_id", "long")).parquet(self.path)
-        return rows.where(F.col("batch_id") <= upto).drop("batch_id")
+        full = schema.add("src", "string").add("batch_id", "long")
+        rows = self.spark.read.schema(full).parquet(self.path)
+        if skip is not None:
+            rows = rows.where(~((F.col("src") == skip[0]) & (F.col("batch_id") == skip[1])))
+        return rows.drop("src", "batch_id")
 
 
 class GroupSnapshots:
     """A table maintained as snapshots of groups.
 
-    Each batch writes the complete new rows of every group it touched; a
-    group that now has no rows gets a tombstone.  The current table is each
-    group's rows from its latest batch.
+    Each batch writes the complete new rows of every group it touched, with
+    the time it was processed; a group that now has no rows gets a
+    tombstone.  The current table is each group's latest snapshot.  Batches
+    are processed one at a time and every snapshot is computed from all rows
+    landed so far, so the latest snapshot of a group is also the most
+    complete one.
     """
 
     def __init__(self, spark: SparkSession, path: str, group_cols: list[str]):
         self.spark, self.path, self.group_cols = spark, path, list(group_cols)
+        self.store = BatchRows(spark, path)
 
-    def write(self, rows: DataFrame, groups: DataFrame, batch_id: int) -> None:
+    def write(self, rows: DataFrame, groups: DataFrame, src: str, batch_id: int) -> None:
         live = rows.withColumn("_tomb", F.lit(False))
         empty = groups.select(*self.group_cols).distinct().join(
             rows.select(*self.group_cols).distinct(), self.group_cols, "left_anti"
@@ -62,19 +75,18 @@ class GroupSnapshots:
             ],
             F.lit(True).alias("_tomb"),
         )
-        live.unionByName(tombs).write.mode("overwrite").parquet(
-            os.path.join(self.path, f"batch_id={batch_id}")
-        )
+        seq = F.lit(time.time_ns()).cast("long")
+        self.store.write(live.unionByName(tombs).withColumn("_seq", seq), src, batch_id)
 
     def current(self, schema: str | None = None) -> DataFrame:
         if not _exists(self.spark, self.path):
             if schema is None:
                 raise FileNotFoundError(self.path)
             return self.spark.createDataFrame([], schema)
-        snaps = self.spark.read.parquet(self.path)
-        latest = snaps.groupBy(*self.group_cols).agg(F.max("batch_id").alias("batch_id"))
-        rows = snaps.join(latest, [*self.group_cols, "batch_id"], "left_semi")
-        return rows.where(~F.col("_tomb")).drop("_tomb", "batch_id")
+        snaps = self.spark.read.parquet(self.path).drop("src", "batch_id")
+        latest = snaps.groupBy(*self.group_cols).agg(F.max("_seq").alias("_seq"))
+        rows = snaps.join(latest, [*self.group_cols, "_seq"], "left_semi")
+        return rows.where(~F.col("_tomb")).drop("_tomb", "_seq")
 
 
 def stream_source(spark: SparkSession, tables_dir: str, name: str, max_files: int | None = None) -> DataFrame:

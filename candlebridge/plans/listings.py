@@ -59,3 +59,9 @@ def unlisted_data(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sample_pairs(spark: SparkSession, tables_dir: str, k: int = 3, seed: int = 42) -> DataFrame:
     """k common pairs drawn reproducibly from a seed."""
     return symbols.draw_pairs(common_symbols(spark, tables_dir), k, seed)
+
+
+def listing_response_health(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per venue and listing date: listing calls, failed calls and successful
+    responses whose body is not JSON of the expected shape."""
+    return sources.listing_response_report(Landed.read(spark, tables_dir).requests)

@@ -16,6 +16,8 @@ from candlebridge.functions.columns import (
     null_safe_changed,
     ts_to_epoch_ms,
     floor_to_hours,
+    fetch_order,
+    fetch_time,
 )
 
 __all__ = [
@@ -34,4 +36,6 @@ __all__ = [
     "null_safe_changed",
     "ts_to_epoch_ms",
     "floor_to_hours",
+    "fetch_order",
+    "fetch_time",
 ]

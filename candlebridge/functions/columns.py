@@ -110,3 +110,27 @@ def floor_to_hours(ts: Column | str, hours: int) -> Column:
     """Round a timestamp down to a multiple of ``hours`` since 1970-01-01."""
     step = hours * 3_600_000
     return epoch_ms_to_ts(F.floor(ts_to_epoch_ms(ts) / F.lit(step)) * F.lit(step))
+
+
+_NO_TIME = -(2**62)
+_ID_SPAN = 10**18
+
+
+def fetch_order(requested_at: Column | str, request_id: Column | str) -> Column:
+    """The order of fetches, ``(requested_at, request_id)``, as one
+    ``decimal(38,0)``: request time in microseconds times 10^18 plus the
+    request id (ids are non-negative and below 10^18).  A request missing from
+    the log orders before every known one.
+
+    A fixed-width key keeps ``max``/``max_by`` in hash aggregation, where a
+    struct key would force a sort-based aggregate.
+    """
+    micros = F.coalesce(F.timestamp_diff("MICROSECOND", _epoch(), _col(requested_at)), F.lit(_NO_TIME))
+    dec = "decimal(38,0)"
+    return micros.cast(dec) * F.lit(_ID_SPAN).cast(dec) + _col(request_id).cast(dec)
+
+
+def fetch_time(order: Column | str) -> Column:
+    """The request time packed in a ``fetch_order`` value (null when unknown)."""
+    micros = F.floor(_col(order) / F.lit(_ID_SPAN).cast("decimal(38,0)")).cast("bigint")
+    return F.when(micros > F.lit(_NO_TIME), F.timestamp_add("MICROSECOND", micros, _epoch()))

@@ -85,14 +85,13 @@ def merged_candles_outer(
 def wide_panel(repaired: DataFrame, chosen: DataFrame) -> DataFrame:
     """Rows of the chosen pairs on the days every chosen pair has a row.
 
-    ``chosen`` holds the pairs (symbol_a, symbol_b); it is a handful of rows,
-    so it is broadcast.  A day is kept when its row count equals the number of
-    chosen pairs, so a row counts even when its prices are null.
+    ``chosen`` holds the pairs (symbol_a, symbol_b), a handful of rows, so it
+    is broadcast.  A day is kept when its row count equals the number of
+    chosen pairs (a scalar subquery), so a row counts even when its prices
+    are null.  An empty choice gives no rows.
     """
     picked = chosen.select("symbol_a", "symbol_b").distinct()
-    n = picked.count()
-    if n == 0:
-        return repaired.select(*ALIGNED_COLS).limit(0).select("day", *PAIR_COLS, *A_COLS, *B_COLS)
+    n = picked.agg(F.count(F.lit(1))).scalar()
     rows = repaired.join(F.broadcast(picked), ["symbol_a", "symbol_b"], "left_semi")
     per_day = Window.partitionBy("day")
     return (

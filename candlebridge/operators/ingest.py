@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from candlebridge.functions import (
     DECIMAL_PATTERN,
     epoch_ms_to_ts,
+    fetch_order,
+    fetch_time,
     is_decimal_text,
     iso_to_ts,
     parse_decimal,
@@ -42,16 +44,20 @@ def intraday_bar_ingest(
 
     ``versions`` counts the distinct value tuples landed for the bar (nulls
     equal); ``is_final`` tells whether the kept fetch came after the bar closed.
+    Both levels are hash aggregations: the fetch order is one decimal key and
+    each value is picked with its own ``max_by``.
     """
-    scanned = _fetch_order(scan_intraday_candles(bars), request_times)
+    scanned = _fetch_order(scan_intraday_candles(bars), request_times).withColumn(
+        "fetch", fetch_order("requested_at", "request_id")
+    )
     # First level: one row per distinct landed version, with its latest fetch.
     # Partial aggregation collapses overlapping pages before the shuffle.
     versions = scanned.groupBy("symbol", "open_time", *VALUE_COLUMNS).agg(
-        F.max(_fetch()).alias("fetch")
+        F.max("fetch").alias("fetch")
     )
     bars_now = versions.groupBy("symbol", "open_time").agg(
         F.count(F.lit(1)).alias("versions"),
-        F.max_by(F.struct(*VALUE_COLUMNS), F.col("fetch")).alias("v"),
+        *[F.max_by(c, "fetch").alias(c) for c in VALUE_COLUMNS],
         F.max("fetch").alias("fetch"),
     )
     return bars_now.select(
@@ -59,9 +65,9 @@ def intraday_bar_ingest(
         symbol_key("symbol", "/").alias("key"),
         "open_time",
         session_day("open_time", offset_hours).alias("session_day"),
-        *[F.col(f"v.{c}").alias(c) for c in VALUE_COLUMNS],
+        *VALUE_COLUMNS,
         F.coalesce(
-            F.col("fetch.requested_at")
+            fetch_time("fetch")
             >= F.timestamp_add("HOUR", F.lit(bar_hours), F.col("open_time")),
             F.lit(False),
         ).alias("is_final"),
@@ -73,44 +79,42 @@ def daily_candle_ingest(candles: DataFrame, request_times: DataFrame) -> DataFra
     """Venue b's candle table: one row per (instrument_id, candle_ts).
 
     Values are parsed from the kept row's text; text that is not a plain
-    decimal number becomes null and is counted in ``bad_values``.
+    decimal number becomes null and is counted in ``bad_values``.  Texts are
+    parsed before the aggregation so every picked value is fixed-width and
+    the aggregation stays hash-based.
     """
+    bad = sum(
+        (
+            F.when(F.col(c).isNotNull() & ~is_decimal_text(c, DECIMAL_PATTERN), 1).otherwise(0)
+            for c in VALUE_COLUMNS
+        ),
+        F.lit(0),
+    )
     rows = _fetch_order(
         candles.select(
             "request_id",
             "instrument_id",
             iso_to_ts("candle_time").alias("candle_ts"),
-            *VALUE_COLUMNS,
+            *[parse_decimal(c).alias(c) for c in VALUE_COLUMNS],
+            bad.cast("int").alias("bad_values"),
         ),
         request_times,
-    )
+    ).withColumn("fetch", fetch_order("requested_at", "request_id"))
     kept = rows.groupBy("instrument_id", "candle_ts").agg(
-        F.max_by(F.struct(*VALUE_COLUMNS), _fetch()).alias("t"),
-        F.max(_fetch()).alias("fetch"),
-    )
-    bad = sum(
-        (
-            F.when(
-                F.col(f"t.{c}").isNotNull()
-                & ~is_decimal_text(f"t.{c}", DECIMAL_PATTERN),
-                1,
-            ).otherwise(0)
-            for c in VALUE_COLUMNS
-        ),
-        F.lit(0),
+        *[F.max_by(c, "fetch").alias(c) for c in (*VALUE_COLUMNS, "bad_values")],
+        F.max("fetch").alias("fetch"),
     )
     return kept.select(
         "instrument_id",
         symbol_key("instrument_id", "-").alias("key"),
         "candle_ts",
         F.to_date("candle_ts").alias("session_day"),
-        *[parse_decimal(f"t.{c}").alias(c) for c in VALUE_COLUMNS],
+        *VALUE_COLUMNS,
         F.coalesce(
-            F.col("fetch.requested_at")
-            >= F.timestamp_add("HOUR", F.lit(24), F.col("candle_ts")),
+            fetch_time("fetch") >= F.timestamp_add("HOUR", F.lit(24), F.col("candle_ts")),
             F.lit(False),
         ).alias("is_final"),
-        bad.cast("int").alias("bad_values"),
+        "bad_values",
     )
 
 

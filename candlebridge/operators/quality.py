@@ -184,6 +184,22 @@ def coerce_numeric(tables: dict[str, DataFrame]) -> DataFrame:
     )
 
 
+# Within one request, landed rows equal in these columns are copies of one
+# row, so distinct rows are counted on (request_id, copy key) alone and the
+# shuffle carries two columns instead of whole rows.
+COPY_KEYS = {
+    "intraday_bars": "open_time_ms",
+    "daily_candles": "candle_time",
+    "venue_a_trades": "trade_id",
+    "venue_b_trades": "trade_id",
+}
+
+
+def _copies(df: DataFrame, table: str) -> DataFrame:
+    """(request_id, copy key, n): how often each distinct row was landed."""
+    return df.groupBy("request_id", COPY_KEYS[table]).agg(F.count(F.lit(1)).alias("n"))
+
+
 def landed_rows_per_request(tables: dict[str, DataFrame]) -> DataFrame:
     """(table_name, venue, endpoint, request_id, landed): distinct landed rows
     per request, so a request landed twice counts its rows once."""
@@ -191,7 +207,7 @@ def landed_rows_per_request(tables: dict[str, DataFrame]) -> DataFrame:
     for table, (venue, endpoint) in LANDED_BY_ENDPOINT.items():
         df = tables[table]
         parts.append(
-            df.distinct()
+            _copies(df, table)
             .groupBy("request_id")
             .agg(F.count(F.lit(1)).alias("landed"))
             .select(
@@ -270,8 +286,7 @@ def landing_duplicates(tables: dict[str, DataFrame]) -> DataFrame:
     """Requests whose rows were landed more than once, per landed table."""
     parts = []
     for table in LANDED_BY_ENDPOINT:
-        df = tables[table]
-        copies = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("n"))
+        copies = _copies(tables[table], table)
         per_request = copies.groupBy("request_id").agg(
             F.count(F.lit(1)).alias("distinct_rows"), F.max("n").alias("copies")
         )

@@ -143,11 +143,8 @@ def realized_volatility_daily(bar_table: DataFrame, bar_hours: int = 4) -> DataF
 def top_volume_pairs(daily: DataFrame, days: int = 30, top: int = 10) -> DataFrame:
     """The ``top`` symbols by quote volume over the last ``days`` session days
     of the data (close x volume, days without a close skipped)."""
-    last = daily.agg(F.max("session_day").alias("last"))
-    # A one-row aggregate: broadcasting it is safe at any scale.
-    window_rows = daily.join(F.broadcast(last), how="inner", on=F.lit(True)).where(
-        F.col("session_day") > F.date_sub("last", days)
-    )
+    last = daily.agg(F.max("session_day")).scalar()
+    window_rows = daily.where(F.col("session_day") > F.date_sub(last, days))
     per_symbol = window_rows.groupBy("symbol").agg(
         F.coalesce(
             F.sum(F.when(F.col("close").isNotNull(), F.col("close") * F.col("volume"))),

@@ -8,24 +8,20 @@ from pyspark.sql import functions as F
 PAIR = ("symbol_a", "symbol_b")
 
 
-def latest_listings(listings: DataFrame) -> DataFrame:
-    """Each venue's rows on its latest listing date."""
-    latest = listings.groupBy("venue").agg(F.max("listing_date").alias("listing_date"))
-    # One row per venue: a proven, tiny size bound, so broadcasting is safe.
-    return listings.join(F.broadcast(latest), ["venue", "listing_date"], "left_semi")
+def latest_listings(listings: DataFrame, venue: str) -> DataFrame:
+    """One venue's rows on its latest listing date.  The date is a scalar
+    subquery, so the listings are filtered rather than joined."""
+    rows = listings.where(F.col("venue") == venue)
+    latest = rows.agg(F.max("listing_date")).scalar()
+    return rows.where(F.col("listing_date") == latest)
 
 
 def common_symbols(listings: DataFrame) -> DataFrame:
     """Pairs listed on both venues on their latest listing dates, matched on
     the separator-free key.  Every match is kept: a key with two native names
     on one venue gives two rows."""
-    latest = latest_listings(listings)
-    a = latest.where(F.col("venue") == "a").select(
-        "key", F.col("native_symbol").alias("symbol_a")
-    )
-    b = latest.where(F.col("venue") == "b").select(
-        "key", F.col("native_symbol").alias("symbol_b")
-    )
+    a = latest_listings(listings, "a").select("key", F.col("native_symbol").alias("symbol_a"))
+    b = latest_listings(listings, "b").select("key", F.col("native_symbol").alias("symbol_b"))
     return a.join(b, "key").select("key", "symbol_a", "symbol_b").distinct()
 
 

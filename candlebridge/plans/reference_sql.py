@@ -277,3 +277,297 @@ MONTHLY_CLOSE_DEVIATION = _ALL + """
 SELECT key, symbol_a, symbol_b, date_trunc('month', day)::DATE AS month, count(*) AS days,
        avg(dev_close) AS mean_dev, max(dev_close) AS max_dev, count(*) FILTER (WHERE flag_close) AS flagged_days
 FROM flagged GROUP BY ALL"""
+
+_NUMBER = r"'^-?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$'"
+_INTEGER = r"'^-?[0-9]+$'"
+
+RAW_INTRADAY_BARS = """
+SELECT request_id, symbol, epoch_ms(open_time_ms) AS open_time,
+       CASE WHEN isnan(open) THEN NULL ELSE open END AS open, CASE WHEN isnan(high) THEN NULL ELSE high END AS high,
+       CASE WHEN isnan(low) THEN NULL ELSE low END AS low, CASE WHEN isnan(close) THEN NULL ELSE close END AS close,
+       CASE WHEN isnan(volume) THEN NULL ELSE volume END AS volume
+FROM intraday_bars"""
+RAW_DAILY_CANDLES = f"""
+SELECT request_id, instrument_id, CAST(replace(candle_time, 'Z', '') AS TIMESTAMP) AS candle_ts,
+       {_num('open')} AS open, {_num('high')} AS high, {_num('low')} AS low, {_num('close')} AS close, {_num('volume')} AS volume
+FROM daily_candles"""
+RAW_TRADES_A = f"""
+SELECT request_id, symbol, trade_id, {_r8(_num('price'))} AS price, {_r8(_num('qty'))} AS qty,
+       {_r8(_num('quote_qty'))} AS quote_qty, trade_time_ms, is_buyer_maker, is_best_match
+FROM venue_a_trades"""
+RAW_TRADES_B = f"""
+SELECT request_id, instrument_id, trade_time,
+       CASE WHEN regexp_matches(trade_id, {_INTEGER}) THEN TRY_CAST(trade_id AS BIGINT) END AS trade_id,
+       {_r8(_num('price'))} AS price, {_r8(_num('size'))} AS size, side
+FROM venue_b_trades"""
+
+KEY_COLLISIONS = "WITH " + LISTING_CTES + """
+SELECT venue, key, native_symbol, names
+FROM (SELECT DISTINCT venue, key, native_symbol FROM listings)
+JOIN (SELECT venue, key, count(DISTINCT native_symbol) AS names FROM listings GROUP BY ALL HAVING names > 1) USING (venue, key)"""
+
+LISTING_STATUS_CHANGES = "WITH " + LISTING_CTES + """,
+dates AS (SELECT venue, listing_date, lag(listing_date) OVER (PARTITION BY venue ORDER BY listing_date) AS prev
+          FROM (SELECT DISTINCT venue, listing_date FROM listings)),
+now_rows AS (SELECT l.venue, l.listing_date, l.native_symbol, l.active, d.prev FROM listings l JOIN dates d USING (venue, listing_date)
+             WHERE d.prev IS NOT NULL),
+pairs_of_days AS (
+  SELECT d.venue, d.listing_date, d.prev, x.native_symbol,
+         n.active AS active_now, p.active AS active_before, n.native_symbol IS NOT NULL AS is_now, p.native_symbol IS NOT NULL AS was
+  FROM dates d
+  JOIN (SELECT DISTINCT venue, native_symbol FROM listings) x ON x.venue = d.venue
+  LEFT JOIN listings n ON n.venue = d.venue AND n.listing_date = d.listing_date AND n.native_symbol = x.native_symbol
+  LEFT JOIN listings p ON p.venue = d.venue AND p.listing_date = d.prev AND p.native_symbol = x.native_symbol
+  WHERE d.prev IS NOT NULL)
+SELECT venue, listing_date, native_symbol, change FROM (
+  SELECT *, CASE WHEN is_now AND NOT was THEN 'added' WHEN was AND NOT is_now THEN 'removed'
+                 WHEN was AND is_now AND active_before AND NOT active_now THEN 'deactivated'
+                 WHEN was AND is_now AND NOT active_before AND active_now THEN 'reactivated' END AS change
+  FROM pairs_of_days)
+WHERE change IS NOT NULL"""
+
+LISTING_VALIDITY = "WITH " + LISTING_CTES + """,
+dates AS (SELECT venue, listing_date, row_number() OVER (PARTITION BY venue ORDER BY listing_date) AS i
+          FROM (SELECT DISTINCT venue, listing_date FROM listings)),
+marked AS (
+  SELECT l.*, d.i,
+         lag(d.i) OVER (PARTITION BY l.venue, l.native_symbol ORDER BY d.i) AS prev_i,
+         lag(l.active) OVER (PARTITION BY l.venue, l.native_symbol ORDER BY d.i) AS prev_active
+  FROM listings l JOIN dates d USING (venue, listing_date)),
+runs AS (
+  SELECT *, sum(CASE WHEN prev_i = i - 1 AND prev_active IS NOT DISTINCT FROM active THEN 0 ELSE 1 END)
+            OVER (PARTITION BY venue, native_symbol ORDER BY i) AS run
+  FROM marked)
+SELECT r.venue, r.native_symbol, any_value(r.key) AS key, any_value(r.active) AS active,
+       min(r.listing_date) AS valid_from, any_value(nd.listing_date) AS valid_to
+FROM runs r
+LEFT JOIN (SELECT venue, native_symbol, run, max(i) AS last_i FROM runs GROUP BY ALL) m USING (venue, native_symbol, run)
+LEFT JOIN dates nd ON nd.venue = r.venue AND nd.i = m.last_i + 1
+GROUP BY r.venue, r.native_symbol, r.run"""
+
+KEYS_WITHOUT_LISTING_OR_DATA = "WITH " + LISTING_CTES + """,
+data AS (
+  SELECT DISTINCT 'a' AS venue, replace(symbol, '/', '') AS key FROM intraday_bars
+  UNION SELECT DISTINCT 'a', symbol FROM venue_a_trades
+  UNION SELECT DISTINCT 'b', replace(instrument_id, '-', '') FROM daily_candles
+  UNION SELECT DISTINCT 'b', replace(instrument_id, '-', '') FROM venue_b_trades),
+listed AS (SELECT DISTINCT venue, key FROM listings)
+SELECT venue, key, 'unlisted' AS status FROM (SELECT * FROM data EXCEPT SELECT * FROM listed)
+UNION ALL
+SELECT venue, key, 'no_data' FROM (SELECT * FROM listed EXCEPT SELECT * FROM data)"""
+
+MISSING_SLOT_RUNS = """
+WITH slots AS (
+  SELECT DISTINCT 'a' AS venue, symbol, open_time_ms AS t, 14400000 AS step FROM intraday_bars
+  UNION ALL
+  SELECT DISTINCT 'b', instrument_id, epoch_ms(CAST(replace(candle_time, 'Z', '') AS TIMESTAMP)), 86400000 FROM daily_candles),
+nexts AS (SELECT *, lead(t) OVER (PARTITION BY venue, symbol ORDER BY t) AS nt FROM slots)
+SELECT venue, symbol, epoch_ms(t + step) AS gap_start, CAST((nt - t) // step - 1 AS BIGINT) AS slots
+FROM nexts WHERE nt - t > step"""
+
+BAR_REVISIONS = """
+WITH req AS (SELECT request_id, requested_at FROM api_requests),
+rows AS (
+  SELECT 'a' AS venue, symbol, epoch_ms(open_time_ms) AS bar_start, request_id,
+         CAST(open AS VARCHAR) AS o, CAST(high AS VARCHAR) AS h, CAST(low AS VARCHAR) AS l,
+         CAST(close AS VARCHAR) AS c, CAST(volume AS VARCHAR) AS v
+  FROM intraday_bars
+  UNION ALL
+  SELECT 'b', instrument_id, CAST(replace(candle_time, 'Z', '') AS TIMESTAMP), request_id, open, high, low, close, volume
+  FROM daily_candles),
+fetched AS (SELECT r.*, q.requested_at FROM rows r LEFT JOIN req q USING (request_id)),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY venue, symbol, bar_start ORDER BY requested_at, request_id) AS first_n,
+            row_number() OVER (PARTITION BY venue, symbol, bar_start ORDER BY requested_at DESC, request_id DESC) AS last_n
+  FROM fetched),
+versions AS (SELECT venue, symbol, bar_start, count(*) AS versions
+             FROM (SELECT DISTINCT venue, symbol, bar_start, o, h, l, c, v FROM rows) GROUP BY ALL)
+SELECT venue, symbol, bar_start, versions, min(requested_at) AS first_fetch, max(requested_at) AS last_fetch,
+       (any_value(c) FILTER (WHERE first_n = 1)) IS DISTINCT FROM (any_value(c) FILTER (WHERE last_n = 1)) AS close_changed
+FROM ranked JOIN versions USING (venue, symbol, bar_start)
+WHERE versions > 1
+GROUP BY venue, symbol, bar_start, versions"""
+
+CANDLE_QUALITY = "WITH " + BAR_CTES + "," + CANDLE_CTES + """,
+both_venues AS (
+  SELECT 'a' AS venue, symbol, open, high, low, close, volume, is_final FROM bar_table
+  UNION ALL SELECT 'b', instrument_id, open, high, low, close, volume, is_final FROM candle_table)
+SELECT venue, symbol, count(*) AS bars,
+       CAST(sum((open IS NULL)::INT + (high IS NULL)::INT + (low IS NULL)::INT + (close IS NULL)::INT + (volume IS NULL)::INT) AS BIGINT) AS null_values,
+       count(*) FILTER (WHERE open = 0 OR high = 0 OR low = 0 OR close = 0) AS zero_price,
+       count(*) FILTER (WHERE open = high AND high = low AND low = close AND volume = 0) AS flat_empty,
+       count(*) FILTER (WHERE open IS NOT NULL AND high IS NOT NULL AND low IS NOT NULL AND close IS NOT NULL
+                        AND (low > high OR low > least(open, close) OR high < greatest(open, close))) AS range_violations,
+       count(*) FILTER (WHERE NOT is_final) AS partial
+FROM both_venues GROUP BY ALL"""
+
+
+def _coerce(table: str, col: str) -> str:
+    missing = f"({col} IS NULL OR {col} = '' OR lower({col}) = 'nan')"
+    return f"""
+SELECT '{table}' AS table_name, '{col}' AS column_name,
+       CASE WHEN count(*) FILTER (WHERE NOT {missing} AND NOT (regexp_matches({col}, {_INTEGER}) AND TRY_CAST({col} AS BIGINT) IS NOT NULL)) = 0 THEN 'bigint'
+            WHEN count(*) FILTER (WHERE NOT {missing} AND NOT regexp_matches({col}, {_NUMBER})) = 0 THEN 'double'
+            ELSE 'string' END AS inferred_type,
+       count(*) FILTER (WHERE {missing}) AS missing,
+       count(*) FILTER (WHERE NOT {missing} AND NOT regexp_matches({col}, {_NUMBER})) AS bad_values
+FROM {table}"""
+
+
+NUMERIC_TYPES_OF_TEXT_COLUMNS = "\nUNION ALL".join(
+    _coerce(t, c)
+    for t, cols in [
+        ("daily_candles", ["open", "high", "low", "close", "volume"]),
+        ("venue_a_trades", ["price", "qty", "quote_qty"]),
+        ("venue_b_trades", ["trade_id", "price", "size"]),
+    ]
+    for c in cols
+)
+
+REQUESTS_LANDED_TWICE = " UNION ALL ".join(
+    f"""SELECT '{t}' AS table_name, request_id, count(*) AS distinct_rows, max(n) AS copies
+FROM (SELECT *, count(*) AS n FROM {t} GROUP BY ALL) GROUP BY request_id HAVING max(n) > 1"""
+    for t in ["intraday_bars", "daily_candles", "venue_a_trades", "venue_b_trades"]
+)
+
+LANDED_VERSUS_REPORTED = """
+WITH landed AS (
+  SELECT 'a' AS venue, 'candles' AS endpoint, request_id, count(*) AS landed FROM (SELECT DISTINCT * FROM intraday_bars) GROUP BY ALL
+  UNION ALL SELECT 'b', 'candles', request_id, count(*) FROM (SELECT DISTINCT * FROM daily_candles) GROUP BY ALL
+  UNION ALL SELECT 'a', 'trades', request_id, count(*) FROM (SELECT DISTINCT * FROM venue_a_trades) GROUP BY ALL
+  UNION ALL SELECT 'b', 'trades', request_id, count(*) FROM (SELECT DISTINCT * FROM venue_b_trades) GROUP BY ALL)
+SELECT r.request_id, r.venue, r.endpoint, r.row_count, coalesce(l.landed, 0) AS landed
+FROM api_requests r LEFT JOIN landed l ON l.request_id = r.request_id AND l.venue = r.venue AND l.endpoint = r.endpoint
+WHERE r.endpoint IN ('candles', 'trades') AND r.http_status = 200 AND coalesce(l.landed, 0) <> coalesce(r.row_count, 0)
+UNION ALL
+SELECT l.request_id, l.venue, NULL, NULL, l.landed FROM landed l
+WHERE l.request_id NOT IN (SELECT request_id FROM api_requests)"""
+
+SNAPSHOT_OVERLAP = """
+WITH held AS (
+  SELECT DISTINCT 'a' AS venue, symbol, request_id, CAST(trade_id AS VARCHAR) AS trade_id FROM venue_a_trades
+  UNION ALL SELECT DISTINCT 'b', instrument_id, request_id, trade_id FROM venue_b_trades),
+snaps AS (
+  SELECT s.*, lag(request_id) OVER (PARTITION BY venue, symbol ORDER BY requested_at NULLS FIRST, request_id) AS prev
+  FROM (SELECT DISTINCT h.venue, h.symbol, h.request_id, q.requested_at
+        FROM held h LEFT JOIN api_requests q USING (request_id)) s),
+shared AS (
+  SELECT s.venue, s.symbol, s.request_id, count(p.trade_id) AS n
+  FROM snaps s JOIN held c ON c.venue = s.venue AND c.symbol = s.symbol AND c.request_id = s.request_id
+  LEFT JOIN held p ON p.venue = s.venue AND p.symbol = s.symbol AND p.request_id = s.prev AND p.trade_id = c.trade_id
+  WHERE s.prev IS NOT NULL GROUP BY ALL)
+SELECT h.venue, h.symbol, count(DISTINCT h.request_id) AS snapshots, count(*) AS landed_rows,
+       count(DISTINCT h.trade_id) AS distinct_trades, count(*) / count(DISTINCT h.trade_id) AS dup_ratio,
+       coalesce(any_value(d.disjoint), 0) AS disjoint
+FROM held h LEFT JOIN (SELECT venue, symbol, count(*) AS disjoint FROM shared WHERE n = 0 GROUP BY ALL) d USING (venue, symbol)
+GROUP BY h.venue, h.symbol"""
+
+HOURLY_CROSS_VENUE_GAP = "WITH " + TRADE_CTES + """,
+hourly AS (SELECT venue, symbol, key, date_trunc('hour', ts) AS hour, sum(price * size) / nullif(sum(size), 0) AS vwap
+           FROM trades GROUP BY ALL)
+SELECT a.symbol AS symbol_a, b.symbol AS symbol_b, a.hour, a.vwap AS vwap_a, b.vwap AS vwap_b,
+       2 * abs(a.vwap - b.vwap) / nullif(a.vwap + b.vwap, 0) AS gap
+FROM hourly a JOIN hourly b ON a.key = b.key AND a.hour = b.hour
+WHERE a.venue = 'a' AND b.venue = 'b' AND a.vwap IS NOT NULL AND b.vwap IS NOT NULL"""
+
+TRADES_OUTSIDE_FINAL_BAR = "WITH " + TRADE_CTES + "," + BAR_CTES + """
+SELECT t.key, t.trade_id, t.ts, t.price, b.low AS bar_low, b.high AS bar_high
+FROM trades t JOIN bar_table b
+  ON b.key = t.key AND b.open_time = epoch_ms((epoch_ms(t.ts) // 14400000) * 14400000)
+WHERE t.venue = 'a' AND b.is_final AND b.high IS NOT NULL AND b.low IS NOT NULL AND (t.price < b.low OR t.price > b.high)"""
+
+BAR_VOLUME_COVERAGE = "WITH " + TRADE_CTES + "," + BAR_CTES + """
+SELECT b.key, b.open_time, count(*) AS trades, sum(t.size) AS trade_volume, any_value(b.volume) AS bar_volume,
+       sum(t.size) / nullif(any_value(b.volume), 0) AS coverage
+FROM trades t JOIN bar_table b
+  ON b.key = t.key AND b.open_time = epoch_ms((epoch_ms(t.ts) // 14400000) * 14400000)
+WHERE t.venue = 'a'
+GROUP BY b.key, b.open_time"""
+
+INTRADAY_VOLATILITY = "WITH " + BAR_CTES + """
+SELECT symbol, session_day, CAST(count(r) AS INTEGER) AS n_returns, CASE WHEN count(r) > 0 THEN sqrt(sum(r * r)) END AS vol
+FROM (SELECT symbol, session_day,
+             CASE WHEN lag(open_time) OVER w + INTERVAL 4 HOUR = open_time AND close > 0 AND lag(close) OVER w > 0
+                  THEN ln(close / lag(close) OVER w) END AS r
+      FROM bar_table WINDOW w AS (PARTITION BY symbol, session_day ORDER BY open_time))
+GROUP BY ALL"""
+
+TOP_QUOTE_VOLUME = "WITH " + BAR_CTES + """
+SELECT CAST(row_number() OVER (ORDER BY quote_volume DESC, symbol) AS INTEGER) AS rank, symbol, quote_volume
+FROM (SELECT symbol, coalesce(sum(close * volume) FILTER (WHERE close IS NOT NULL), 0.0) AS quote_volume
+      FROM daily_a WHERE session_day > (SELECT max(session_day) FROM daily_a) - INTERVAL 30 DAY GROUP BY symbol)
+ORDER BY rank LIMIT 10"""
+
+VENUE_RETURN_CORRELATION = _ALL + """
+SELECT key, symbol_a, symbol_b, count(r_a) AS n_returns,
+       CASE WHEN count(r_a) >= 3 AND var_samp(r_a) > 0 AND var_samp(r_b) > 0 THEN corr(r_a, r_b) END AS corr
+FROM (SELECT key, symbol_a, symbol_b,
+             CASE WHEN close_a > 0 AND close_b > 0 AND lag(close_a) OVER w > 0 AND lag(close_b) OVER w > 0
+                  THEN ln(close_a / lag(close_a) OVER w) END AS r_a,
+             CASE WHEN close_a > 0 AND close_b > 0 AND lag(close_a) OVER w > 0 AND lag(close_b) OVER w > 0
+                  THEN ln(close_b / lag(close_b) OVER w) END AS r_b
+      FROM merged WINDOW w AS (PARTITION BY symbol_a, symbol_b ORDER BY day))
+GROUP BY ALL"""
+
+CLOSE_BASIS_FIT = _ALL + """
+SELECT key, symbol_a, symbol_b, count(*) AS n,
+       CASE WHEN count(*) >= 2 AND var_samp(close_a) > 0 THEN regr_intercept(close_b, close_a) END AS alpha,
+       CASE WHEN count(*) >= 2 AND var_samp(close_a) > 0 THEN regr_slope(close_b, close_a) END AS beta,
+       CASE WHEN count(*) >= 2 AND var_samp(close_a) > 0 AND var_samp(close_b) > 0 THEN power(corr(close_a, close_b), 2) END AS r2
+FROM merged WHERE close_a IS NOT NULL AND close_b IS NOT NULL GROUP BY ALL"""
+
+PAIR_HISTORY_SPANS = "WITH " + ",".join([LISTING_CTES, BAR_CTES, CANDLE_CTES, MERGED_CTES]) + """
+SELECT p.key, p.symbol_a, p.symbol_b,
+       (SELECT min(session_day) FROM daily_a WHERE symbol = p.symbol_a) AS first_day_a,
+       (SELECT max(session_day) FROM daily_a WHERE symbol = p.symbol_a) AS last_day_a,
+       (SELECT min(session_day) FROM candle_table WHERE instrument_id = p.symbol_b) AS first_day_b,
+       (SELECT max(session_day) FROM candle_table WHERE instrument_id = p.symbol_b) AS last_day_b,
+       (SELECT count(*) FROM merged m WHERE m.symbol_a = p.symbol_a AND m.symbol_b = p.symbol_b) AS aligned_days,
+       (SELECT count(*) FROM daily_a a WHERE a.symbol = p.symbol_a
+          AND a.session_day NOT IN (SELECT session_day FROM candle_table WHERE instrument_id = p.symbol_b)) AS only_a,
+       (SELECT count(*) FROM candle_table b WHERE b.instrument_id = p.symbol_b
+          AND b.session_day NOT IN (SELECT session_day FROM daily_a WHERE symbol = p.symbol_a)) AS only_b
+FROM pairs p"""
+
+LEGACY_OUTER_CANDLES = "WITH " + ",".join([LISTING_CTES, BAR_CTES, CANDLE_CTES]) + f""",
+spans AS (
+  SELECT key, symbol_a, symbol_b, min(d) AS f, max(d) AS l FROM (
+    SELECT p.*, a.session_day AS d FROM pairs p JOIN daily_a a ON a.symbol = p.symbol_a
+    UNION ALL SELECT p.*, b.session_day FROM pairs p JOIN candle_table b ON b.instrument_id = p.symbol_b)
+  GROUP BY ALL),
+cal AS (SELECT key, symbol_a, symbol_b, CAST(unnest(generate_series(f, l - INTERVAL 2 DAY, INTERVAL 1 DAY)) AS DATE) AS day
+        FROM spans WHERE l - f >= 2)
+SELECT c.key, c.symbol_a, c.symbol_b, c.day,
+       {_r8('a.open')} AS open_a, {_r8('a.high')} AS high_a, {_r8('a.low')} AS low_a, {_r8('a.close')} AS close_a,
+       coalesce({_r8('a.volume')}, 0.0) AS volume_a,
+       {_r8('b.open')} AS open_b, {_r8('b.high')} AS high_b, {_r8('b.low')} AS low_b, {_r8('b.close')} AS close_b,
+       coalesce({_r8('b.volume')}, 0.0) AS volume_b
+FROM cal c
+LEFT JOIN daily_a a ON a.symbol = c.symbol_a AND a.session_day = c.day
+LEFT JOIN candle_table b ON b.instrument_id = c.symbol_b AND b.session_day = c.day"""
+
+BROKEN_RANGES_AFTER_REPAIR = _ALL + ", smoothed AS (" + _REPAIRED_SELECT + """ WHERE day_index > 3)
+SELECT key, symbol_a, symbol_b, day, open_b, high_b, low_b, close_b FROM smoothed
+WHERE open_b IS NOT NULL AND high_b IS NOT NULL AND low_b IS NOT NULL AND close_b IS NOT NULL
+  AND (low_b > high_b OR low_b > least(open_b, close_b) OR high_b < greatest(open_b, close_b))"""
+
+NOTIONAL_MISMATCHES = f"""
+WITH one AS (
+  SELECT t.* FROM (SELECT t.*, row_number() OVER (PARTITION BY symbol, trade_id ORDER BY q.requested_at DESC NULLS LAST, t.request_id DESC) AS rn
+                   FROM venue_a_trades t LEFT JOIN (SELECT request_id, requested_at FROM api_requests) q USING (request_id)) t
+  WHERE rn = 1),
+dec AS (
+  SELECT symbol, trade_id,
+         CASE WHEN regexp_matches(price, {_DECIMAL}) THEN CAST(price AS DECIMAL(19,9)) END AS p,
+         CASE WHEN regexp_matches(qty, {_DECIMAL}) THEN CAST(qty AS DECIMAL(19,9)) END AS q,
+         CASE WHEN regexp_matches(quote_qty, {_DECIMAL}) THEN CAST(quote_qty AS DECIMAL(19,9)) END AS qq
+  FROM one)
+SELECT symbol, trade_id, CAST(p AS DOUBLE) AS price, CAST(q AS DOUBLE) AS qty, CAST(qq AS DOUBLE) AS quote_qty,
+       CAST(round_even(p * q, 8) AS DOUBLE) AS expected
+FROM dec
+WHERE p IS NULL OR q IS NULL OR qq IS NULL OR abs(qq - round_even(p * q, 8)) > 0.00000001"""
+
+NOTIONAL_ABOVE_TWENTY_MEDIANS = "WITH " + TRADE_CTES + """
+SELECT t.venue, t.symbol, t.trade_id, t.ts, t.quote_size, m.med AS median_quote_size
+FROM trades t JOIN (SELECT venue, symbol, median(quote_size) AS med FROM trades GROUP BY ALL) m USING (venue, symbol)
+WHERE t.quote_size > 20 * m.med"""

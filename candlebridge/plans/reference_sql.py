@@ -571,3 +571,35 @@ NOTIONAL_ABOVE_TWENTY_MEDIANS = "WITH " + TRADE_CTES + """
 SELECT t.venue, t.symbol, t.trade_id, t.ts, t.quote_size, m.med AS median_quote_size
 FROM trades t JOIN (SELECT venue, symbol, median(quote_size) AS med FROM trades GROUP BY ALL) m USING (venue, symbol)
 WHERE t.quote_size > 20 * m.med"""
+
+INSTRUMENT_ROWS = """
+SELECT request_id, requested_at, e.instrument_id, e.base_currency, e.quote_currency, e.tick_size, e.state
+FROM (SELECT request_id, requested_at,
+             unnest(from_json(body, '[{"instrument_id":"VARCHAR","base_currency":"VARCHAR","quote_currency":"VARCHAR","tick_size":"VARCHAR","state":"VARCHAR"}]')) AS e
+      FROM api_requests WHERE venue = 'b' AND endpoint = 'instruments' AND http_status = 200 AND json_type(body) = 'ARRAY')"""
+
+MARKET_ROWS = """
+SELECT request_id, requested_at, k AS market, body->k->>'base' AS base, body->k->>'quote' AS quote,
+       CAST(body->k->'active' AS BOOLEAN) AS active
+FROM (SELECT request_id, requested_at, CAST(body AS JSON) AS body, unnest(json_keys(body)) AS k
+      FROM api_requests WHERE venue = 'a' AND endpoint = 'markets' AND http_status = 200 AND json_type(body) = 'OBJECT')"""
+
+DEFAULT_PANEL = _ALL + ", smoothed AS (" + _REPAIRED_SELECT + """ WHERE day_index > 3 AND pair_days > 366),
+chosen AS (SELECT symbol_a, symbol_b FROM (SELECT symbol_a, symbol_b, count(*) AS n FROM merged GROUP BY ALL)
+           WHERE n > 366 ORDER BY symbol_a, symbol_b LIMIT 3),
+rows AS (SELECT s.* FROM smoothed s JOIN chosen USING (symbol_a, symbol_b)),
+days AS (SELECT day FROM rows GROUP BY day HAVING count(*) = (SELECT count(*) FROM chosen))
+SELECT day, key, symbol_a, symbol_b, open_a, high_a, low_a, close_a, volume_a, open_b, high_b, low_b, close_b, volume_b
+FROM rows JOIN days USING (day)"""
+
+RETURN_CORRELATION_MATRIX = "WITH " + BAR_CTES + """,
+rets AS (SELECT d.symbol, d.session_day, ln(d.close / p.close) AS r
+         FROM daily_a d JOIN daily_a p ON p.symbol = d.symbol AND p.session_day = d.session_day - INTERVAL 1 DAY
+         WHERE d.close > 0 AND p.close > 0)
+SELECT x.symbol AS symbol_1, y.symbol AS symbol_2, count(*) AS n,
+       CASE WHEN var_samp(x.r) > 0 AND var_samp(y.r) > 0 THEN corr(x.r, y.r) END AS corr
+FROM rets x JOIN rets y ON x.session_day = y.session_day AND x.symbol < y.symbol
+GROUP BY ALL HAVING count(*) >= 30"""
+
+DEDUPLICATED_TRADES = "WITH " + TRADE_CTES + """
+SELECT venue, symbol, trade_id, ts, price, size, quote_size, side FROM trades"""

@@ -43,10 +43,24 @@ def latest_trades(trades: DataFrame, limit_a: int = 1000, limit_b: int = 100) ->
     return out.select(*LATEST_COLS).withColumn("rank", F.col("rank").cast("int"))
 
 
+_ID_DIGITS = 10**21
+
+
+def time_then_id(ts: str = "ts", trade_id: str = "trade_id"):
+    """Trade order (time, then trade id as a number) packed in one
+    ``decimal(38,0)``: microseconds times 10^21 plus the id, so ``min_by`` and
+    ``max_by`` keep a fixed-width buffer and run as hash aggregation.  Ids of
+    more than 21 digits are capped, which only matters for ties in time."""
+    micros = F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), F.col(ts))
+    dec = "decimal(38,0)"
+    tid = F.least(trade_number(trade_id), F.lit(str(_ID_DIGITS - 1)).cast(dec))
+    return micros.cast(dec) * F.lit(str(_ID_DIGITS)).cast(dec) + F.coalesce(tid, F.lit(0).cast(dec))
+
+
 def trade_bars_hourly(trades: DataFrame) -> DataFrame:
     """Hourly candles per (venue, symbol) from distinct trades."""
     hour = F.date_trunc("HOUR", "ts").cast("timestamp_ntz")
-    first = F.struct(F.col("ts"), trade_number())
+    first = time_then_id()
     return (
         trades.withColumn("hour", hour)
         .groupBy("venue", "symbol", "hour")

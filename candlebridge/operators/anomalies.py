@@ -18,11 +18,17 @@ THRESHOLD = 7.5
 
 
 def _pair_w():
-    return Window.partitionBy("symbol_a", "symbol_b")
+    """The pair's whole history.  Ordered by day with a full frame, so the
+    statistics share one sort with the day-ordered lag, lead and row number."""
+    return (
+        Window.partitionBy("symbol_a", "symbol_b")
+        .orderBy("day")
+        .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    )
 
 
 def _day_w():
-    return _pair_w().orderBy("day")
+    return Window.partitionBy("symbol_a", "symbol_b").orderBy("day")
 HEAD_TRIM = 3
 MIN_ALIGNED_DAYS = 367
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the main jobs return.
+"""SQL definitions (DuckDB dialect) stating what the main jobs return.
 
 Each constant is a complete query over the landed tables, registered as
 views under their own names.  They are written independently of the Spark

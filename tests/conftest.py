@@ -7,11 +7,11 @@ import pytest
 sys.path.insert(0, os.path.dirname(__file__))
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
-from candlebridge.session import get_session  # noqa: E402
-
 
 @pytest.fixture(scope="session")
 def spark():
+    from candlebridge.session import get_session
+
     session = get_session(
         "local[8]",
         app_name="candlebridge-tests",

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from candlebridge.plans import candles, quality, trades
 from candlebridge.streaming import incremental, jobs
+from frames import assert_same_rows
 
 LANDED = ["api_requests", "intraday_bars", "daily_candles", "venue_a_trades", "venue_b_trades"]
 
@@ -38,9 +39,9 @@ def _land(root, target, buckets):
 
 
 def _same(got, want, cols):
-    a = got.select(*cols)
-    b = want.select(*cols)
-    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+    """Same rows; sums of doubles may differ in the last bits with the order
+    in which batches added them."""
+    assert_same_rows(got.select(*cols).toPandas(), want.select(*cols).toPandas(), rel=1e-12, abs_=1e-12)
 
 
 def _two_waves(spark, job, waves, tmp_path):

@@ -80,68 +80,6 @@ def _state(spark: SparkSession, state_dir: str | None, name: str) -> str:
     return state_dir or fresh_dir(spark, name)
 
 
-TRADE_TABLES = ["venue_a_trades", "venue_b_trades"]
-
-
-def _batch_trade_keys(name: str, rows: DataFrame) -> DataFrame:
-    if name == "venue_a_trades":
-        return rows.select(F.lit("a").alias("venue"), "symbol", F.col("trade_id").cast("string").alias("trade_id"))
-    return rows.select(F.lit("b").alias("venue"), F.col("instrument_id").alias("symbol"), "trade_id")
-
-
-def stream_trade_dedup(
-    spark: SparkSession, tables_dir: str, state_dir: str | None = None, max_files: int | None = None
-) -> DataFrame:
-    """Keep one row per trade while both venues' snapshots land.
-
-    Each batch recomputes only the trades it touched, over every landed copy
-    seen so far, with the trade table's rules (values of the latest request).
-    """
-    state = _state(spark, state_dir, "stream_trade_dedup")
-    raw = _Raw(spark, tables_dir, state)
-    out = GroupSnapshots(spark, os.path.join(state, "trades"), ["venue", "symbol", "trade_id"])
-    times = Landed.read(spark, tables_dir).request_times()
-
-    def handle(name: str, rows: DataFrame, batch: int) -> None:
-        raw.write(name, rows, batch)
-        keys = _batch_trade_keys(name, rows).distinct()
-        table = ingest.trade_ingest(raw.read("venue_a_trades"), raw.read("venue_b_trades"), times)
-        current = table.join(keys, ["venue", "symbol", "trade_id"], "left_semi").select(
-            "venue", "symbol", "trade_id", "ts", "price", "size", "quote_size", "side"
-        )
-        out.write(current, keys, name, batch)
-
-    _run(spark, tables_dir, TRADE_TABLES, state, handle, max_files)
-    return out.current(
-        "venue string, symbol string, trade_id string, ts timestamp_ntz, price double, "
-        "size double, quote_size double, side string"
-    )
-
-
-def stream_latest_trades(
-    spark: SparkSession, tables_dir: str, state_dir: str | None = None, max_files: int | None = None
-) -> DataFrame:
-    """Keep the latest 1,000 (venue a) and 100 (venue b) trades per pair while
-    snapshots land; a late trade enters when it ranks among the latest."""
-    state = _state(spark, state_dir, "stream_latest_trades")
-    raw = _Raw(spark, tables_dir, state)
-    out = GroupSnapshots(spark, os.path.join(state, "latest"), ["venue", "symbol"])
-    times = Landed.read(spark, tables_dir).request_times()
-
-    def handle(name: str, rows: DataFrame, batch: int) -> None:
-        raw.write(name, rows, batch)
-        groups = _batch_trade_keys(name, rows).select("venue", "symbol").distinct()
-        table = ingest.trade_ingest(raw.read("venue_a_trades"), raw.read("venue_b_trades"), times)
-        touched = table.join(groups, ["venue", "symbol"], "left_semi")
-        out.write(trades.latest_trades(touched), groups, name, batch)
-
-    _run(spark, tables_dir, TRADE_TABLES, state, handle, max_files)
-    return out.current(
-        "venue string, symbol string, trade_id string, ts timestamp_ntz, price double, "
-        "size double, side string, rank int"
-    )
-
-
 def stream_daily_resample(
     spark: SparkSession, tables_dir: str, state_dir: str | None = None, max_files: int | None = None
 ) -> DataFrame:

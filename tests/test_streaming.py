@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from candlebridge.plans import candles, quality, trades
 from candlebridge.streaming import incremental, jobs
+from candlebridge.streaming import trades as trade_streams
 from frames import assert_same_rows
 
 LANDED = ["api_requests", "intraday_bars", "daily_candles", "venue_a_trades", "venue_b_trades"]
@@ -56,7 +57,7 @@ def _two_waves(spark, job, waves, tmp_path):
 
 
 def test_trade_dedup(spark, waves, tmp_path):
-    got = _two_waves(spark, jobs.stream_trade_dedup, waves, tmp_path)
+    got = _two_waves(spark, trade_streams.stream_trade_dedup, waves, tmp_path)
     want = trades.trade_ingest(spark, waves[0])
     _same(got, want, ["venue", "symbol", "trade_id", "ts", "price", "size", "quote_size", "side"])
 
@@ -79,7 +80,7 @@ def test_request_health(spark, waves, tmp_path):
 
 
 def test_latest_trades(spark, waves, tmp_path):
-    got = _two_waves(spark, jobs.stream_latest_trades, waves, tmp_path)
+    got = _two_waves(spark, trade_streams.stream_latest_trades, waves, tmp_path)
     want = trades.latest_trades(spark, waves[0])
     _same(got, want, want.columns)
 

@@ -59,7 +59,7 @@ def time_then_id(ts: str = "ts", trade_id: str = "trade_id"):
 
 def trade_bars_hourly(trades: DataFrame) -> DataFrame:
     """Hourly candles per (venue, symbol) from distinct trades."""
-    hour = F.date_trunc("HOUR", "ts").cast("timestamp_ntz")
+    hour = floor_to_hours("ts", 1)
     first = time_then_id()
     return (
         trades.withColumn("hour", hour)
@@ -78,7 +78,7 @@ def trade_bars_hourly(trades: DataFrame) -> DataFrame:
 
 def _hourly_vwap(trades: DataFrame) -> DataFrame:
     return (
-        trades.withColumn("hour", F.date_trunc("HOUR", "ts").cast("timestamp_ntz"))
+        trades.withColumn("hour", floor_to_hours("ts", 1))
         .groupBy("venue", "symbol", "key", "hour")
         .agg(
             F.try_divide(F.sum(F.col("price") * F.col("size")), F.sum("size")).alias(
@@ -106,7 +106,7 @@ def trade_vwap_daily(trades: DataFrame, offset_hours: int = 16) -> DataFrame:
 def trade_side_imbalance(trades: DataFrame) -> DataFrame:
     """Taker buy and sell volume per venue, symbol and hour, and their balance."""
     agg = (
-        trades.withColumn("hour", F.date_trunc("HOUR", "ts").cast("timestamp_ntz"))
+        trades.withColumn("hour", floor_to_hours("ts", 1))
         .groupBy("venue", "symbol", "hour")
         .agg(
             F.coalesce(F.sum(F.when(F.col("side") == "buy", F.col("size"))), F.lit(0.0)).alias("buy_volume"),

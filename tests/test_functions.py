@@ -76,3 +76,20 @@ def test_symbol_key_keeps_case_and_unicode(spark):
 def test_floor_to_hours(spark):
     df = spark.createDataFrame([(dt.datetime(2021, 6, 29, 7, 59, 59),)], "ts timestamp_ntz")
     assert df.select(floor_to_hours("ts", 4)).collect()[0][0] == dt.datetime(2021, 6, 29, 4, 0)
+
+
+def test_hourly_trade_jobs_ignore_the_session_zone(spark, data_root):
+    from candlebridge.plans import trades
+
+    folder = f"{data_root}/sf0.001"
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        results = []
+        for zone in ["UTC", "Asia/Kolkata"]:
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            rows = trades.trade_side_imbalance(spark, folder).select("venue", "symbol", "hour", "buy_volume").collect()
+            results.append(sorted(tuple(r) for r in rows))
+        assert results[0] == results[1]
+        assert all(r[2].minute == 0 for r in results[0])
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)

@@ -50,12 +50,15 @@ def _run(
 
 
 class _Raw:
-    """The landed rows seen so far, per table."""
+    """The landed rows seen so far, per table, partitioned by a column that
+    names the groups a batch can touch, so a batch reads only those groups."""
 
-    def __init__(self, spark: SparkSession, tables_dir: str, state_dir: str):
+    def __init__(self, spark: SparkSession, tables_dir: str, state_dir: str, partitions: dict | None = None):
         self.spark, self.state_dir = spark, state_dir
         self.schemas = {}
         self.tables_dir = tables_dir
+        # table -> (partition column name, expression computing it)
+        self.partitions = partitions or {}
 
     def store(self, name: str) -> BatchRows:
         return BatchRows(self.spark, os.path.join(self.state_dir, "landed", name))
@@ -68,12 +71,35 @@ class _Raw:
         return self.schemas[name]
 
     def write(self, name: str, rows: DataFrame, batch: int) -> None:
-        self.store(name).write(rows, name, batch)
-
-    def read(self, name: str) -> DataFrame:
+        if name in self.partitions:
+            col, expr = self.partitions[name]
+            self.store(name).write(rows.withColumn(col, expr), name, batch, [col])
+        else:
+            self.store(name).write(rows, name, batch)
+
+    def read(self, name: str, only: list | None = None) -> DataFrame:
+        """All landed rows of a table; with ``only``, just the rows whose
+        partition value is listed (the partitions a batch touched)."""
         from pyspark.sql.types import StructType
 
-        return self.store(name).read(StructType(list(self.schema(name).fields)))
+        schema = StructType(list(self.schema(name).fields))
+        if name not in self.partitions:
+            return self.store(name).read(schema)
+        col, expr = self.partitions[name]
+        rows = self.store(name).read(
+            schema.add(col, self._part_type(name)),
+            where=None if only is None else F.col(col).isin(only),
+        )
+        return rows.drop(col)
+
+    def _part_type(self, name: str) -> str:
+        return "date" if self.partitions[name][0] == "part_day" else "string"
+
+
+def _touched(rows: DataFrame, col) -> list:
+    """The distinct values of a column in a batch: group names (symbols or
+    days), bounded by the listings or the calendar, used to prune reads."""
+    return [r[0] for r in rows.select(col).distinct().collect()]
 
 
 def _state(spark: SparkSession, state_dir: str | None, name: str) -> str:
@@ -86,7 +112,8 @@ def stream_daily_resample(
     """Maintain venue a's daily candles while 4-hour bars land, late bars and
     revised versions included: every batch rebuilds the days it touched."""
     state = _state(spark, state_dir, "stream_daily_resample")
-    raw = _Raw(spark, tables_dir, state)
+    bar_day = session_day(epoch_ms_to_ts("open_time_ms"))
+    raw = _Raw(spark, tables_dir, state, {"intraday_bars": ("part_day", bar_day)})
     out = GroupSnapshots(spark, os.path.join(state, "daily"), ["symbol", "session_day"])
     times = Landed.read(spark, tables_dir).request_times()
 
@@ -96,7 +123,7 @@ def stream_daily_resample(
             "symbol",
             session_day(epoch_ms_to_ts("open_time_ms")).alias("session_day"),
         ).distinct()
-        bars = ingest.intraday_bar_ingest(raw.read("intraday_bars"), times)
+        bars = ingest.intraday_bar_ingest(raw.read("intraday_bars", _touched(days, "session_day")), times)
         touched = bars.join(days, ["symbol", "session_day"], "left_semi")
         out.write(resample.resample_ohlcv(touched), days, name, batch)
 
@@ -119,10 +146,26 @@ def _touched_pairs(name: str, rows: DataFrame, pairs: DataFrame) -> DataFrame:
     return pairs.join(syms, "symbol_b", "left_semi").select("symbol_a", "symbol_b")
 
 
-def _merged_for(raw: _Raw, times: DataFrame, pairs: DataFrame) -> DataFrame:
-    bars = ingest.intraday_bar_ingest(raw.read("intraday_bars"), times)
+def _by_symbol() -> dict:
+    """Raw candles partitioned by their native symbol."""
+    return {
+        "intraday_bars": ("part_symbol", F.col("symbol")),
+        "daily_candles": ("part_symbol", F.col("instrument_id")),
+    }
+
+
+def _pair_inputs(raw: _Raw, times: DataFrame, touched: DataFrame):
+    """Both venues' candle tables restricted to the touched pairs' symbols."""
+    syms_a = _touched(touched, "symbol_a")
+    syms_b = _touched(touched, "symbol_b")
+    bars = ingest.intraday_bar_ingest(raw.read("intraday_bars", syms_a), times)
+    daily_b = ingest.daily_candle_ingest(raw.read("daily_candles", syms_b), times)
+    return bars, daily_b
+
+
+def _merged_for(raw: _Raw, times: DataFrame, pairs: DataFrame, touched: DataFrame) -> DataFrame:
+    bars, daily_b = _pair_inputs(raw, times, touched)
     daily_a = resample.fill_calendar(resample.resample_ohlcv(bars))
-    daily_b = ingest.daily_candle_ingest(raw.read("daily_candles"), times)
     return align.merged_candles(pairs, daily_a, daily_b)
 
 
@@ -135,7 +178,7 @@ def stream_spike_flags(
     flags on earlier days: each batch rescores every pair it touched and
     replaces that pair's flags (an empty set withdraws them all)."""
     state = _state(spark, state_dir, "stream_spike_flags")
-    raw = _Raw(spark, tables_dir, state)
+    raw = _Raw(spark, tables_dir, state, _by_symbol())
     out = GroupSnapshots(spark, os.path.join(state, "flags"), ["symbol_a", "symbol_b"])
     times = Landed.read(spark, tables_dir).request_times()
     pairs = _pairs(spark, tables_dir)
@@ -143,7 +186,7 @@ def stream_spike_flags(
     def handle(name: str, rows: DataFrame, batch: int) -> None:
         raw.write(name, rows, batch)
         touched = _touched_pairs(name, rows, pairs)
-        merged = _merged_for(raw, times, pairs).join(touched, ["symbol_a", "symbol_b"], "left_semi")
+        merged = _merged_for(raw, times, pairs, touched).join(touched, ["symbol_a", "symbol_b"], "left_semi")
         out.write(anomalies.flag_outliers(merged), touched, name, batch)
 
     _run(spark, tables_dir, ["intraday_bars", "daily_candles"], state, handle, max_files)
@@ -198,7 +241,7 @@ def live_repair_feed(
     days of a pair's history are never published, as in the batch repair.
     """
     state = _state(spark, state_dir, "live_repair_feed")
-    raw = _Raw(spark, tables_dir, state)
+    raw = _Raw(spark, tables_dir, state, _by_symbol())
     published_path = os.path.join(state, "published")
     published = BatchRows(spark, published_path)
     times = Landed.read(spark, tables_dir).request_times()
@@ -215,8 +258,7 @@ def live_repair_feed(
     def handle(name: str, rows: DataFrame, batch: int) -> None:
         raw.write(name, rows, batch)
         touched = _touched_pairs(name, rows, pairs)
-        bars = ingest.intraday_bar_ingest(raw.read("intraday_bars"), times)
-        daily_b = ingest.daily_candle_ingest(raw.read("daily_candles"), times)
+        bars, daily_b = _pair_inputs(raw, times, touched)
         a_done = bars.where(
             F.col("is_final")
             & (F.col("open_time") == F.timestamp_add("HOUR", F.lit(36), F.col("session_day").cast("timestamp_ntz")))

@@ -34,17 +34,30 @@ class BatchRows:
     def folder(self, src: str, batch_id: int) -> str:
         return os.path.join(self.path, f"src={src}", f"batch_id={batch_id}")
 
-    def write(self, rows: DataFrame, src: str, batch_id: int) -> None:
-        rows.write.mode("overwrite").parquet(self.folder(src, batch_id))
-
-    def read(self, schema, skip: tuple[str, int] | None = None) -> DataFrame:
-        """Every stored row, optionally without one batch's folder."""
+    def write(
+        self, rows: DataFrame, src: str, batch_id: int, partition_by: list[str] | None = None
+    ) -> None:
+        writer = rows.write.mode("overwrite")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(self.folder(src, batch_id))
+
+    def read(
+        self,
+        schema,
+        skip: tuple[str, int] | None = None,
+        where=None,
+    ) -> DataFrame:
+        """Every stored row, optionally without one batch's folder.  A
+        ``where`` on partition columns prunes the folders that are read."""
         if not _exists(self.spark, self.path):
             return self.spark.createDataFrame([], schema)
         full = schema.add("src", "string").add("batch_id", "long")
         rows = self.spark.read.schema(full).parquet(self.path)
         if skip is not None:
             rows = rows.where(~((F.col("src") == skip[0]) & (F.col("batch_id") == skip[1])))
+        if where is not None:
+            rows = rows.where(where)
         return rows.drop("src", "batch_id")
 
 

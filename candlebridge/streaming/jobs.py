@@ -51,7 +51,8 @@ def _run(
 
 class _Raw:
     """The landed rows seen so far, per table, partitioned by a column that
-    names the groups a batch can touch, so a batch reads only those groups."""
+    names the groups a batch can touch (a month of session days, a symbol), so
+    a batch reads only those partitions."""
 
     def __init__(self, spark: SparkSession, tables_dir: str, state_dir: str, partitions: dict | None = None):
         self.spark, self.state_dir = spark, state_dir
@@ -112,8 +113,8 @@ def stream_daily_resample(
     """Maintain venue a's daily candles while 4-hour bars land, late bars and
     revised versions included: every batch rebuilds the days it touched."""
     state = _state(spark, state_dir, "stream_daily_resample")
-    bar_day = session_day(epoch_ms_to_ts("open_time_ms"))
-    raw = _Raw(spark, tables_dir, state, {"intraday_bars": ("part_day", bar_day)})
+    bar_month = F.trunc(session_day(epoch_ms_to_ts("open_time_ms")), "month")
+    raw = _Raw(spark, tables_dir, state, {"intraday_bars": ("part_day", bar_month)})
     out = GroupSnapshots(spark, os.path.join(state, "daily"), ["symbol", "session_day"])
     times = Landed.read(spark, tables_dir).request_times()
 
@@ -123,7 +124,8 @@ def stream_daily_resample(
             "symbol",
             session_day(epoch_ms_to_ts("open_time_ms")).alias("session_day"),
         ).distinct()
-        bars = ingest.intraday_bar_ingest(raw.read("intraday_bars", _touched(days, "session_day")), times)
+        months = _touched(days.select(F.trunc("session_day", "month").alias("m")), "m")
+        bars = ingest.intraday_bar_ingest(raw.read("intraday_bars", months), times)
         touched = bars.join(days, ["symbol", "session_day"], "left_semi")
         out.write(resample.resample_ohlcv(touched), days, name, batch)
 

@@ -77,6 +77,15 @@ class GroupSnapshots:
         self.store = BatchRows(spark, path)
 
     def write(self, rows: DataFrame, groups: DataFrame, src: str, batch_id: int) -> None:
+        # The new rows feed both the live rows and the tombstones; persisting
+        # them computes the touched groups' state once.
+        rows = rows.persist()
+        try:
+            self._write(rows, groups, src, batch_id)
+        finally:
+            rows.unpersist()
+
+    def _write(self, rows: DataFrame, groups: DataFrame, src: str, batch_id: int) -> None:
         live = rows.withColumn("_tomb", F.lit(False))
         empty = groups.select(*self.group_cols).distinct().join(
             rows.select(*self.group_cols).distinct(), self.group_cols, "left_anti"

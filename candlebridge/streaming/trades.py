@@ -58,6 +58,12 @@ class TradeLog:
     def write(self, updated: DataFrame, batch_id: int) -> None:
         self.store.write(updated.withColumn("batch", F.lit(batch_id).cast("long")), "trades", batch_id)
 
+    def batch_rows(self, batch_id: int) -> DataFrame:
+        """The rows one batch wrote, read back from its folder."""
+        return self.spark.read.schema(StructType.fromDDL(DEDUP_DDL + ", batch long")).parquet(
+            self.store.folder("trades", batch_id)
+        ).drop("batch")
+
     def current(self) -> DataFrame:
         rows = self.store.read(StructType.fromDDL(DEDUP_DDL + ", batch long"))
         latest = rows.groupBy(*KEY).agg(F.max("batch").alias("batch"))
@@ -111,8 +117,11 @@ def stream_latest_trades(
     top = GroupSnapshots(spark, os.path.join(state, "latest"), ["venue", "symbol"])
     limits = {"a": limit_a, "b": limit_b}
 
-    def each(updated: DataFrame, batch_id: int) -> None:
-        log.write(updated, batch_id)
+    def each(batch: DataFrame, batch_id: int) -> None:
+        # Writing the change log runs the stateful aggregation once; every
+        # later step reads the batch's updated trades back from the log.
+        log.write(batch, batch_id)
+        updated = log.batch_rows(batch_id)
         groups = updated.select("venue", "symbol").distinct()
         kept = top.current(LATEST_DDL).join(groups, ["venue", "symbol"], "left_semi")
         changed = (

@@ -94,7 +94,7 @@ class _Raw:
         return rows.drop(col)
 
     def _part_type(self, name: str) -> str:
-        return "date" if self.partitions[name][0] == "part_day" else "string"
+        return {"part_day": "date", "part_bucket": "long"}.get(self.partitions[name][0], "string")
 
 
 def _touched(rows: DataFrame, col) -> list:
@@ -201,27 +201,53 @@ def stream_spike_flags(
 HEALTH_TABLES = ["api_requests", "intraday_bars", "daily_candles", "venue_a_trades", "venue_b_trades"]
 
 
+REQUEST_BUCKETS = 16
+
+
 def stream_request_health(
     spark: SparkSession, tables_dir: str, state_dir: str | None = None, max_files: int | None = None
 ) -> DataFrame:
     """Keep the daily health counts current while requests and their rows
-    land in any order; a landed row counts once its request is known."""
+    land in any order; a landed row counts once its request is known.
+
+    Landed rows are stored in buckets of request id, so a batch reads only the
+    buckets of its own requests.  Each touched request's attributes and
+    distinct landed rows are kept in a per-request table (one row per call),
+    and the touched days are re-aggregated from that table.
+    """
     state = _state(spark, state_dir, "stream_request_health")
-    raw = _Raw(spark, tables_dir, state)
+    bucket = F.pmod(F.col("request_id"), F.lit(REQUEST_BUCKETS))
+    raw = _Raw(spark, tables_dir, state, {t: ("part_bucket", bucket) for t in HEALTH_TABLES})
+    per_request = GroupSnapshots(spark, os.path.join(state, "requests"), ["request_id"])
     out = GroupSnapshots(spark, os.path.join(state, "health"), ["venue", "endpoint", "day"])
+    request_cols = (
+        "request_id bigint, venue string, endpoint string, requested_at timestamp_ntz, "
+        "http_status int, row_count int, landed bigint"
+    )
 
     def handle(name: str, rows: DataFrame, batch: int) -> None:
         raw.write(name, rows, batch)
-        requests = raw.read("api_requests")
-        touched_requests = rows.select("request_id")
-        groups = (
-            requests.join(touched_requests.distinct(), "request_id", "left_semi")
-            .select("venue", "endpoint", F.to_date("requested_at").alias("day"))
-            .distinct()
+        ids = rows.select("request_id").distinct()
+        buckets = _touched(ids.select(F.pmod("request_id", F.lit(REQUEST_BUCKETS)).alias("b")), "b")
+        requests = raw.read("api_requests", buckets).join(ids, "request_id", "left_semi")
+        landed = quality.landed_rows_per_request(
+            {t: raw.read(t, buckets).join(ids, "request_id", "left_semi") for t in HEALTH_TABLES[1:]}
+        ).groupBy("request_id").agg(F.sum("landed").alias("landed"))
+        known = requests.select(
+            "request_id", "venue", "endpoint", "requested_at", "http_status", "row_count"
+        ).join(landed, "request_id", "left")
+        per_request.write(known, ids, name, batch)
+        groups = known.select("venue", "endpoint", F.to_date("requested_at").alias("day")).distinct()
+        calls = per_request.current(request_cols)
+        in_groups = (
+            calls.withColumn("day", F.to_date("requested_at"))
+            .join(groups, ["venue", "endpoint", "day"], "left_semi")
+            .drop("day")
+        )
+        health = quality.request_health(
+            in_groups.drop("landed"), in_groups.select("request_id", "landed").where(F.col("landed").isNotNull())
         )
-        landed = quality.landed_rows_per_request({t: raw.read(t) for t in HEALTH_TABLES[1:]})
-        health = quality.request_health(requests, landed)
-        out.write(health.join(groups, ["venue", "endpoint", "day"], "left_semi"), groups, name, batch)
+        out.write(health, groups, name, batch)
 
     _run(spark, tables_dir, HEALTH_TABLES, state, handle, max_files)
     return out.current(

@@ -24,8 +24,8 @@ from candlebridge.llm.common import text_slices
 from candlebridge.llm.tokens import encoder
 
 #: Characters per shard: some ten million tokens when only lengths are packed,
-#: and a fourth of that when the ids come along.
-LENGTHS_SHARD, IDS_SHARD = 32 << 20, 8 << 20
+#: and an eighth of that when the ids come along.
+LENGTHS_SHARD, IDS_SHARD = 32 << 20, 4 << 20
 
 
 class OpenSequences:

@@ -9,10 +9,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlebridge.llm import exact_dedup, mixing, packing
+from candlebridge.llm import exact_dedup, language, mixing, packing, quality
 
 
 def _documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -25,6 +25,30 @@ def tokenizer_file(folder: str | None = None, name: str = "word_bpe_49k.json") -
         return f.read()
 
 
+def _fold(parts: int) -> Column:
+    """The part of a fixed split that a document belongs to, from a checksum of its id."""
+    return F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(parts))
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely each document is of good quality, learned from three quarters of the labels."""
+    docs = _documents(spark, tables_dir)
+    labels = spark.read.parquet(f"{tables_dir}/labels.parquet").filter(_fold(4) != 2)
+    scores = quality.score_quality(docs, quality.train_quality(docs, labels))
+    return scores.select(
+        "doc_id", F.coalesce(_fold(4) == 2, F.lit(False)).alias("held_out"), "score",
+        (F.col("score") >= 0.7).cast("int").alias("predicted"),
+    )
+
+
+def languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of each document, learned from two thirds of the table."""
+    docs = _documents(spark, tables_dir)
+    model = language.train_languages(docs.filter(_fold(3) != 1))
+    found = language.identify_languages(docs, model)
+    return found.withColumn("held_out", F.coalesce(_fold(3) == 1, F.lit(False)))
+
+
 def exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The surviving document of every group of equal texts."""
     found = exact_dedup.exact_duplicates(_documents(spark, tables_dir))

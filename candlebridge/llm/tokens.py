@@ -87,7 +87,7 @@ class _WordMerges:
 class TextEncoder:
     """Encodes texts to little-endian unsigned 32-bit ids, without special tokens added."""
 
-    def __init__(self, tokenizer_json: str, remember: int = 400_000):
+    def __init__(self, tokenizer_json: str, remember: int = 250_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.whole = Tokenizer.from_str(tokenizer_json)
         spec = json.loads(tokenizer_json)

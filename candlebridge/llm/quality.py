@@ -96,7 +96,7 @@ def fit_votes(terms: np.ndarray, labels: np.ndarray, dimensions: int = 32) -> Ne
 
 
 def train_quality(
-    docs: DataFrame, labels: DataFrame, sample: int = 5000, seed: int = 3,
+    docs: DataFrame, labels: DataFrame, sample: int = 4000, seed: int = 3,
     id_col: str = "doc_id", text_col: str = "text", label_col: str = "quality",
 ) -> NeighbourVotes:
     """Learn from at most ``sample`` of the rows of ``labels``, drawn by a hash of their ids.
@@ -123,9 +123,9 @@ def train_quality(
     )
     if not len(rows):
         raise ValueError("no labelled document to learn from")
-    order = np.argsort(np.array(rows["terms"].to_pylist(), dtype=object), kind="stable")
+    rows = rows.sort_by([("terms", "ascending"), ("label", "ascending")])  # whatever order the tasks end in
     terms = np.frombuffer(b"".join(rows["terms"].to_pylist()), "f2").reshape(-1, TERMS).astype("f4")
-    return fit_votes(terms[order], np.array(rows["label"].to_pylist(), "f4")[order])
+    return fit_votes(terms, np.array(rows["label"].to_pylist(), "f4"))
 
 
 def score_quality(docs: DataFrame, model: NeighbourVotes, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

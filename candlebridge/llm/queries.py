@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlebridge.llm import exact_dedup, language, mixing, packing, quality
+from candlebridge.llm import exact_dedup, language, mixing, ngram_join, packing, quality
 
 
 def _documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -73,3 +73,8 @@ def sequence_packing(spark: SparkSession, tables_dir: str) -> DataFrame:
 def packed_id_matrices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The packed sequences themselves as binary matrices, one row per 64 sequences."""
     return packing.packed_matrices(_documents(spark, tables_dir), tokenizer_file())
+
+
+def shingle_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The group of near-duplicate documents that each document belongs to."""
+    return ngram_join.ngram_components(_documents(spark, tables_dir))

@@ -1,9 +1,9 @@
 """Exact Jaccard join of documents on their word shingles.
 
-Shingles have one global order: rare ones first, by a count sketch of the whole
-corpus, then by hash.  Two sets that are similar enough share one of their
-first few shingles in this order (the prefix), and frequent passages stand at
-the end, where they bring nothing together.
+Shingles have one global order: those that a count sketch of the whole corpus
+finds frequent come last, and hashes decide the rest.  Two sets that are
+similar enough share one of their first few shingles in this order (the
+prefix), while passages that many documents quote bring nothing together.
 
 Documents that share a prefix shingle are compared in tries of ordered sets:
 sets with equal beginnings share the overlap counted so far, and a branch is
@@ -15,7 +15,9 @@ left as soon as the lengths that remain cannot reach the threshold.
    every pair from different groups is compared, in blocks of bounded size.
 
 Documents with equal sets count as one node throughout, named by a 64-bit
-digest of the set.  Shingles are compared by 56-bit hashes.
+digest of the set.  Shingles are compared by 56-bit hashes.  The prefix is as
+long as it takes to overlook a similar pair with a probability below ``MISS``,
+which is less than that of a hash collision.
 """
 
 from __future__ import annotations
@@ -25,6 +27,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -36,6 +39,7 @@ from candlebridge.llm.shingles import shingle_hashes
 SKETCH, PARTS = 1 << 20, 64
 #: Documents that are compared in one trie.
 BLOCK = 256
+MISS = 1e-15
 
 
 def _enough(a: int, b: int, percent: int) -> int:
@@ -44,7 +48,7 @@ def _enough(a: int, b: int, percent: int) -> int:
 
 
 def shingle_levels(docs: DataFrame, words: int) -> np.ndarray:
-    """How frequent the shingles of each sketch bucket are, on a logarithmic scale."""
+    """0 for the sketch buckets of ordinary shingles, else a logarithm of their frequency."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(SKETCH, "i8")
@@ -59,13 +63,18 @@ def shingle_levels(docs: DataFrame, words: int) -> np.ndarray:
         for batch in batches:
             for counts in batch.column("counts").to_pylist():
                 total += np.frombuffer(counts, "u4")
-        levels = np.floor(4 * np.log2(total + 1)).astype("u1")
-        yield pa.RecordBatch.from_arrays([pa.array([key[0].as_py()], pa.int32()), pa.array([levels.tobytes()], pa.binary())], ["part", "levels"])
+        yield pa.RecordBatch.from_arrays([pa.array([key[0].as_py()], pa.int32()), pa.array([total.tobytes()], pa.binary())], ["part", "counts"])
 
-    rows = docs.select("text").mapInArrow(count, "part int, counts binary").groupBy("part").applyInArrow(add, "part int, levels binary").collect()
-    levels = {r["part"]: r["levels"] for r in rows}
-    blank = bytes(SKETCH // PARTS)
-    return np.frombuffer(b"".join(levels.get(i, blank) for i in range(PARTS)), "u1")
+    schema = "part int, counts binary"
+    rows = docs.select("text").mapInArrow(count, schema).groupBy("part").applyInArrow(add, schema).collect()
+    if not rows:
+        return np.zeros(SKETCH, "u1")
+    counts = np.frombuffer(b"".join(r["counts"] for r in sorted(rows)), "i8")
+    # A bucket holds a fair share of all shingles; beyond what chance adds to
+    # that, one of its shingles is frequent itself.
+    usual = counts.mean()
+    frequent = counts > usual + 6 * np.sqrt(usual) + 16
+    return np.where(frequent, np.floor(4 * np.log2(counts + 1)), 0).astype("u1")
 
 
 def ordered_sets(texts: pa.Array, levels: np.ndarray, words: int) -> Iterator[np.ndarray]:
@@ -76,6 +85,24 @@ def ordered_sets(texts: pa.Array, levels: np.ndarray, words: int) -> Iterator[np
         yield np.unique(level << np.uint64(56) | hashes >> np.uint64(8))
 
 
+def prefix_length(ordered: np.ndarray, percent: int) -> int:
+    """How many of its first shingles a set shares at least one of with every similar set.
+
+    A similar set lacks at most ``missing`` of them, so one more is always
+    enough.  Ordinary shingles stand in the random order of their hashes; if
+    there are many of them, all of the first few are missing with a
+    probability that soon falls below ``MISS``.
+    """
+    n = len(ordered)
+    missing = n - -(-percent * n // 100)
+    ordinary = int(np.searchsorted(ordered, np.uint64(1 << 56)))
+    if 0 < missing < ordinary:
+        few = int(np.ceil(np.log(MISS) / np.log(missing / ordinary)))
+        if few <= min(ordinary, missing):
+            return few
+    return min(n, missing + 1)
+
+
 def _node(ordered: np.ndarray) -> int:
     return int.from_bytes(hashlib.blake2b(ordered.tobytes(), digest_size=8).digest(), "little", signed=True)
 
@@ -131,53 +158,52 @@ class SetTrie:
                     yield self.order[k]
 
 
-def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[list[dict]]:
-    """Consecutive rows with one ``task``, as lists."""
-    rows: list[dict] = []
-    for batch in batches:
-        for row in batch.to_pylist():
-            if rows and row["task"] != rows[0]["task"]:
-                yield rows
-                rows = []
-            rows.append(row)
-    if rows:
-        yield rows
-
-
-def _compare(tasks: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _compare(tasks: DataFrame, texts: DataFrame, levels: Broadcast, words: int, percent: int) -> DataFrame:
     """Links between the nodes of each task.
 
     ``tasks`` has ``task``, ``node``, ``root`` (its group so far) and ``side``:
-    nodes of side 0 are compared with those of side 1.
+    nodes of side 0 are compared with those of side 1.  ``texts`` has a text
+    for each node, which takes less room on the way than its set.
     """
 
+    def members(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple]]:
+        """The (task, node, root, side, set) of each task, which stand in a row."""
+        rows: list[tuple] = []
+        for batch in text_slices(batches):
+            columns = [batch.column(c).to_pylist() for c in ("task", "node", "root", "side")]
+            for row in zip(*columns, ordered_sets(batch.column("text"), levels.value, words)):
+                if rows and row[0] != rows[0][0]:
+                    yield rows
+                    rows = []
+                rows.append(row)
+        if rows:
+            yield rows
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in _groups(batches):
-            sets = [np.frombuffer(r["ordered"], "u8") for r in rows]
-            members = [i for i, r in enumerate(rows) if r["side"]]
-            if not members:
+        for rows in members(batches):
+            inside = [r for r in rows if r[3]]
+            if not inside or len(inside) == len(rows):
                 continue
-            trie, links = SetTrie([sets[i] for i in members]), []
-            group = {r["root"]: r["root"] for r in rows}
+            trie, links = SetTrie([r[4] for r in inside]), []
+            group = {r[2]: r[2] for r in rows}
 
             def root(x: int) -> int:
                 while group[x] != x:
                     group[x] = x = group[group[x]]
                 return x
 
-            for i, r in enumerate(rows):
-                if r["side"]:
+            for _, node, own, side, ordered in rows:
+                if side:
                     continue
                 # What earlier links already hold together needs no comparison.
-                for m in trie.similar(sets[i], percent, lambda m: root(rows[members[m]]["root"]) == root(r["root"])):
-                    other = rows[members[m]]
-                    links.append((r["node"], other["node"]))
-                    group[root(other["root"])] = root(r["root"])
+                for m in trie.similar(ordered, percent, lambda m: root(inside[m][2]) == root(own)):
+                    links.append((node, inside[m][1]))
+                    group[root(inside[m][2])] = root(own)
             yield pa.RecordBatch.from_arrays([pa.array([x for x, _ in links], pa.int64()), pa.array([y for _, y in links], pa.int64())], ["a", "b"])
 
     return (
-        tasks.join(sets, "node").repartition("task").sortWithinPartitions("task")
-        .select("task", "node", "root", "side", "ordered").mapInArrow(run, "a long, b long")
+        tasks.join(texts, "node").repartition("task").sortWithinPartitions("task")
+        .select("task", "node", "root", "side", "text").mapInArrow(run, "a long, b long")
     )
 
 
@@ -191,7 +217,7 @@ def ngram_components(
     Returns one row per input row: the id column, ``n_shingles`` and
     ``component_id``, the smallest id of the group.
     """
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).withColumn("text_hash", F.xxhash64("text"))
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).withColumn("row_key", F.xxhash64("id", "text"))
     levels = docs.sparkSession.sparkContext.broadcast(shingle_levels(texts, words))  # SKETCH bytes
 
     def nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -201,38 +227,35 @@ def ngram_components(
                 n = len(ordered)
                 sizes.append(n)
                 names.append(_node(ordered) if n else None)
-                # A partner leaves out at most this many of the n shingles.
-                prefixes.append(ordered[: n - -(-percent * n // 100) + 1].view("i8") if n else ordered.view("i8"))
+                prefixes.append(ordered[: prefix_length(ordered, percent)].view("i8"))
             cuts = np.cumsum([0, *map(len, prefixes)]).astype("i4")
             values = np.concatenate(prefixes) if prefixes else np.zeros(0, "i8")
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), batch.column("text_hash"), pa.array(sizes, pa.int64()), pa.array(names, pa.int64()),
+                [batch.column("id"), batch.column("row_key"), pa.array(sizes, pa.int64()), pa.array(names, pa.int64()),
                  pa.ListArray.from_arrays(pa.array(cuts), pa.array(values))],
-                ["id", "text_hash", "n_shingles", "node", "prefix"],
+                ["id", "row_key", "n_shingles", "node", "prefix"],
             )
 
     id_type = texts.schema["id"].dataType.simpleString()
-    known = saved(texts.select("id", "text", "text_hash").mapInArrow(
-        nodes, f"id {id_type}, text_hash long, n_shingles long, node long, prefix array<long>"), "shingles")
+    known = saved(texts.select("id", "text", "row_key").mapInArrow(
+        nodes, f"id {id_type}, row_key long, n_shingles long, node long, prefix array<long>"), "shingles")
     postings = known.filter("node is not null").select("node", F.explode("prefix").alias("shingle"))
 
     # Shingles that different sets have in their prefixes, and the first such set.
     met = postings.groupBy("shingle").agg(F.min("node").alias("first"), F.max("node").alias("last")).filter("first < last")
     meetings = saved(postings.join(met.select("shingle", "first"), "shingle").distinct(), "meetings")
 
-    # The whole sets of the documents that met another, from one text each.
-    wanted = meetings.select("node").distinct()
-    chosen = known.join(wanted, "node").groupBy("node").agg(F.min(F.struct("id", "text_hash")).alias("of")).select("node", "of.*")
+    # One text for each set that met another.
+    chosen = known.join(meetings.select("node").distinct(), "node").groupBy("node").agg(F.min("row_key").alias("row_key"))
 
-    def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def named(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
-            sets = [s.tobytes() for s in ordered_sets(batch.column("text"), levels.value, words)]
-            yield pa.RecordBatch.from_arrays([batch.column("node"), pa.array(sets, pa.binary())], ["node", "ordered"])
+            names = [_node(s) for s in ordered_sets(batch.column("text"), levels.value, words)]
+            yield pa.RecordBatch.from_arrays([pa.array(names, pa.int64()), batch.column("text")], ["node", "text"])
 
-    same = texts["id"].eqNullSafe(chosen["id"]) & (texts["text_hash"] == chosen["text_hash"])
-    sets = saved(
-        texts.join(chosen, same).select("node", "text").mapInArrow(whole, "node long, ordered binary")
-        .dropDuplicates(["node"]), "sets",
+    met_texts = saved(
+        texts.select("row_key", "text").join(chosen.select("row_key").distinct(), "row_key")
+        .dropDuplicates(["row_key"]).select("text").mapInArrow(named, "node long, text string"), "texts",
     )
 
     # 1. Everything against the first set it met, in chunks of BLOCK.
@@ -242,7 +265,7 @@ def ngram_components(
     tasks = pairs.select("task", "node", F.col("node").alias("root"), F.lit(1).alias("side")).unionByName(
         pairs.select("task", F.col("first").alias("node"), F.col("first").alias("root"), F.lit(0).alias("side")).distinct()
     )
-    links = saved(_compare(tasks, sets, percent), "links")
+    links = saved(_compare(tasks, met_texts, levels, words, percent), "links")
     roots = saved(connected_components(links), "roots")
 
     # 2. Where different groups still meet at a shingle, everything outside the
@@ -270,11 +293,11 @@ def ngram_components(
         return F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1))
 
     tasks = dealt(1, F.pmod("chance", "blocks"), each("probes")).unionByName(dealt(0, each("blocks"), F.pmod("chance", "probes")))
-    links = links.unionByName(_compare(tasks, sets, percent))
+    links = links.unionByName(_compare(tasks, met_texts, levels, words, percent))
     roots = saved(connected_components(links), "roots")
 
-    named = known.select("id", "n_shingles", "node").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    smallest = named.filter("root is not null").groupBy("root").agg(F.min("id").alias("component_id"))
-    return named.join(smallest, "root", "left").select(
+    grouped = known.select("id", "n_shingles", "node").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    smallest = grouped.filter("root is not null").groupBy("root").agg(F.min("id").alias("component_id"))
+    return grouped.join(smallest, "root", "left").select(
         F.col("id").alias(id_col), "n_shingles", F.coalesce("component_id", "id").alias("component_id")
     )

@@ -13,6 +13,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -134,6 +135,15 @@ def train_languages(
     return fit_languages([r["text"] for r in rows], [r["lang"] for r in rows])
 
 
+def _accepted(model: LanguageModel, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The best language of each text, its probability (0 without a letter), and whether to accept it."""
+    found = model.confidences(texts)
+    lettered = pc.fill_null(pc.match_substring_regex(texts, r"\p{L}"), False).to_numpy(zero_copy_only=False)
+    score = np.where(lettered, found.max(1), 0.0).astype("f8")
+    names = np.where(lettered, np.array(model.languages, dtype=object)[found.argmax(1)], "und")
+    return names, score, lettered & (score >= model.least)
+
+
 def identify_languages(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The language of each whole text.
 
@@ -144,17 +154,10 @@ def identify_languages(docs: DataFrame, model: LanguageModel, id_col: str = "doc
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = shared.value
-        names = np.array(model.languages, dtype=object)
         for batch in text_slices(batches, 1 << 20):
-            found = model.confidences(batch.column("text"))
-            lettered = pc.fill_null(pc.match_substring_regex(batch.column("text"), r"\p{L}"), False).to_numpy(zero_copy_only=False)
-            score = np.where(lettered, found.max(1), 0.0).astype("f8")
+            names, score, accepted = _accepted(shared.value, batch.column("text"))
             yield pa.RecordBatch.from_arrays(
-                [
-                    batch.column("id"), pa.array(np.where(lettered, names[found.argmax(1)], "und"), pa.string()),
-                    pa.array(score), pa.array(lettered & (score >= model.least)),
-                ],
+                [batch.column("id"), pa.array(names, pa.string()), pa.array(score), pa.array(accepted)],
                 [id_col, "lang_pred", "score", "accepted"],
             )
 
@@ -162,3 +165,16 @@ def identify_languages(docs: DataFrame, model: LanguageModel, id_col: str = "doc
     return source.mapInArrow(
         run, f"`{id_col}` {source.schema['id'].dataType.simpleString()}, lang_pred string, score double, accepted boolean"
     )
+
+
+def in_known_languages(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
+    """The rows of ``docs``, all columns as they are, whose language the model accepts."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    @F.pandas_udf("boolean")
+    def known(texts: pd.Series) -> pd.Series:
+        batch = pa.RecordBatch.from_arrays([pa.array(texts, pa.string())], ["text"])
+        found = [_accepted(shared.value, part.column("text"))[2] for part in text_slices([batch], 1 << 20)]
+        return pd.Series(np.concatenate([np.zeros(0, bool), *found]))
+
+    return docs.filter(known(text_col))

@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlebridge.llm import exact_dedup, language, mixing, ngram_join, packing, quality
+from candlebridge.llm import exact_dedup, language, mixing, ngram_join, packing, perplexity, personal_data, quality
 
 
 def _documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -78,3 +78,17 @@ def packed_id_matrices(spark: SparkSession, tables_dir: str) -> DataFrame:
 def shingle_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The group of near-duplicate documents that each document belongs to."""
     return ngram_join.ngram_components(_documents(spark, tables_dir))
+
+
+def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each document holds e-mail and IP addresses, card and phone numbers."""
+    found = personal_data.find_personal_data(_documents(spark, tables_dir))
+    return found.select(
+        "doc_id", "n_email", "n_ip", "n_card", "n_phone", F.sha2("found_text", 256).alias("base_sha256"), "spans"
+    )
+
+
+def likeness_to_good_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much more each document reads like those labelled as good than like the whole corpus."""
+    good = spark.read.parquet(f"{tables_dir}/labels.parquet").filter("quality = 1 and toxic = 0")
+    return perplexity.cross_entropy_difference(_documents(spark, tables_dir), good)

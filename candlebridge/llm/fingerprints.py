@@ -62,11 +62,10 @@ def containment(a: Column, b: Column) -> Column:
     fingerprints are alike, an empty one and another are not.
     """
     limit = F.least(*[F.greatest(F.array_max(x), F.lit(BELOW)) for x in (a, b)])
+    both_empty = (F.size(a) + F.size(b) == 0).cast("double")
     a, b = (F.filter(x, lambda h: h <= limit) for x in (a, b))
     smaller = F.least(F.size(a), F.size(b))
-    return F.when(smaller > 0, F.size(F.array_intersect(a, b)) / smaller).otherwise(
-        (F.greatest(F.size(a), F.size(b)) == 0).cast("double")
-    )
+    return F.when(smaller > 0, F.size(F.array_intersect(a, b)) / smaller).otherwise(both_empty)
 
 
 def as_text(print_: Column) -> Column:

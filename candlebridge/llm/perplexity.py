@@ -98,7 +98,8 @@ def cross_entropy_difference(
         target = np.repeat(batch.column("wanted").fill_null(False).to_numpy(zero_copy_only=False), np.diff(first))
         return [words, pairs, words[target], pairs[target]]
 
-    marked = texts.join(ids, "id", "left")
+    # The list of wanted ids grows with the corpus, so it is never broadcast.
+    marked = texts.join(ids.hint("merge"), "id", "left")
     tables = hashed_counts(marked.select("text", "wanted"), ngrams, 4)
     shared = context.broadcast(tables)  # four tables of BUCKETS counts
 

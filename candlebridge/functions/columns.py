@@ -10,12 +10,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A plain decimal number as the venues send it: optional minus sign, digits,
-# optional fraction ("12", "-0.5", "3.").  No exponent, no white space.
-DECIMAL_PATTERN = r"^-?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+# optional fraction ("12", "-0.5", "3.").  No exponent, no white space: \z is
+# the very end, where $ would let a final line break pass.
+DECIMAL_PATTERN = r"^-?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 # A decimal number that may also carry an exponent ("1.5e-7").
-NUMBER_PATTERN = r"^-?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+NUMBER_PATTERN = r"^-?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 # An integer: optional minus sign and digits.
-INTEGER_PATTERN = r"^-?[0-9]+$"
+INTEGER_PATTERN = r"^-?[0-9]+\z"
 
 def _epoch() -> Column:
     return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
@@ -113,13 +114,13 @@ def floor_to_hours(ts: Column | str, hours: int) -> Column:
 
 
 _NO_TIME = -(2**62)
-_ID_SPAN = 10**18
+_ID_SPAN = 10**19
 
 
 def fetch_order(requested_at: Column | str, request_id: Column | str) -> Column:
     """The order of fetches, ``(requested_at, request_id)``, as one
-    ``decimal(38,0)``: request time in microseconds times 10^18 plus the
-    request id (ids are non-negative and below 10^18).  A request missing from
+    ``decimal(38,0)``: request time in microseconds times 10^19 plus the
+    request id (any non-negative bigint).  A request missing from
     the log orders before every known one.
 
     A fixed-width key keeps ``max``/``max_by`` in hash aggregation, where a
@@ -127,10 +128,10 @@ def fetch_order(requested_at: Column | str, request_id: Column | str) -> Column:
     """
     micros = F.coalesce(F.timestamp_diff("MICROSECOND", _epoch(), _col(requested_at)), F.lit(_NO_TIME))
     dec = "decimal(38,0)"
-    return micros.cast(dec) * F.lit(_ID_SPAN).cast(dec) + _col(request_id).cast(dec)
+    return micros.cast(dec) * F.lit(str(_ID_SPAN)).cast(dec) + _col(request_id).cast(dec)
 
 
 def fetch_time(order: Column | str) -> Column:
     """The request time packed in a ``fetch_order`` value (null when unknown)."""
-    micros = F.floor(_col(order) / F.lit(_ID_SPAN).cast("decimal(38,0)")).cast("bigint")
+    micros = F.floor(_col(order) / F.lit(str(_ID_SPAN)).cast("decimal(38,0)")).cast("bigint")
     return F.when(micros > F.lit(_NO_TIME), F.timestamp_add("MICROSECOND", micros, _epoch()))

@@ -43,18 +43,9 @@ def latest_trades(trades: DataFrame, limit_a: int = 1000, limit_b: int = 100) ->
     return out.select(*LATEST_COLS).withColumn("rank", F.col("rank").cast("int"))
 
 
-_ID_DIGITS = 10**21
-
-
 def time_then_id(ts: str = "ts", trade_id: str = "trade_id"):
-    """Trade order (time, then trade id as a number) packed in one
-    ``decimal(38,0)``: microseconds times 10^21 plus the id, so ``min_by`` and
-    ``max_by`` keep a fixed-width buffer and run as hash aggregation.  Ids of
-    more than 21 digits are capped, which only matters for ties in time."""
-    micros = F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), F.col(ts))
-    dec = "decimal(38,0)"
-    tid = F.least(trade_number(trade_id), F.lit(str(_ID_DIGITS - 1)).cast(dec))
-    return micros.cast(dec) * F.lit(str(_ID_DIGITS)).cast(dec) + F.coalesce(tid, F.lit(0).cast(dec))
+    """Trade order: time, then trade id as a number."""
+    return F.struct(F.col(ts), trade_number(trade_id))
 
 
 def trade_bars_hourly(trades: DataFrame) -> DataFrame:
@@ -197,7 +188,9 @@ def quote_qty_check(venue_a_trades: DataFrame, request_times: DataFrame, places:
     """Venue a trades whose quoted notional is not price x qty.
 
     The product is computed in exact decimal arithmetic from the texts and
-    rounded half to even, so no binary rounding can fake a mismatch.
+    rounded half to even, so no binary rounding can fake a mismatch.  Numbers
+    of more than 12 digits on either side of the point are compared as doubles.
+    Only text that is not a decimal number counts as bad text.
     """
     one = venue_a_trades.join(request_times, "request_id", "left").groupBy(
         "symbol", "trade_id"
@@ -206,20 +199,30 @@ def quote_qty_check(venue_a_trades: DataFrame, request_times: DataFrame, places:
             F.struct("price", "qty", "quote_qty"), F.struct("requested_at", "request_id")
         ).alias("t")
     )
-    dec = "decimal(19,9)"
 
-    def exact(c: str):
+    def number(c: str):
         col = F.col(f"t.{c}")
-        return F.when(col.rlike(DECIMAL_PATTERN), col.try_cast(dec))
+        return F.when(col.rlike(DECIMAL_PATTERN), col.try_cast("double"))
 
-    price, qty, quote = exact("price"), exact("qty"), exact("quote_qty")
-    expected = F.bround(price * qty, places)
-    tol = F.lit(1).cast(dec) / F.lit(10**places).cast(dec)
+    def exact(c: str):
+        # Null where the text has more digits than the type holds.
+        text, value = F.col(f"t.{c}"), F.col(f"t.{c}").try_cast("decimal(24,12)")
+        return F.when(text.rlike(DECIMAL_PATTERN) & ~text.rlike(r"\.[0-9]{12}[0-9]*[1-9]"), value)
+
+    price, qty, quote = number("price"), number("qty"), number("quote_qty")
+    # A whole and a fractional part keep both products within 38 digits.
+    whole = F.floor(exact("qty")).cast("decimal(13,0)")
+    rest = (exact("qty") - whole).cast("decimal(13,12)")
+    product = (exact("price") * whole).try_cast("decimal(38,18)") + (exact("price") * rest).cast("decimal(38,18)")
+    precise = F.bround(product, places)
+    difference = F.abs(exact("quote_qty") - precise).cast("double")
+    unit = 10.0**-places
+    expected = F.coalesce(precise.cast("double"), F.bround(price * qty, places))
     bad = (
         price.isNull()
         | qty.isNull()
         | quote.isNull()
-        | (F.abs(quote - expected) > tol)
+        | F.coalesce(difference > unit, F.abs(quote - expected) > unit + F.abs(expected) * 1e-12)
     )
     return one.where(bad).select(
         "symbol",

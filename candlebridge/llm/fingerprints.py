@@ -58,7 +58,8 @@ def fingerprint(text: Column) -> Column:
 def containment(a: Column, b: Column) -> Column:
     """How much of the smaller text the other contains, from 0 to 1, by their fingerprints.
 
-    Only the range of hashes that both sample in full counts.  Two empty
+    Only the range of hashes that both sample in full counts; a text of a few
+    words may have none there and then scores 0 beside a long one.  Two empty
     fingerprints are alike, an empty one and another are not.
     """
     limit = F.least(*[F.greatest(F.array_max(x), F.lit(BELOW)) for x in (a, b)])

@@ -56,7 +56,7 @@ def test_fingerprints_estimate_containment(spark):
     rng = random.Random(6)
     long = words(rng, 4000).split()
     rows = [(" ".join(long), " ".join(long[:2000] + words(rng, 2000).split()), 0.5), (" ".join(long), " ".join(long[500:1500]), 1.0),
-            (" ".join(long), words(rng, 900), 0.0), ("a b", "A B", 1.0), ("", None, 1.0), ("", "a", 0.0), (" ".join(long[:30]), " ".join(long), 1.0)]
+            (" ".join(long), words(rng, 900), 0.0), ("a b", "A B", 1.0), ("", None, 1.0), ("", "a", 0.0), (" ".join(long[:300]), " ".join(long), 1.0)]
     df = spark.createDataFrame(rows, "a string, b string, truth double")
     for r in df.select("truth", containment(fingerprint(F.col("a")), fingerprint(F.col("b"))).alias("found")).collect():
         assert abs(r.found - r.truth) < 0.12

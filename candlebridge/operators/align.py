@@ -82,17 +82,25 @@ def merged_candles_outer(
     return out.select(*PAIR_COLS, "day", *vals)
 
 
+def named_pairs(pairs: DataFrame) -> DataFrame:
+    """Add ``name``, which tells pairs apart in column and file names.
+
+    It is the key, or both native names where several pairs share the key."""
+    natives = F.concat_ws("_", F.replace("symbol_a", F.lit("/"), F.lit("~")), F.replace("symbol_b", F.lit("/"), F.lit("~")))
+    alone = F.count(F.lit(1)).over(Window.partitionBy("key")) == 1
+    return pairs.select(*PAIR_COLS).distinct().withColumn("name", F.when(alone, F.col("key")).otherwise(natives))
+
+
 def wide_panel(repaired: DataFrame, chosen: DataFrame) -> DataFrame:
     """Rows of the chosen pairs on the days every chosen pair has a row.
 
-    ``chosen`` holds the pairs (symbol_a, symbol_b), a handful of rows, so it
-    is broadcast.  A day is kept when its row count equals the number of
+    ``chosen`` holds the pairs (symbol_a, symbol_b).  A day is kept when its row count equals the number of
     chosen pairs (a scalar subquery), so a row counts even when its prices
     are null.  An empty choice gives no rows.
     """
     picked = chosen.select("symbol_a", "symbol_b").distinct()
     n = picked.agg(F.count(F.lit(1))).scalar()
-    rows = repaired.join(F.broadcast(picked), ["symbol_a", "symbol_b"], "left_semi")
+    rows = repaired.join(picked, ["symbol_a", "symbol_b"], "left_semi")
     per_day = Window.partitionBy("day")
     return (
         rows.withColumn("present", F.count(F.lit(1)).over(per_day))

@@ -148,9 +148,15 @@ def smooth_anomalies(
     threshold: float = THRESHOLD,
     head_trim: int = HEAD_TRIM,
     places: int = 8,
+    settled_only: bool = False,
 ) -> DataFrame:
-    """Score, repair, drop each pair's first ``head_trim`` rows and round."""
+    """Score, repair, drop each pair's first ``head_trim`` rows and round.
+
+    ``settled_only`` leaves out a last row whose close is flagged: its repair
+    needs the open of a day that has not come yet."""
     rows = repair_all_rows(merged, threshold).where(F.col("day_index") > head_trim)
+    if settled_only:
+        rows = rows.where(~F.col("flag_close") | (F.col("day_index") < F.col("pair_days")))
     return _repaired_values(rows, places)
 
 

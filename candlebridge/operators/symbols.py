@@ -120,18 +120,21 @@ def merge_listing_history(history: DataFrame, new_listing: DataFrame) -> DataFra
     still listed with the same flag and close at the new date otherwise; new
     runs open for everything else.  The result equals a rebuild from all dates.
     """
+    # The flag can be null; two nulls are the same state.
+    state = F.coalesce(F.col("active").cast("int"), F.lit(-1)).alias("state")
+    run = ["venue", "native_symbol", "state"]
     new = new_listing.select(
-        "venue", "native_symbol", "key", "active", F.col("listing_date").alias("new_date")
+        "venue", "native_symbol", "key", "active", state, F.col("listing_date").alias("new_date")
     )
     new_dates = new.select("venue", "new_date").distinct()
-    open_runs = history.where(F.col("valid_to").isNull())
+    open_runs = history.where(F.col("valid_to").isNull()).select("*", state)
     closed = history.where(F.col("valid_to").isNotNull())
     # Open runs of venues without a new date stay as they are.
     untouched = open_runs.join(new_dates, "venue", "left_anti")
     touched = open_runs.join(new_dates, "venue")
     cont = touched.join(
-        new.select("venue", "native_symbol", "active").withColumn("still", F.lit(True)),
-        ["venue", "native_symbol", "active"],
+        new.select(*run).withColumn("still", F.lit(True)),
+        run,
         "left",
     )
     continued = cont.select(
@@ -143,8 +146,8 @@ def merge_listing_history(history: DataFrame, new_listing: DataFrame) -> DataFra
         F.when(F.col("still").isNull(), F.col("new_date")).cast("date").alias("valid_to"),
     )
     opened = new.join(
-        open_runs.select("venue", "native_symbol", "active"),
-        ["venue", "native_symbol", "active"],
+        open_runs.select(*run),
+        run,
         "left_anti",
     ).select(
         "venue",
@@ -209,9 +212,7 @@ def draw_order(seed: int) -> list:
     return [h, F.col("symbol_a"), F.col("symbol_b")]
 
 
-def draw_pairs(
-    pairs: DataFrame, k: int = 3, seed: int = 42, distinct_keys: bool = False
-) -> DataFrame:
+def draw_pairs(pairs: DataFrame, k: int = 3, seed: int = 42) -> DataFrame:
     """Draw ``k`` distinct pairs reproducibly from ``seed``.
 
     Each pair's rank is a hash of the seed and its names, so the draw ignores
@@ -220,13 +221,7 @@ def draw_pairs(
     """
     if k < 0:
         raise ValueError("k must not be negative")
-    pool = pairs
-    if distinct_keys:
-        # Keep each key's first pair in draw order, so names built from the
-        # key (panel columns, file names) cannot collide.
-        first = Window.partitionBy("key").orderBy(*draw_order(seed))
-        pool = pairs.withColumn("_n", F.row_number().over(first)).where("_n = 1").drop("_n")
-    drawn = pool.orderBy(*draw_order(seed)).limit(k)
+    drawn = pairs.orderBy(*draw_order(seed)).limit(k)
     rows = drawn.collect()
     if len(rows) < k:
         raise ValueError(f"cannot draw {k} pairs: only {len(rows)} available")

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from copy import copy
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from candlebridge.operators import align, anomalies, ingest, resample, stats, symbols
@@ -15,12 +18,28 @@ class CandleInputs:
 
     def __init__(self, spark: SparkSession, tables_dir: str):
         self.landed = Landed.read(spark, tables_dir)
+        self.chosen: DataFrame | None = None
+
+    def of_pairs(self, chosen: DataFrame) -> CandleInputs:
+        """The same inputs with the candles of the chosen pairs alone.
+
+        Other symbols go before any deduplication, alignment or scoring."""
+        only = copy(self)
+        only.chosen = chosen.select("symbol_a", "symbol_b").distinct()
+        bars, candles = self.landed.intraday_bars, self.landed.daily_candles
+        only.landed = replace(
+            self.landed,
+            intraday_bars=bars.join(only.chosen.withColumnRenamed("symbol_a", "symbol"), "symbol", "left_semi"),
+            daily_candles=candles.join(only.chosen.withColumnRenamed("symbol_b", "instrument_id"), "instrument_id", "left_semi"),
+        )
+        return only
 
     def listings(self) -> DataFrame:
         return _listing_ingest(self.landed.requests)
 
     def pairs(self) -> DataFrame:
-        return symbols.common_symbols(self.listings())
+        pairs = symbols.common_symbols(self.listings())
+        return pairs if self.chosen is None else pairs.join(self.chosen, ["symbol_a", "symbol_b"], "left_semi")
 
     def bars(self) -> DataFrame:
         return ingest.intraday_bar_ingest(

@@ -585,8 +585,9 @@ FROM (SELECT request_id, requested_at, CAST(body AS JSON) AS body, unnest(json_k
       FROM api_requests WHERE venue = 'a' AND endpoint = 'markets' AND http_status = 200 AND json_type(body) = 'OBJECT')"""
 
 DEFAULT_PANEL = _ALL + ", smoothed AS (" + _REPAIRED_SELECT + """ WHERE day_index > 3 AND pair_days > 366),
-chosen AS (SELECT symbol_a, symbol_b FROM (SELECT symbol_a, symbol_b, count(*) AS n FROM merged GROUP BY ALL)
-           WHERE n > 366 ORDER BY symbol_a, symbol_b LIMIT 3),
+chosen AS (SELECT symbol_a, symbol_b FROM (SELECT key, symbol_a, symbol_b, count(*) AS n FROM merged GROUP BY ALL)
+           WHERE n > 366 QUALIFY row_number() OVER (PARTITION BY key ORDER BY symbol_a, symbol_b) = 1
+           ORDER BY symbol_a, symbol_b LIMIT 3),
 rows AS (SELECT s.* FROM smoothed s JOIN chosen USING (symbol_a, symbol_b)),
 days AS (SELECT day FROM rows GROUP BY day HAVING count(*) = (SELECT count(*) FROM chosen))
 SELECT day, key, symbol_a, symbol_b, open_a, high_a, low_a, close_a, volume_a, open_b, high_b, low_b, close_b, volume_b

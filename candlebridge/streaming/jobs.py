@@ -264,6 +264,8 @@ def live_repair_feed(
 
     A day is ready for a pair when venue b's candle of that day is final and
     venue a's last 4-hour bar of the session day has landed in final form.
+    A day whose close is abnormal also waits for the next day, whose open
+    replaces that close.
     The repair scores the pair over the history landed so far; the published
     row keeps those values forever (an append-only feed).  The first three
     days of a pair's history are never published, as in the batch repair.
@@ -297,7 +299,7 @@ def live_repair_feed(
         merged = align.merged_candles(
             pairs, resample.fill_calendar(resample.resample_ohlcv(bars)), daily_b
         ).join(touched, ["symbol_a", "symbol_b"], "left_semi")
-        repaired = anomalies.smooth_anomalies(merged)
+        repaired = anomalies.smooth_anomalies(merged, settled_only=True)
         ready = repaired.join(a_done, ["symbol_a", "day"], "left_semi").join(
             b_done, ["symbol_b", "day"], "left_semi"
         )

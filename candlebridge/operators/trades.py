@@ -339,6 +339,31 @@ def trade_coverage_by_bar(trades: DataFrame, bar_table: DataFrame) -> DataFrame:
     )
 
 
+def trade_candle_reconciliation(hourly: DataFrame, bar_table: DataFrame) -> DataFrame:
+    """Venue a's hourly trade candles, added up to 4-hour bars, beside the bars themselves.
+
+    Trades without a bar keep a row with null bar columns; bars without trades
+    have none.  Two markets with one key get a row each."""
+    summed = (
+        hourly.where(F.col("venue") == "a")
+        .groupBy(F.col("symbol").alias("key"), floor_to_hours("hour", 4).alias("open_time"))
+        .agg(
+            F.count(F.lit(1)).alias("hours"), F.sum("trades").alias("trades"), F.sum("volume").alias("trade_volume"),
+            F.max("high").alias("trade_high"), F.min("low").alias("trade_low"),
+        )
+    )
+    bars = bar_table.select(
+        "key", "open_time", "symbol", "is_final",
+        F.col("volume").alias("bar_volume"), F.col("high").alias("bar_high"), F.col("low").alias("bar_low"),
+    )
+    return summed.join(bars, ["key", "open_time"], "left").select(
+        "key", "symbol", "open_time", "is_final", "hours", "trades",
+        "trade_volume", "bar_volume", (F.col("bar_volume") - F.col("trade_volume")).alias("volume_diff"),
+        "trade_high", "bar_high", (F.col("bar_high") - F.col("trade_high")).alias("high_diff"),
+        "trade_low", "bar_low", (F.col("trade_low") - F.col("bar_low")).alias("low_diff"),
+    )
+
+
 def approx_distinct_trades(trade_rows: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct trades per venue and landed symbol (HyperLogLog++,
     merged map-side, so no trade id is shuffled)."""

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from copy import copy
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from candlebridge.operators import align, anomalies, ingest, resample, stats, symbols
 from candlebridge.operators import trades as trade_ops
 from candlebridge import sources
+from candlebridge.functions import iso_to_ts, relative_deviation
 from candlebridge.sources import Landed, listing_ingest as _listing_ingest
 
 
@@ -34,6 +37,21 @@ class CandleInputs:
         )
         return only
 
+    def between(self, start: dt.datetime | None, end: dt.datetime | None) -> CandleInputs:
+        """The same inputs with the candles that begin in ``start <= time < end``
+        (UTC); None sets no bound.  Landed rows outside are not read further."""
+        only, bars, candles = copy(self), self.landed.intraday_bars, self.landed.daily_candles
+        for bound, later in ((start, True), (end, False)):
+            if bound is None:
+                continue
+            # Whole milliseconds, rounded up: no bar begins between two of them.
+            ms = -((dt.datetime(1970, 1, 1) - bound) // dt.timedelta(milliseconds=1))
+            time = F.lit(bound.isoformat()).cast("timestamp_ntz")
+            bar, candle = F.col("open_time_ms") >= ms, iso_to_ts("candle_time") >= time
+            bars, candles = bars.where(bar if later else ~bar), candles.where(candle if later else ~candle)
+        only.landed = replace(self.landed, intraday_bars=bars, daily_candles=candles)
+        return only
+
     def listings(self) -> DataFrame:
         return _listing_ingest(self.landed.requests)
 
@@ -185,6 +203,47 @@ def pair_history_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return align.pair_history_stats(inputs.pairs(), inputs.daily_a(), inputs.daily_b(), inputs.merged())
 
 
+def filter_time_range(
+    spark: SparkSession, tables_dir: str, start: dt.datetime | str | None = "recent", end: dt.datetime | str | None = "recent"
+) -> DataFrame:
+    """Both venues' candles that begin in a range of UTC times, in one shape.
+
+    None sets no bound.  ``"recent"`` ends at the start of the day of the latest
+    request, and begins 200 days before the end."""
+    inputs = CandleInputs(spark, tables_dir)
+    if "recent" in (start, end):
+        latest = inputs.landed.requests.agg(F.max("requested_at").cast("date").alias("day")).first()["day"]
+        midnight = latest and dt.datetime.combine(latest, dt.time())
+        end = midnight if end == "recent" else end
+        if start == "recent":
+            start = end and end - dt.timedelta(days=200)
+    inside = inputs.between(start, end)
+    values = ("open", "high", "low", "close", "volume")
+    a = inside.bars().select(F.lit("a").alias("venue"), "symbol", F.col("open_time").alias("ts"), *values)
+    b = inside.daily_b().select(F.lit("b").alias("venue"), F.col("instrument_id").alias("symbol"), F.col("candle_ts").alias("ts"), *values)
+    return a.unionByName(b)
+
+
+def pair_key_ambiguity_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Common pairs that share their key with another, with what their
+    histories have in common: unrelated instruments show by a large deviation."""
+    inputs = CandleInputs(spark, tables_dir)
+    names = inputs.pairs().groupBy("key").agg(
+        F.count(F.lit(1)).alias("pairs"), F.countDistinct("symbol_a").alias("names_a"), F.countDistinct("symbol_b").alias("names_b")
+    ).where("pairs > 1").drop("pairs")
+    ambiguous = inputs.of_pairs(inputs.pairs().join(names, "key", "left_semi"))
+    pairs, merged = ambiguous.pairs(), ambiguous.merged()
+    history = align.pair_history_stats(pairs, ambiguous.daily_a(), ambiguous.daily_b(), merged)
+    # One value per day of a pair, so an exact median is small.
+    close = merged.select("symbol_a", "symbol_b", relative_deviation("close_a", "close_b").alias("dev"))
+    compared = close.groupBy("symbol_a", "symbol_b").agg(F.count("dev").alias("compared_days"), F.median("dev").alias("median_dev"))
+    found = history.join(names, "key").join(compared, ["symbol_a", "symbol_b"], "left")
+    return found.select(
+        *align.PAIR_COLS, "names_a", "names_b", "first_day_a", "last_day_a", "first_day_b", "last_day_b",
+        "aligned_days", "only_a", "only_b", F.coalesce("compared_days", F.lit(0).cast("bigint")).alias("compared_days"), "median_dev",
+    )
+
+
 def scan_intraday_candles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Venue a's landed 4-hour bars as typed rows, every landed row kept."""
     return sources.scan_intraday_candles(Landed.read(spark, tables_dir).intraday_bars)

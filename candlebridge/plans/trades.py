@@ -67,6 +67,13 @@ def trade_snapshot_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.trade_snapshot_overlap(rows, landed.request_times())
 
 
+def trade_candle_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Volume and price range of venue a's trades against its 4-hour bars."""
+    landed = Landed.read(spark, tables_dir)
+    bars = ingest.intraday_bar_ingest(landed.intraday_bars, landed.request_times())
+    return ops.trade_candle_reconciliation(ops.trade_bars_hourly(_trades(landed).where("venue = 'a'")), bars)
+
+
 def approx_distinct_trades(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate distinct trades per venue and landed symbol."""
     landed = Landed.read(spark, tables_dir)

@@ -59,12 +59,18 @@ def test_export_writes_every_output(spark, data_root, scratch):
     out = os.path.join(scratch, "export")
     panel = export.market_export(spark, f"{data_root}/sf0.001", out_dir=out, k=3, seed=11)
     pairs = panel.select("symbol_a", "symbol_b", "key").distinct().collect()
-    assert len(pairs) == 3 and len({p.key for p in pairs}) == 3
+    # This seed draws two pairs that share a key; their columns and files stay apart.
+    assert len(pairs) == 3 and len({p.key for p in pairs}) == 2
+    header = spark.read.csv(f"{out}/panel", header=True).columns
+    assert len(header) == len(set(header)) == 31
     days = panel.groupBy("day").count().collect()
     assert all(d["count"] == 3 for d in days)
     assert os.listdir(os.path.join(out, "pairs")) and os.listdir(os.path.join(out, "panel"))
-    names = {f for f in os.listdir(os.path.join(out, "trades")) if f.startswith("file_name=")}
-    assert names == {f"file_name={p.key}_{v}_market_trades.csv" for p in pairs for v in "ab"}
+    shared = [p.key for p in pairs]
+    natives = lambda p: f"{p.symbol_a}_{p.symbol_b}".replace("/", "~")
+    want = {p.key if shared.count(p.key) == 1 else natives(p) for p in pairs}
+    files = {f for f in os.listdir(f"{out}/trades") if not f.startswith((".", "_"))}
+    assert files == {f"{name}_{v}_market_trades.csv" for name in want for v in "ab"}
 
 
 def test_export_fails_clearly_without_enough_pairs(spark, data_root, scratch):

@@ -15,6 +15,7 @@ from candlebridge.functions.columns import (
     nan_to_null,
     null_safe_changed,
     ts_to_epoch_ms,
+    differs,
     floor_to_hours,
     fetch_order,
     fetch_time,
@@ -35,6 +36,7 @@ __all__ = [
     "nan_to_null",
     "null_safe_changed",
     "ts_to_epoch_ms",
+    "differs",
     "floor_to_hours",
     "fetch_order",
     "fetch_time",

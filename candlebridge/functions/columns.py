@@ -102,6 +102,13 @@ def null_safe_changed(before: Column | str, after: Column | str) -> Column:
     return ~_col(before).eqNullSafe(_col(after))
 
 
+def differs(before: Column | str, after: Column | str, relative: float = 1e-9) -> Column:
+    """True when two numbers are further apart than ``relative`` of the larger
+    one, or one of them is null."""
+    a, b = _col(before), _col(after)
+    return F.coalesce(F.abs(a - b) > F.greatest(F.abs(a), F.abs(b)) * relative, a.isNull() != b.isNull())
+
+
 def ts_to_epoch_ms(ts: Column | str) -> Column:
     """A ``timestamp_ntz`` as epoch milliseconds, independent of the session zone."""
     return F.timestamp_diff("MILLISECOND", _epoch(), _col(ts))

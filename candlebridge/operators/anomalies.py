@@ -8,6 +8,8 @@ lead and row numbers share one shuffle and one sort.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -222,9 +224,9 @@ def iterative_spike_repair(
     """Repeat scoring and repair until a round changes nothing (or
     ``max_rounds``), so spikes that masked each other are found too.
 
-    Each round is one window pass over all pairs.  A pair whose round changed
-    nothing stays unchanged in every later round, so the loop stops when no
-    pair changed; ``rounds`` counts the rounds that changed a pair.  Each
+    Each round is one window pass over the pairs that the round before changed:
+    a pair whose round changed nothing stays unchanged in every later round and
+    is set aside.  ``rounds`` counts the rounds that changed a pair.  Each
     round's result is checkpointed to the shared work folder, which cuts the
     lineage and lets a lost executor recompute from the last round only.
     """
@@ -233,6 +235,7 @@ def iterative_spike_repair(
     work_dir(merged.sparkSession)
     base_cols = [*PAIR_COLS, "day", *A_COLS, *B_COLS]
     state = merged.select(*base_cols, F.lit(0).alias("rounds")).checkpoint(eager=True)
+    settled: list[DataFrame] = []
     for _ in range(max_rounds):
         rep = apply_repairs(with_flags(deviation_zscore(state), threshold))
         changed_row = (
@@ -256,11 +259,11 @@ def iterative_spike_repair(
             (F.col("rounds") + F.col("pair_changed")).alias("rounds"),
             "pair_changed",
         ).checkpoint(eager=True)
-        any_change = nxt.where(F.col("pair_changed") == 1).limit(1).count() > 0
-        state = nxt.drop("pair_changed")
-        if not any_change:
+        settled.append(nxt.where("pair_changed = 0").drop("pair_changed"))
+        state = nxt.where("pair_changed = 1").drop("pair_changed")
+        if state.isEmpty():
             break
-    ranked = state.withColumn("day_index", F.row_number().over(_day_w()))
+    ranked = reduce(DataFrame.unionByName, settled, state).withColumn("day_index", F.row_number().over(_day_w()))
     return ranked.where(F.col("day_index") > head_trim).select(
         *PAIR_COLS,
         "day",

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from candlebridge.functions import INTEGER_PATTERN, NUMBER_PATTERN, epoch_ms_to_ts, iso_to_ts
+from candlebridge.functions import INTEGER_PATTERN, NUMBER_PATTERN, epoch_ms_to_ts, iso_to_ts, ts_to_epoch_ms
 
 # Which landed table holds the rows of which venue and endpoint.
 LANDED_BY_ENDPOINT = {
@@ -319,3 +319,51 @@ def row_count_check(requests: DataFrame, landed: DataFrame) -> DataFrame:
         "landed",
     )
     return checked.unionByName(orphans)
+
+
+def _pages(due: Column, span: int) -> Column:
+    """Cut ascending slot numbers into pages that begin at a due slot and span
+    ``span`` slots, as structs of ``first``, ``last`` and ``slots``."""
+    empty = F.array().cast("array<struct<first:bigint,last:bigint,slots:bigint>>")
+
+    def add(pages: Column, slot: Column) -> Column:
+        page, one = F.try_element_at(pages, F.lit(-1)), F.lit(1).cast("bigint")
+        longer = F.struct(page["first"].alias("first"), slot.alias("last"), (page["slots"] + one).alias("slots"))
+        begun = F.struct(slot.alias("first"), slot.alias("last"), one.alias("slots"))
+        fits = F.coalesce(slot < page["first"] + span, F.lit(False))
+        return F.when(fits, F.concat(F.slice(pages, 1, F.size(pages) - 1), F.array(longer))).otherwise(F.concat(pages, F.array(begun)))
+
+    return F.aggregate(due, empty, add)
+
+
+def refetch_plan(bars: DataFrame, candles: DataFrame, listings: DataFrame, requests: DataFrame) -> DataFrame:
+    """One row per candle call that would fill holes in the landed history.
+
+    A slot is due if it ended by the latest request and has no finished bar.
+    Symbols that are still active are due up to then, others up to their last
+    bar.  Each symbol's slots form one array, bounded by the calendar.
+    """
+    latest = requests.agg(ts_to_epoch_ms(F.max("requested_at"))).scalar()
+    newest = listings.groupBy("venue").agg(F.max("listing_date").alias("listing_date"))
+    active = listings.join(newest, ["venue", "listing_date"], "left_semi").where("active").select("venue", F.col("native_symbol").alias("symbol"), "active")
+
+    def of_venue(venue: str, rows: DataFrame, symbol: str, time: str, hours: int, offset: int, page: int) -> DataFrame:
+        width, shift = hours * 3_600_000, offset * 3_600_000
+        slot = F.floor((ts_to_epoch_ms(time) - shift) / width)
+
+        def starts(number: Column) -> Column:
+            return epoch_ms_to_ts(number * width + shift)
+
+        known = rows.select(F.lit(venue).alias("venue"), F.col(symbol).alias("symbol"), slot.alias("slot"), "is_final")
+        spans = known.groupBy("venue", "symbol").agg(
+            F.min("slot").alias("first"), F.max("slot").alias("last"), F.collect_list(F.when(F.col("is_final"), F.col("slot"))).alias("done")
+        ).join(active, ["venue", "symbol"], "left")
+        ended = F.floor((latest - shift) / width) - 1
+        until = F.when(F.col("active"), ended).otherwise(F.least("last", ended))
+        due = F.array_except(F.sequence("first", "until"), "done")
+        return spans.withColumn("until", until).where("first <= until").select("venue", "symbol", F.explode(_pages(due, page)).alias("p")).select(
+            "venue", "symbol", starts(F.col("p.first")).alias("range_start"), starts(F.col("p.last") + 1).alias("range_end"),
+            F.col("p.slots").alias("due_slots"),
+        )
+
+    return of_venue("a", bars, "symbol", "open_time", 4, 0, 500).unionByName(of_venue("b", candles, "instrument_id", "candle_ts", 24, 16, 200))

@@ -162,18 +162,17 @@ def top_volume_pairs(daily: DataFrame, days: int = 30, top: int = 10) -> DataFra
 def daily_log_returns(daily: DataFrame) -> DataFrame:
     """(symbol, session_day, r) with r = ln(close_d / close_(d-1)) when both
     calendar days have a positive close."""
-    prev = daily.select(
-        "symbol",
-        F.date_add("session_day", 1).alias("session_day"),
-        F.col("close").alias("prev_close"),
+    by_day = Window.partitionBy("symbol").orderBy("session_day")  # one row per day
+    rows = daily.select(
+        "symbol", "session_day", "close",
+        F.when(F.lag("session_day").over(by_day) == F.date_sub("session_day", 1), F.lag("close").over(by_day)).alias("prev_close"),
     )
-    rows = daily.join(prev, ["symbol", "session_day"])
     return rows.where((F.col("close") > 0) & (F.col("prev_close") > 0)).select(
         "symbol", "session_day", F.ln(F.col("close") / F.col("prev_close")).alias("r")
     )
 
 
-def _block_correlation_fn():
+def _block_correlation_fn(min_days: int):
     """The per-block-pair function, built as a closure so executors receive it
     by value and need no copy of this package."""
 
@@ -183,7 +182,6 @@ def _block_correlation_fn():
         The block pair's returns become two day x symbol matrices; masked matrix
         products give, for every symbol pair, the count and sums over the days
         both have a return, the way a distributed matrix multiply would."""
-        out_cols = ["symbol_1", "symbol_2", "n", "corr"]
         bi, bj = pdf["block_i"].iloc[0], pdf["block_j"].iloc[0]
         left = pdf[pdf["block"] == bi]
         right = pdf[pdf["block"] == bj]
@@ -202,23 +200,17 @@ def _block_correlation_fn():
             vx = sxx - sx * sx / n
             vy = syy - sy * sy / n
             corr = cov / np.sqrt(vx * vy)
-        rows = []
-        xs, ys = list(x.columns), list(y.columns)
-        scale_x = np.maximum(sxx, 1e-300)
-        scale_y = np.maximum(syy, 1e-300)
-        same_block = bi == bj
-        for i, s1 in enumerate(xs):
-            for j, s2 in enumerate(ys):
-                if s1 == s2 or (same_block and not s1 < s2):
-                    continue
-                cnt = int(n[i, j])
-                if cnt <= 0:
-                    continue
-                flat = vx[i, j] <= 1e-12 * scale_x[i, j] or vy[i, j] <= 1e-12 * scale_y[i, j]
-                c = float(corr[i, j])
-                lo, hi = (s1, s2) if s1 < s2 else (s2, s1)
-                rows.append((lo, hi, cnt, None if flat or not np.isfinite(c) else c))
-        return pd.DataFrame(rows, columns=out_cols)
+        flat = (vx <= 1e-12 * np.maximum(sxx, 1e-300)) | (vy <= 1e-12 * np.maximum(syy, 1e-300))
+        corr[flat | ~np.isfinite(corr)] = np.nan
+        names_x, names_y = np.array(x.columns, object)[:, None], np.array(y.columns, object)[None, :]
+        # Within one block each pair stands twice.
+        i, j = np.nonzero((n >= min_days) & ((names_x < names_y) if bi == bj else (names_x != names_y)))
+        one, two = names_x[i, 0], names_y[0, j]
+        swap = one > two
+        return pd.DataFrame({
+            "symbol_1": np.where(swap, two, one), "symbol_2": np.where(swap, one, two),
+            "n": n[i, j].astype("int64"), "corr": corr[i, j],
+        })
 
     return _block_correlations
 
@@ -235,10 +227,9 @@ def pair_return_correlation_matrix(
     blocks of returns, bounded by block size x calendar days.
     """
     rets = daily_log_returns(daily)
-    n_symbols = daily.select("symbol").distinct().count()
-    blocks = max(1, -(-n_symbols // block_size))
-    tagged = rets.withColumn("block", F.pmod(F.xxhash64("symbol"), F.lit(blocks)).cast("int"))
-    partners = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("other")
+    blocks = daily.agg(F.ceil(F.countDistinct("symbol") / block_size).cast("int")).scalar()
+    tagged = rets.withColumn("blocks", blocks).withColumn("block", F.pmod(F.xxhash64("symbol"), "blocks").cast("int"))
+    partners = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
     fanned = tagged.select("*", partners).select(
         "symbol",
         "session_day",
@@ -248,5 +239,4 @@ def pair_return_correlation_matrix(
         F.greatest("block", "other").alias("block_j"),
     )
     schema = "symbol_1 string, symbol_2 string, n bigint, corr double"
-    pairs = fanned.groupBy("block_i", "block_j").applyInPandas(_block_correlation_fn(), schema)
-    return pairs.where(F.col("n") >= min_days)
+    return fanned.groupBy("block_i", "block_j").applyInPandas(_block_correlation_fn(min_days), schema)

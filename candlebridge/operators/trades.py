@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlebridge.functions import (
@@ -238,47 +238,38 @@ def exact_median(df: DataFrame, keys: list[str], value: str, accuracy: int = 100
     """Exact median per group (mean of the two middle values for even counts)
     without gathering a group's values in one place.
 
-    An approximate quantile sketch brackets the middle ranks; only values in
-    that narrow band are ranked.  When the band misses the middle (it cannot
-    for the sketch's error bound, but it is checked), the group's whole value
-    range is ranked instead, so the answer is always exact.
+    An approximate quantile sketch brackets the middle ranks; only distinct
+    values in that narrow band are ranked, each with its number of rows, so ties
+    cost nothing.  When the band misses the middle (it cannot for the sketch's
+    error bound, but it is checked), all distinct values of the group are ranked.
     """
-    vals = df.select(*keys, F.col(value).alias("v")).where(F.col("v").isNotNull())
+    rows = df.select(*keys, F.col(value).alias("v")).where(F.col("v").isNotNull())
     margin = 3.0 / accuracy
-    bounds = vals.groupBy(*keys).agg(
+    bounds = rows.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n"),
-        F.percentile_approx(
-            "v", [max(0.0, 0.5 - margin), min(1.0, 0.5 + margin)], accuracy
-        ).alias("b"),
-    )
-    bounds = bounds.select(
-        *keys,
-        "n",
-        F.col("b")[0].alias("lo"),
-        F.col("b")[1].alias("hi"),
+        F.percentile_approx("v", [max(0.0, 0.5 - margin), min(1.0, 0.5 + margin)], accuracy).alias("b"),
+    ).select(
+        *keys, F.col("b")[0].alias("lo"), F.col("b")[1].alias("hi"),
         # ranks (1-based) of the two middle values
-        F.floor((F.col("n") + 1) / 2).alias("r1"),
-        F.floor(F.col("n") / 2 + 1).alias("r2"),
-    )
-    tagged = vals.join(bounds, keys)
-    below = tagged.groupBy(*keys).agg(
-        F.count_if(F.col("v") < F.col("lo")).alias("below"),
-        F.count_if((F.col("v") >= F.col("lo")) & (F.col("v") <= F.col("hi"))).alias("inside"),
-    )
-    b2 = bounds.join(below, keys).withColumn(
-        "band_ok",
-        (F.col("below") < F.col("r1")) & (F.col("below") + F.col("inside") >= F.col("r2")),
+        F.floor((F.col("n") + 1) / 2).alias("r1"), F.floor(F.col("n") / 2 + 1).alias("r2"),
     )
-    cand = tagged.drop("n", "lo", "hi", "r1", "r2").join(b2, keys).where(
-        ~F.col("band_ok") | ((F.col("v") >= F.col("lo")) & (F.col("v") <= F.col("hi")))
+    values = rows.groupBy(*keys, "v").agg(F.count(F.lit(1)).alias("times")).join(bounds, keys)
+    below = F.col("v") < F.col("lo")
+    inside = ~below & (F.col("v") <= F.col("hi"))
+    known = values.groupBy(*keys).agg(
+        F.coalesce(F.sum(F.when(below, F.col("times"))), F.lit(0)).alias("below"),
+        F.coalesce(F.sum(F.when(inside, F.col("times"))), F.lit(0)).alias("inside"),
     )
-    w = Window.partitionBy(*keys).orderBy("v")
-    ranked = cand.withColumn(
-        "rank",
-        F.row_number().over(w) + F.when(F.col("band_ok"), F.col("below")).otherwise(0),
-    )
-    mid = ranked.where((F.col("rank") == F.col("r1")) | (F.col("rank") == F.col("r2")))
-    return mid.groupBy(*keys).agg(F.avg("v").alias("median"))
+    band_ok = (F.col("below") < F.col("r1")) & (F.col("below") + F.col("inside") >= F.col("r2"))
+    banded = values.join(known, keys).withColumn("band_ok", band_ok).where(~F.col("band_ok") | inside)
+    up_to = Window.partitionBy(*keys).orderBy("v").rowsBetween(Window.unboundedPreceding, 0)
+    ranked = banded.withColumn("last", F.sum("times").over(up_to) + F.when(F.col("band_ok"), F.col("below")).otherwise(0))
+
+    def at(rank: str) -> Column:
+        """The value that holds a rank: the first whose rows reach it."""
+        return F.min(F.when(F.col("last") >= F.col(rank), F.col("v")))
+
+    return ranked.groupBy(*keys).agg(((at("r1") + at("r2")) / 2).alias("median"))
 
 
 def large_trades(trades: DataFrame, factor: float = 20.0) -> DataFrame:
@@ -298,6 +289,46 @@ def large_trades(trades: DataFrame, factor: float = 20.0) -> DataFrame:
     )
 
 
+def with_reference_price(trades: DataFrame) -> DataFrame:
+    """Venue b's trades with the latest venue a trade of their key at or before
+    their time, as ``ref_ts`` and ``ref_price``; those without one are left out.
+
+    Trades meet within an hour of a key.  What an hour begins with comes from
+    one row per earlier hour, so a busy pair spreads over many tasks.
+    """
+    hour = floor_to_hours("ts", 1).alias("hour")
+    no_trade = F.lit(None).cast("struct<trade_id:string,price:double>")
+    quotes = trades.where("venue = 'a' and price is not null").select(
+        F.col("symbol").alias("key"), hour, "ts",
+        F.struct("ts", trade_number().alias("number"), "price").alias("ref"),
+        F.lit(None).cast("string").alias("symbol"), no_trade.alias("trade"),
+    )
+    asked = trades.where("venue = 'b' and ts is not null").select(
+        "key", hour, "ts", F.lit(None).cast(quotes.schema["ref"].dataType).alias("ref"),
+        "symbol", F.struct("trade_id", "price").alias("trade"),
+    )
+    rows = quotes.unionByName(asked)
+    earlier = Window.partitionBy("key").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    hours = rows.groupBy("key", "hour").agg(F.max("ref").alias("ref")).select("key", "hour", F.max("ref").over(earlier).alias("before"))
+    # The frame ends with all trades of the same time, and the largest struct is the latest.
+    so_far = Window.partitionBy("key", "hour").orderBy("ts")
+    found = rows.withColumn("ref", F.max("ref").over(so_far)).where("trade is not null").join(hours, ["key", "hour"])
+    return found.withColumn("ref", F.coalesce("ref", "before")).where("ref is not null").select(
+        "symbol", "trade.trade_id", "ts", "trade.price", F.col("ref.ts").alias("ref_ts"), F.col("ref.price").alias("ref_price")
+    )
+
+
+def abnormal_trade_prices(priced: DataFrame, threshold: float = 7.5) -> DataFrame:
+    """Deviation of each trade from its reference price, standardised over the
+    symbol's trades, and whether it is abnormal."""
+    scored = priced.withColumn("dev", relative_deviation("price", "ref_price"))
+    usual = scored.groupBy("symbol").agg(F.avg("dev").alias("mean"), F.stddev_samp("dev").alias("spread"))
+    z = F.try_divide(F.col("dev") - F.col("mean"), F.col("spread"))
+    return scored.join(usual, "symbol").withColumn("z", z).select(
+        *priced.columns, "dev", "z", F.coalesce(F.abs("z") > threshold, F.lit(False)).alias("abnormal")
+    )
+
+
 def trades_in_bars(trades: DataFrame, bar_table: DataFrame, bar_hours: int = 4) -> DataFrame:
     """Venue a trades joined to the bar they fall in (key and bar start)."""
     t = trades.where(F.col("venue") == "a").select(

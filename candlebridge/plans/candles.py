@@ -9,10 +9,11 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlebridge.operators import align, anomalies, ingest, resample, stats, symbols
+from candlebridge.operators import align, anomalies, ingest, quality, resample, stats, symbols
 from candlebridge.operators import trades as trade_ops
 from candlebridge import sources
-from candlebridge.functions import iso_to_ts, relative_deviation
+from candlebridge.functions import differs, iso_to_ts, relative_deviation
+from candlebridge.session import saved
 from candlebridge.sources import Landed, listing_ingest as _listing_ingest
 
 
@@ -52,6 +53,19 @@ class CandleInputs:
         only.landed = replace(self.landed, intraday_bars=bars, daily_candles=candles)
         return only
 
+    def fetched_by(self, cutoff: dt.datetime) -> CandleInputs:
+        """The same inputs as they were at ``cutoff`` (UTC): without later calls
+        and the rows that those landed."""
+        only, time = copy(self), F.lit(cutoff.isoformat()).cast("timestamp_ntz")
+        later = self.landed.requests.where(F.col("requested_at") > time).select("request_id")
+        only.landed = replace(
+            self.landed,
+            requests=self.landed.requests.where(F.col("requested_at") <= time),
+            intraday_bars=self.landed.intraday_bars.join(later, "request_id", "left_anti"),
+            daily_candles=self.landed.daily_candles.join(later, "request_id", "left_anti"),
+        )
+        return only
+
     def listings(self) -> DataFrame:
         return _listing_ingest(self.landed.requests)
 
@@ -79,14 +93,14 @@ class CandleInputs:
         return align.merged_candles(self.pairs(), self.filled_a(), self.daily_b())
 
 
-def intraday_bar_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Venue a's bar table, latest fetched version of each bar."""
-    return CandleInputs(spark, tables_dir).bars()
+def intraday_bar_ingest(spark: SparkSession, tables_dir: str, table_dir: str | None = None) -> DataFrame:
+    """Write venue a's bar table, the latest fetched version of each bar, and read it back."""
+    return saved(CandleInputs(spark, tables_dir).bars(), "bars", table_dir)
 
 
-def daily_candle_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Venue b's candle table, parsed from text, latest fetch of each candle."""
-    return CandleInputs(spark, tables_dir).daily_b()
+def daily_candle_ingest(spark: SparkSession, tables_dir: str, table_dir: str | None = None) -> DataFrame:
+    """Write venue b's candle table, parsed from text, latest fetch of each candle, and read it back."""
+    return saved(CandleInputs(spark, tables_dir).daily_b(), "candles", table_dir)
 
 
 def resample_ohlcv(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -244,6 +258,33 @@ def pair_key_ambiguity_report(spark: SparkSession, tables_dir: str) -> DataFrame
     )
 
 
+def repair_restatements(spark: SparkSession, tables_dir: str, cutoff: dt.datetime | None = None) -> DataFrame:
+    """Values of repaired candles that differ from what a run at ``cutoff``
+    (UTC; by default a week before the latest request) would have published.
+
+    Days and pairs that only one of the runs has are not listed."""
+    inputs = CandleInputs(spark, tables_dir)
+    if cutoff is None:
+        latest = inputs.landed.requests.agg(F.max("requested_at").alias("at")).first()["at"]
+        cutoff = (latest or dt.datetime(1970, 1, 8)) - dt.timedelta(days=7)
+    then = anomalies.repaired_daily_candles(inputs.fetched_by(cutoff).merged())
+    now = anomalies.repaired_daily_candles(inputs.merged())
+    fields = (*align.A_COLS, *align.B_COLS)
+    values = F.explode(F.array(*[
+        F.struct(F.lit(f).alias("field"), F.col(f"then.{f}").alias("before"), F.col(f"now.{f}").alias("after")) for f in fields
+    ])).alias("v")
+    keys = ["symbol_a", "symbol_b", "day"]
+    same_day = [F.col(f"then.{k}") == F.col(f"now.{k}") for k in keys]
+    both = then.alias("then").join(now.alias("now"), same_day).select("now.key", *[f"now.{k}" for k in keys], values)
+    return both.select("key", *keys, "v.*").where(differs("before", "after"))
+
+
+def refetch_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fewest candle calls that would complete both venues' landed history."""
+    inputs = CandleInputs(spark, tables_dir)
+    return quality.refetch_plan(inputs.bars(), inputs.daily_b(), inputs.listings(), inputs.landed.requests)
+
+
 def scan_intraday_candles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Venue a's landed 4-hour bars as typed rows, every landed row kept."""
     return sources.scan_intraday_candles(Landed.read(spark, tables_dir).intraday_bars)

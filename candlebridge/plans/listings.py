@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from candlebridge.operators import symbols
+from candlebridge.session import saved
 from candlebridge.sources import Landed
 from candlebridge import sources
 
@@ -19,29 +20,33 @@ def scan_markets(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sources.scan_markets(Landed.read(spark, tables_dir).requests)
 
 
-def listing_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Both venues' listings by venue, date and native name."""
+def _listings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sources.listing_ingest(Landed.read(spark, tables_dir).requests)
 
 
+def listing_ingest(spark: SparkSession, tables_dir: str, table_dir: str | None = None) -> DataFrame:
+    """Write both venues' listings by venue, date and native name, and read them back."""
+    return saved(_listings(spark, tables_dir), "listings", table_dir)
+
+
 def common_symbols(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pairs listed on both venues on their latest listing dates."""
-    return symbols.common_symbols(listing_ingest(spark, tables_dir))
+    return symbols.common_symbols(_listings(spark, tables_dir))
 
 
 def symbol_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keys standing for several native names on one venue."""
-    return symbols.symbol_collisions(listing_ingest(spark, tables_dir))
+    return symbols.symbol_collisions(_listings(spark, tables_dir))
 
 
 def listing_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Additions, removals and status changes between listing dates."""
-    return symbols.listing_changes(listing_ingest(spark, tables_dir))
+    return symbols.listing_changes(_listings(spark, tables_dir))
 
 
 def listing_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Validity intervals per listed symbol and venue."""
-    return symbols.listing_history(listing_ingest(spark, tables_dir))
+    return symbols.listing_history(_listings(spark, tables_dir))
 
 
 def unlisted_data(spark: SparkSession, tables_dir: str) -> DataFrame:

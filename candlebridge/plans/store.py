@@ -11,9 +11,8 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlebridge.operators import align, anomalies, resample, symbols
+from candlebridge.operators import align, anomalies, ingest, resample, symbols
 from candlebridge.plans.candles import CandleInputs
-from candlebridge.plans.trades import trade_ingest
 from candlebridge.session import fresh_dir
 
 #: The tables in the order they are written, with the column that dates their rows.
@@ -72,7 +71,8 @@ def market_store_build(spark: SparkSession, tables_dir: str, store_dir: str | No
     earlier = [stored(spark, store_dir, t, done[-1]) if done else None for t in ("listings", "listing_history")]
     history = write("listing_history", _history(listings, *earlier))
     bars, candles = write("bars", landed.bars()), write("candles", landed.daily_b())
-    trades = write("trades", trade_ingest(spark, tables_dir))
+    pages = landed.landed
+    trades = write("trades", ingest.trade_ingest(pages.venue_a_trades, pages.venue_b_trades, pages.request_times()))
     pairs = write("pairs", symbols.common_symbols(listings))
     merged = align.merged_candles(pairs, resample.fill_calendar(resample.resample_ohlcv(bars)), candles)
     repaired = write("repaired_candles", anomalies.repaired_daily_candles(merged))
@@ -86,3 +86,28 @@ def market_store_build(spark: SparkSession, tables_dir: str, store_dir: str | No
         )
         report = line if report is None else report.unionByName(line)
     return report
+
+
+def exported_candles(spark: SparkSession, export_dir: str) -> DataFrame:
+    """The table that ``repaired_candle_export`` last finished in a folder."""
+    schema = ", ".join(f"{c} {'date' if c == 'day' else 'string' if c in align.PAIR_COLS else 'double'}" for c in align.ALIGNED_COLS)
+    table = spark.read.schema(schema).parquet(f"{export_dir}/build-{builds(spark, export_dir)[-1]}/repaired_candles")
+    return table.withColumn("key", F.url_decode("key")).select(*align.ALIGNED_COLS)
+
+
+def repaired_candle_export(spark: SparkSession, tables_dir: str, export_dir: str | None = None) -> DataFrame:
+    """Publish the repaired candles of all eligible pairs, partitioned by key,
+    and return the table read back.
+
+    Each export is a new build that takes the place of the one before it as
+    soon as it is complete.  Folder names hold the key in URL encoding, which
+    leaves letters A-Z and digits as they are and suits every file system.
+    """
+    export_dir = export_dir or fresh_dir(spark, "repaired_candles")
+    build = max(builds(spark, export_dir, finished=False), default=0) + 1
+    rows = anomalies.repaired_daily_candles(CandleInputs(spark, tables_dir).merged())
+    # A pair has a row per day, so one file for each key is small enough.
+    rows.withColumn("key", F.url_encode("key")).repartition("key").write.partitionBy("key").parquet(
+        f"{export_dir}/build-{build}/repaired_candles"
+    )
+    return exported_candles(spark, export_dir)

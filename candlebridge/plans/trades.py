@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from candlebridge import sources
 from candlebridge.operators import ingest, trades as ops
+from candlebridge.session import saved
 from candlebridge.sources import Landed
 
 
@@ -24,34 +25,34 @@ def scan_trades_b(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sources.scan_trades_b(Landed.read(spark, tables_dir).venue_b_trades)
 
 
-def trade_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Both venues' trades, each trade once, in one shape."""
-    return _trades(Landed.read(spark, tables_dir))
+def trade_ingest(spark: SparkSession, tables_dir: str, table_dir: str | None = None) -> DataFrame:
+    """Write both venues' trades, each trade once, in one shape, and read them back."""
+    return saved(_trades(Landed.read(spark, tables_dir)), "trades", table_dir)
 
 
 def latest_trades(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The latest 1,000 trades per pair on venue a and 100 on venue b."""
-    return ops.latest_trades(trade_ingest(spark, tables_dir))
+    return ops.latest_trades(_trades(Landed.read(spark, tables_dir)))
 
 
 def trade_bars_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hourly candles from each venue's distinct trades."""
-    return ops.trade_bars_hourly(trade_ingest(spark, tables_dir))
+    return ops.trade_bars_hourly(_trades(Landed.read(spark, tables_dir)))
 
 
 def trade_vwap_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     """VWAP, volume and trade count per venue, pair and session day."""
-    return ops.trade_vwap_daily(trade_ingest(spark, tables_dir))
+    return ops.trade_vwap_daily(_trades(Landed.read(spark, tables_dir)))
 
 
 def trade_side_imbalance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Taker buy and sell volume per venue, pair and hour."""
-    return ops.trade_side_imbalance(trade_ingest(spark, tables_dir))
+    return ops.trade_side_imbalance(_trades(Landed.read(spark, tables_dir)))
 
 
 def cross_venue_trade_gap_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hourly gap between the venues' VWAPs for pairs traded on both."""
-    return ops.cross_venue_trade_gap_hourly(trade_ingest(spark, tables_dir))
+    return ops.cross_venue_trade_gap_hourly(_trades(Landed.read(spark, tables_dir)))
 
 
 def trade_snapshot_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -90,7 +91,7 @@ def approx_distinct_trades(spark: SparkSession, tables_dir: str) -> DataFrame:
 def approx_trade_size_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate quartiles and 99th percentile of trade notional."""
     return ops.approx_quantiles(
-        trade_ingest(spark, tables_dir),
+        _trades(Landed.read(spark, tables_dir)),
         ["venue", "symbol"],
         "quote_size",
         {"q25": 0.25, "q50": 0.5, "q75": 0.75, "q99": 0.99},
@@ -105,7 +106,15 @@ def quote_qty_check(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def large_trades(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trades above twenty times their pair's median notional."""
-    return ops.large_trades(trade_ingest(spark, tables_dir))
+    notional = _trades(Landed.read(spark, tables_dir)).select("venue", "symbol", "trade_id", "ts", "quote_size")
+    # The median takes several passes; they read one written table.
+    return ops.large_trades(saved(notional, "notional"))
+
+
+def trade_price_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Venue b's trades against the venue a price in force at their time."""
+    priced = ops.with_reference_price(_trades(Landed.read(spark, tables_dir)))
+    return ops.abnormal_trade_prices(saved(priced, "priced"))
 
 
 def trade_price_outside_candle(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC wall-clock times, adaptive execution for
 # runtime join strategy, partition coalescing and skew splitting.
@@ -61,3 +61,15 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder below the work folder, for one job's output."""
     base = work_dir(spark)
     return os.path.join(base, "out", f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def saved(df: DataFrame, name: str, folder: str | None = None) -> DataFrame:
+    """Write ``df`` to ``folder``, by default a new one below the work folder,
+    and read it back.
+
+    Later steps then start from files that every executor can read, so a lost
+    executor costs only the tasks it was running.
+    """
+    path = folder or fresh_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -55,9 +55,12 @@ class BarTable:
         versions = fetched.groupBy("symbol", "open_time", *VALUE_COLUMNS).agg(
             F.max(F.struct("requested_at", "request_id")).alias("f")
         ).select("symbol", "open_time", *VALUE_COLUMNS, "f.requested_at", "f.request_id")
-        self.versions.write(versions, "bars", batch_id)
+        # Stored by month, so that a batch reads only the months of its own bars.
+        month = F.trunc("open_time", "month").alias("month")
+        self.versions.write(versions.select("*", month), "bars", batch_id, ["month"])
         touched = versions.select("symbol", "open_time").distinct()
-        every = self.versions.read(_version_schema())
+        months = [r.month for r in touched.select(month).distinct().collect()]  # bounded by the calendar
+        every = self.versions.read(_version_schema().add("month", "date"), where=F.col("month").isin(months)).drop("month")
         mine = every.join(touched, ["symbol", "open_time"], "left_semi")
         fetch = F.struct("requested_at", "request_id")
         distinct = mine.groupBy("symbol", "open_time", *VALUE_COLUMNS).agg(F.max(fetch).alias("fetch"))

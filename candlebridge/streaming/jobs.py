@@ -201,7 +201,8 @@ def stream_spike_flags(
 HEALTH_TABLES = ["api_requests", "intraday_bars", "daily_candles", "venue_a_trades", "venue_b_trades"]
 
 
-REQUEST_BUCKETS = 16
+#: Consecutive request ids that are stored together.
+REQUEST_RANGE = 10_000
 
 
 def stream_request_health(
@@ -210,13 +211,13 @@ def stream_request_health(
     """Keep the daily health counts current while requests and their rows
     land in any order; a landed row counts once its request is known.
 
-    Landed rows are stored in buckets of request id, so a batch reads only the
-    buckets of its own requests.  Each touched request's attributes and
+    Landed rows are stored by ranges of request ids, which grow with time, so a
+    batch reads only the ranges of its own requests.  Each touched request's attributes and
     distinct landed rows are kept in a per-request table (one row per call),
     and the touched days are re-aggregated from that table.
     """
     state = _state(spark, state_dir, "stream_request_health")
-    bucket = F.pmod(F.col("request_id"), F.lit(REQUEST_BUCKETS))
+    bucket = F.expr(f"request_id div {REQUEST_RANGE}")
     raw = _Raw(spark, tables_dir, state, {t: ("part_bucket", bucket) for t in HEALTH_TABLES})
     per_request = GroupSnapshots(spark, os.path.join(state, "requests"), ["request_id"])
     out = GroupSnapshots(spark, os.path.join(state, "health"), ["venue", "endpoint", "day"])
@@ -228,7 +229,7 @@ def stream_request_health(
     def handle(name: str, rows: DataFrame, batch: int) -> None:
         raw.write(name, rows, batch)
         ids = rows.select("request_id").distinct()
-        buckets = _touched(ids.select(F.pmod("request_id", F.lit(REQUEST_BUCKETS)).alias("b")), "b")
+        buckets = _touched(ids.select(bucket.alias("b")), "b")
         requests = raw.read("api_requests", buckets).join(ids, "request_id", "left_semi")
         landed = quality.landed_rows_per_request(
             {t: raw.read(t, buckets).join(ids, "request_id", "left_semi") for t in HEALTH_TABLES[1:]}

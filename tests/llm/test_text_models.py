@@ -1,6 +1,8 @@
 """Held-out accuracy of the trained operators, and patterns against plain searches."""
 
+import math
 import random
+from collections import Counter
 
 from corpus import SCHEMA, documents, words
 from pyspark.sql import functions as F
@@ -52,6 +54,31 @@ def test_target_like_texts_score_lower(spark):
     assert cross_entropy_difference(documents(spark), docs.select("doc_id")).filter("n_tokens = 0 and score != 0").count() == 0
 
 
+def test_every_pair_of_words_has_its_own_count(spark):
+    rng = random.Random(8)
+    texts = [[f"w{rng.randrange(900)}" for _ in range(150)] for _ in range(300)]
+    rows = [(i, " ".join(t)) for i, t in enumerate(texts)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(5)
+    found = {r.doc_id: r for r in cross_entropy_difference(docs, docs.filter("doc_id < 100"), seen=45).collect()}
+    common = {w for w, n in Counter(w for t in texts for w in t).items() if n >= 45}
+    coded = [[w if w in common else "" for w in t] for t in texts]
+
+    def loss(i, model):
+        others = [t for k, t in enumerate(coded) if k in model and k != i]
+        words = Counter(w for t in others for w in t)
+        pairs = Counter(p for t in others for p in zip(["", *t], t))
+        total = 0
+        for before, word in zip(["", *coded[i]], coded[i]):
+            # A word that ends the text itself is not taken out of its context's count.
+            context = words[before] + (len(others) if before == "" else 0) + (before == coded[i][-1])
+            total -= math.log(0.5 * pairs[before, word] / max(context, 1) + 0.5 * (words[word] + 1) / (sum(words.values()) + len(common) + 1))
+        return total / len(coded[i])
+
+    for i in (0, 50, 99, 100, 299):
+        assert abs(found[i].target_loss - loss(i, range(100))) < 1e-9
+        assert abs(found[i].background_loss - loss(i, range(300))) < 1e-9
+
+
 def test_fingerprints_estimate_containment(spark):
     rng = random.Random(6)
     long = words(rng, 4000).split()

@@ -16,8 +16,12 @@ from candlebridge.llm.queries import tokenizer_file
 
 
 def _numbered(docs: DataFrame) -> DataFrame:
-    """``docs`` with a number for each row, the same each time for a table read from files."""
-    return docs.withColumn("_row", F.monotonically_increasing_id())
+    """``docs`` with a number for each row.
+
+    It is written once, as numbers given anew follow the partitions, and those
+    the cores that the cluster has at the time.
+    """
+    return saved(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
 
 
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -1,12 +1,12 @@
 """Personal data in texts: patterns, and what their contexts lead to.
 
 E-mail and IP addresses, card and phone numbers are found by patterns and
-checks.  They are the seeds of a bootstrap: the two words before an entity and
-its shape (letters and digits by kind) form a lexical pattern.  Over the graph
-of patterns and instances, a pattern is trusted by the share of its instances
-that are, and an instance by its best pattern; after a few rounds, instances
-that only trusted patterns name are added.  So a card number with a wrong digit
-is found where card numbers stand.  All of it is DataFrame operations.
+checks.  They are the seeds of a bootstrap over the graph of contexts (the two
+words before) and instances: a context is trusted by the share of its instances
+that are, and an instance by its best context; after a few rounds, instances
+that trusted contexts name are added, whatever their shape.  So a card number
+with a wrong digit is found where card numbers stand, and a phone number without
+a country code where phone numbers do.  All of it is DataFrame operations.
 """
 
 from __future__ import annotations
@@ -26,6 +26,11 @@ KINDS = {
 }
 #: Other words that may turn out to be identifiers: with a digit, six characters or more.
 CANDIDATE = r"(?<!\S)(?=\S*[0-9])[A-Za-z0-9+(][\w.@+()-]{4,}[\w)]"
+_PART = r"(?=\S*[0-9])[A-Za-z0-9+(](?:[\w.@+()-]*[\w)])?"
+#: Several words with digits, which may be one identifier written with spaces.
+SPACED = rf"(?<!\S){_PART}(?: {_PART})++"
+#: Characters before a match that are kept for its context.
+REACH = 80
 
 
 def _valid(kind: str, value: Column) -> Column:
@@ -40,7 +45,7 @@ def _valid(kind: str, value: Column) -> Column:
 
 
 def _matches(text: Column, pattern: str) -> Column:
-    """All matches in ``text`` as structs of ``start``, ``end``, ``value`` and the text ``before``."""
+    """All matches in ``text`` as structs of ``start``, ``end``, ``value`` and the end of the text ``before``."""
     # What lies between the matches has their positions.
     found = F.arrays_zip(F.split(text, pattern, -1).alias("before"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("value"))
     empty = F.array().cast("array<struct<start:int,end:int,value:string,before:string>>")
@@ -48,11 +53,14 @@ def _matches(text: Column, pattern: str) -> Column:
     def place(state: Column, match: Column) -> Column:
         start = state["at"] + F.length(match["before"])
         end = start + F.length(match["value"])
-        span = F.struct(start.alias("start"), end.alias("end"), match["value"].alias("value"), match["before"].alias("before"))
-        return F.struct(end.alias("at"), F.concat(state["spans"], F.array(span)).alias("spans"))
+        # Earlier matches are part of the text before.
+        before = F.right(F.concat(state["tail"], match["before"]), F.lit(REACH))
+        tail = F.right(F.concat(before, match["value"]), F.lit(REACH))
+        span = F.struct(start.alias("start"), end.alias("end"), match["value"].alias("value"), before.alias("before"))
+        return F.struct(end.alias("at"), tail.alias("tail"), F.concat(state["spans"], F.array(span)).alias("spans"))
 
     spans = F.aggregate(
-        F.filter(found, lambda m: m["value"].isNotNull()), F.struct(F.lit(0).alias("at"), empty.alias("spans")), place, lambda s: s["spans"]
+        F.filter(found, lambda m: m["value"].isNotNull()), F.struct(F.lit(0).alias("at"), F.lit("").alias("tail"), empty.alias("spans")), place, lambda s: s["spans"]
     )
     return F.when(text.rlike(pattern), spans).otherwise(empty)
 
@@ -82,34 +90,44 @@ def _count(rank: int) -> Column:
 
 
 def _context(before: Column) -> Column:
-    """The last two words of ``before``, in lower case; null where there are fewer."""
-    words = F.regexp_extract(F.right(before, F.lit(80)), r"(\S+\s+\S+)\s+$", 1)
-    return F.when(words != "", F.lower(words))
+    """The last two words of ``before``, or its only one, in lower case and with 9 for any number; null without words."""
+    words = F.regexp_extract(before, r"((?:\S++\s++)?\S++)\s++$", 1)
+    return F.when(words != "", F.regexp_replace(F.lower(words), "[0-9]++", "9"))
+
+
+def _overlap(a: Column, b: Column) -> Column:
+    return (a["start"] < b["end"]) & (b["start"] < a["end"])
+
+
+def _others(found: Column, words: Column, spaced: Column) -> Column:
+    """The candidates beside ``found``: spaced ones whole, or their words where a part is found already."""
+    taken = lambda o: F.exists(found, lambda s: _overlap(o, s))
+    whole = F.filter(spaced, lambda o: ~taken(o) & (F.length(o["value"]) >= 6))
+    return F.concat(whole, F.filter(words, lambda o: ~taken(o) & ~F.exists(whole, lambda s: _overlap(o, s))))
 
 
 def discovered(seeds: DataFrame, others: DataFrame, rounds: int = 3, least: float = 0.8, support: int = 3) -> DataFrame:
-    """The rows of ``others`` that trusted patterns name, with the ``rank`` of their kind.
+    """The rows of ``others`` that trusted contexts name, with the ``rank`` of their kind.
 
     Both have ``row``, ``start``, ``end``, ``value`` and ``before``, and seeds a
-    ``rank``.  A pattern needs ``support`` different trusted instances.
+    ``rank``.  A context needs ``support`` different trusted instances.
     """
-    shape = F.regexp_replace(F.regexp_replace("value", r"[0-9]", "9"), r"\p{L}+", "a")
     seen = saved(
         seeds.select("row", "start", "end", "value", "before", "rank")
         .unionByName(others.select("row", "start", "end", "value", "before", F.lit(None).cast("int").alias("rank")))
-        .select("row", "start", "end", "value", "rank", _context(F.col("before")).alias("context"), shape.alias("shape"))
+        .select("row", "start", "end", "value", "rank", _context(F.col("before")).alias("context"))
         .filter("context is not null"), "occurrences",
     )
-    graph = saved(seen.groupBy("context", "shape", "value").agg(F.max("rank").alias("seed")), "graph")
+    graph = saved(seen.groupBy("context", "value").agg(F.max("rank").alias("seed")), "graph")
     trusted = graph.select("value", F.col("seed").alias("rank"), F.lit(1.0).alias("trust")).filter("rank is not null").distinct()
     for _ in range(rounds):
         edges = graph.join(trusted, "value", "left")
-        patterns = (
-            edges.groupBy("context", "shape")
-            .agg((F.sum(F.coalesce("trust", F.lit(0.0))) / F.count("*")).alias("confidence"), F.count("trust").alias("known"), F.max("rank").alias("rank"))
+        contexts = (
+            edges.groupBy("context")
+            .agg((F.sum(F.coalesce("trust", F.lit(0.0))) / F.count("*")).alias("confidence"), F.count("trust").alias("known"), F.mode("rank", True).alias("rank"))
             .filter((F.col("known") >= support) & (F.col("confidence") >= least))
         )
-        found = graph.filter("seed is null").join(patterns, ["context", "shape"]).groupBy("value").agg(
+        found = graph.filter("seed is null").join(contexts, "context").groupBy("value").agg(
             F.max("rank").alias("rank"), F.max("confidence").alias("trust")
         )
         seeds_again = graph.filter("seed is not null").select("value", F.col("seed").alias("rank"), F.lit(1.0).alias("trust"))
@@ -126,18 +144,15 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     ``spans``: those and the discovered ones as ``kind:start:end``, joined by commas.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
-    suspects = F.when(text.rlike("[0-9]"), _matches(text, CANDIDATE))
+    suspects = {name: F.when(text.rlike("[0-9]"), _matches(text, p)) for name, p in (("words", CANDIDATE), ("spaced", SPACED))}
     rows = saved(
         docs.select(
             F.col(id_col).alias("id"), F.monotonically_increasing_id().alias("row"),
-            pattern_spans(text).alias("found"), suspects.alias("others"),
-        ).withColumns({
-            # The words before are all that later steps need of the text.
-            c: F.transform(c, lambda s: s.withField("before", F.right(s["before"], F.lit(80)))) for c in ("found", "others")
-        }), "spans",
+            pattern_spans(text).alias("found"), *[c.alias(name) for name, c in suspects.items()],
+        ), "spans",
     )
     seeds = rows.select("row", F.inline("found"))
-    free = F.filter("others", lambda o: ~F.exists("found", lambda s: (o["start"] < s["end"]) & (s["start"] < o["end"])))
+    free = _others(F.col("found"), F.col("words"), F.col("spaced"))
     added = discovered(seeds, rows.select("row", F.inline(free))).groupBy("row").agg(
         F.collect_set(F.struct("start", "rank", "end")).alias("added")
     )

@@ -99,3 +99,12 @@ def test_personal_data_is_found_and_learned(spark):
     assert (found[4].n_card, found[4].found_text, found[4].spans) == (0, "", "card:21:37")
     assert found[5].found_text == "email:5:22,ip:42:51,phone:57:74"
     assert [found[i].spans for i in (6, 7, 8)] == ["", "", ""]
+
+
+def test_trusted_contexts_admit_other_shapes(spark):
+    # Invented phone numbers; the last three lack the country code.
+    texts = [f"please call me at +1 (017) 555-77{n} today" for n in range(10, 30)]
+    texts += ["call me at 017 555 7731 today", "a@b.example.com call me at 0175557732", "me at 017-555-7733, or not"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.spans for r in find_personal_data(docs).collect()}
+    assert [found[i] for i in (20, 21, 22)] == ["phone:11:23", "email:0:15,phone:27:37", "phone:6:18"]

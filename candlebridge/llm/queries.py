@@ -12,7 +12,17 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlebridge.llm import exact_dedup, language, mixing, ngram_join, packing, perplexity, personal_data, quality
+from candlebridge.llm import (
+    exact_dedup,
+    language,
+    mixing,
+    ngram_join,
+    packing,
+    perplexity,
+    personal_data,
+    quality,
+    text_rules,
+)
 
 
 def _documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -92,3 +102,8 @@ def likeness_to_good_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much more each document reads like those labelled as good than like the whole corpus."""
     good = spark.read.parquet(f"{tables_dir}/labels.parquet").filter("quality = 1 and toxic = 0")
     return perplexity.cross_entropy_difference(_documents(spark, tables_dir), good)
+
+
+def prose_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts of each document's words, symbols and repetitions, and whether it compresses like prose."""
+    return text_rules.judge_texts(_documents(spark, tables_dir))

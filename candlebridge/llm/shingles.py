@@ -10,10 +10,12 @@ import pyarrow as pa
 from candlebridge.llm.grams import padded_bytes
 
 _rng = np.random.default_rng(20)
-#: A random number per byte; A-Z share those of a-z, white space has none.
-_BYTES = _rng.integers(1, 1 << 63, 256, dtype="u8")
-_BYTES[65:91] = _BYTES[97:123]
-_BYTES[[9, 10, 11, 12, 13, 32]] = 0
+#: A random number per byte; white space has none.
+_EXACT = _rng.integers(1, 1 << 63, 256, dtype="u8")
+_EXACT[[9, 10, 11, 12, 13, 32]] = 0
+#: The same, but A-Z share the numbers of a-z.
+_FOLDED = _EXACT.copy()
+_FOLDED[65:91] = _FOLDED[97:123]
 _BASE, _STEP = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 
 
@@ -27,10 +29,13 @@ def _powers(base: np.uint64, n: int) -> np.ndarray:
     return np.multiply.accumulate(np.concatenate([[np.uint64(1)], np.full(max(n - 1, 0), base)]), dtype="u8")
 
 
-def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """A hash per word, A-Z in lower case, and the first word of each text (plus the end)."""
+def word_hashes(texts: pa.Array, fold: bool = True) -> tuple[np.ndarray, np.ndarray]:
+    """A hash per word, and the first word of each text (plus the end).
+
+    ``fold`` reads A-Z as lower case.
+    """
     data, bounds = padded_bytes(texts)
-    value = _BYTES[data]
+    value = (_FOLDED if fold else _EXACT)[data]
     inside = value > 0
     begins = np.flatnonzero(inside[1:] & ~inside[:-1]) + 1
     if not len(begins):

@@ -6,10 +6,10 @@ import datetime as dt
 from copy import copy
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from candlebridge.operators import align, anomalies, ingest, quality, resample, stats, symbols
+from candlebridge.operators import align, anomalies, backtest, ingest, matching, quality, resample, stats, symbols
 from candlebridge.operators import trades as trade_ops
 from candlebridge import sources
 from candlebridge.functions import differs, iso_to_ts, relative_deviation
@@ -279,6 +279,23 @@ def repair_restatements(spark: SparkSession, tables_dir: str, cutoff: dt.datetim
     return both.select("key", *keys, "v.*").where(differs("before", "after"))
 
 
+def instrument_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Instruments of the two venues that are the same market by their prices, whatever their names."""
+    inputs = CandleInputs(spark, tables_dir)
+    # Both tables take part in two joins, which read what is written once.
+    return matching.instrument_matches(saved(inputs.daily_a(), "daily_a"), saved(inputs.daily_b(), "daily_b"))
+
+
+def repair_backtest(
+    spark: SparkSession, tables_dir: str, thresholds: tuple[float, ...] = (2.5, 5.0, 7.5, 10.0)
+) -> DataFrame:
+    """What the repair makes of known errors in the eligible pairs' prices, at several thresholds."""
+    merged = CandleInputs(spark, tables_dir).merged()
+    days = F.count(F.lit(1)).over(Window.partitionBy("symbol_a", "symbol_b"))
+    eligible = merged.withColumn("days", days).where(F.col("days") >= anomalies.MIN_ALIGNED_DAYS).drop("days")
+    return backtest.repair_backtest(eligible, thresholds)
+
+
 def refetch_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The fewest candle calls that would complete both venues' landed history."""
     inputs = CandleInputs(spark, tables_dir)

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from candlebridge.operators import ingest, quality
+from candlebridge.operators import ingest, quality, quarantine
+from candlebridge.session import fresh_dir, saved
 from candlebridge.sources import Landed
 
 
@@ -64,3 +68,22 @@ def row_count_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     landed = Landed.read(spark, tables_dir)
     per_request = quality.landed_rows_per_request(_landed_tables(landed))
     return quality.row_count_check(landed.requests, per_request)
+
+
+def landing_quarantine(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Part the landed candles and trades into clean tables and rejected rows, and list what is wrong with those.
+
+    Writes ``clean/TABLE`` with the columns as landed and ``rejected/TABLE``
+    with ``reasons`` beside them, below ``out_dir``.  Each distinct landed row
+    is in one of the two.
+    """
+    landed, out, found = Landed.read(spark, tables_dir), out_dir or fresh_dir(spark, "quarantine"), []
+    for name, rows in _landed_tables(landed).items():
+        table = quarantine.TABLES[name]
+        judged = saved(quarantine.with_reasons(rows, landed.requests, table), "judged")
+        judged.where(F.size("reasons") == 0).drop("reasons").write.parquet(f"{out}/clean/{name}")
+        rejected = saved(judged.where(F.size("reasons") > 0), name, f"{out}/rejected/{name}")
+        found.append(rejected.select(
+            F.lit(name).alias("table_name"), "request_id", F.col(table.symbol).alias("symbol"),
+            F.col(table.item).cast("string").alias("item"), F.explode("reasons").alias("reason")))
+    return reduce(DataFrame.unionByName, found)

@@ -604,3 +604,94 @@ GROUP BY ALL HAVING count(*) >= 30"""
 
 DEDUPLICATED_TRADES = "WITH " + TRADE_CTES + """
 SELECT venue, symbol, trade_id, ts, price, size, quote_size, side FROM trades"""
+
+INSTRUMENTS_ALIKE_BY_PRICE = "WITH " + BAR_CTES + "," + CANDLE_CTES + """,
+closes_b AS (SELECT instrument_id, session_day, arg_max(coalesce(close, -1), candle_ts) AS close FROM candle_table GROUP BY ALL),
+alike AS (
+  SELECT a.symbol AS symbol_a, b.instrument_id AS symbol_b, count(*) AS days,
+         median(2 * abs(a.close - b.close) / (a.close + b.close)) AS median_dev
+  FROM daily_a a JOIN closes_b b USING (session_day)
+  WHERE a.close > 0 AND b.close > 0
+  GROUP BY ALL HAVING days >= 30 AND median_dev <= 0.1
+)
+SELECT *, replace(symbol_a, '/', '') = replace(symbol_b, '-', '') AS same_key,
+       median_dev = min(median_dev) OVER (PARTITION BY symbol_a) AND median_dev = min(median_dev) OVER (PARTITION BY symbol_b) AS mutual
+FROM alike"""
+
+LAGGED_RETURN_CORRELATION = "WITH " + TRADE_CTES + """,
+minutes AS (
+  SELECT venue, symbol, key, date_trunc('minute', ts) AS minute, arg_max(price, (ts, CAST(trade_id AS DECIMAL(38,0)))) AS price
+  FROM trades WHERE price > 0 GROUP BY ALL
+),
+returns AS (
+  SELECT m.venue, m.symbol, m.key, m.minute, ln(m.price / p.price) AS ret
+  FROM minutes m JOIN minutes p ON m.venue = p.venue AND m.symbol = p.symbol AND p.minute = m.minute - INTERVAL 1 MINUTE
+)
+SELECT a.symbol AS symbol_a, b.symbol AS symbol_b, CAST(lag AS INTEGER) AS lag, count(*) AS n,
+       CASE WHEN min(a.ret) < max(a.ret) AND min(b.ret) < max(b.ret) THEN corr(a.ret, b.ret) END AS corr
+FROM returns a CROSS JOIN generate_series(-10, 10) AS g(lag)
+JOIN returns b ON a.key = b.key AND b.minute = a.minute + to_minutes(lag)
+WHERE a.venue = 'a' AND b.venue = 'b'
+GROUP BY ALL HAVING n >= 30"""
+
+
+def _broken_rules(table: str, venue: str, endpoint: str, symbol: str, item: str, time: str, prices: list[str], amounts: list[str]) -> str:
+    """The rules that the distinct rows of one landed table break; the values are SQL expressions."""
+    rules = {
+        "no_request": f"q.request_id IS NULL OR q.venue != '{venue}' OR q.endpoint != '{endpoint}' OR q.http_status != 200",
+        "wrong_symbol": f"q.symbol != {symbol}",
+        "future": f"{time} > q.requested_at",
+        "bad_value": " OR ".join(f"({v}) IS NULL" for v in [time, *prices, *amounts]),
+        "not_positive": " OR ".join([f"coalesce({p} <= 0, false)" for p in prices] + [f"coalesce({a} < 0, false)" for a in amounts]),
+    }
+    if endpoint == "candles":
+        o, h, l, c = prices
+        rules["bad_range"] = " OR ".join(f"coalesce({x} < {y}, false)" for x, y in [(h, o), (h, l), (h, c), (o, l), (c, l)])
+    return "\nUNION ALL ".join(
+        f"SELECT '{table}' AS table_name, t.request_id, {symbol} AS symbol, CAST({item} AS VARCHAR) AS item, '{name}' AS reason "
+        f"FROM (SELECT DISTINCT * FROM {table}) t LEFT JOIN api_requests q ON q.request_id = t.request_id WHERE {rule}"
+        for name, rule in rules.items())
+
+
+def _finite(c: str) -> str:
+    return f"CASE WHEN isfinite({c}) THEN {c} END"
+
+
+def _iso(c: str) -> str:
+    return f"TRY_CAST(replace({c}, 'Z', '') AS TIMESTAMP)"
+
+
+_OHLC = ["open", "high", "low", "close"]
+RULES_BROKEN_BY_LANDED_ROWS = "\nUNION ALL ".join([
+    _broken_rules("intraday_bars", "a", "candles", "t.symbol", "t.open_time_ms", "epoch_ms(t.open_time_ms)",
+                  [_finite(f"t.{c}") for c in _OHLC], [_finite("t.volume")]),
+    _broken_rules("daily_candles", "b", "candles", "t.instrument_id", "t.candle_time", _iso("t.candle_time"),
+                  [_num(f"t.{c}") for c in _OHLC], [_num("t.volume")]),
+    _broken_rules("venue_a_trades", "a", "trades", "t.symbol", "t.trade_id", "epoch_ms(t.trade_time_ms)",
+                  [_num("t.price")], [_num("t.qty"), _num("t.quote_qty")]),
+    _broken_rules("venue_b_trades", "b", "trades", "t.instrument_id", "t.trade_id", _iso("t.trade_time"),
+                  [_num("t.price")], [_num("t.size")]),
+])
+
+
+def _mended(threshold: float) -> str:
+    """Known errors in the eligible pairs' prices after a repair at one threshold."""
+    scoring = MERGED_CTES[MERGED_CTES.index("scored AS"):].replace("FROM merged", "FROM falsified").replace("7.5", str(threshold))
+    errors = {"open": (20, 2), "high": (40, 2), "low": (60, 0.5), "close": (80, 2)}
+    prices = ", ".join(f"{f}_b * CASE WHEN n % 100 = {at} THEN {x} ELSE 1 END AS {f}_b" for f, (at, x) in errors.items())
+    truths = ", ".join(f"CASE WHEN n % 100 = {at} AND {f}_b != 0 THEN {f}_b END AS true_{f}" for f, (at, _) in errors.items())
+    fields = "\nUNION ALL ".join(
+        f"SELECT {threshold} AS threshold, key, symbol_a, symbol_b, '{f}' AS field, count(true_{f}) AS planted, "
+        f"count(*) FILTER (WHERE true_{f} IS NOT NULL AND flag_{f}) AS caught, "
+        f"count(*) FILTER (WHERE true_{f} IS NULL AND flag_{f}) AS other_flags, "
+        f"avg(abs({f}_b_new - true_{f}) / abs(true_{f})) AS mean_error FROM repaired_rows GROUP BY ALL" for f in errors)
+    return f"""SELECT * FROM (WITH falsified AS (
+  SELECT key, symbol_a, symbol_b, day, open_a, high_a, low_a, close_a, volume_a, volume_b, {prices}, {truths}
+  FROM numbered WHERE days > 366
+), {scoring} {fields})"""
+
+
+REPAIR_OF_KNOWN_ERRORS = _ALL + """,
+numbered AS (SELECT *, row_number() OVER (PARTITION BY symbol_a, symbol_b ORDER BY day) AS n,
+                    count(*) OVER (PARTITION BY symbol_a, symbol_b) AS days FROM merged)
+""" + "\nUNION ALL ".join(map(_mended, (2.5, 5.0, 7.5, 10.0)))

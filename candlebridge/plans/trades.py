@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlebridge import sources
-from candlebridge.operators import ingest, trades as ops
+from candlebridge.operators import ingest, price_gaps, trades as ops
 from candlebridge.session import saved
 from candlebridge.sources import Landed
 
@@ -129,3 +129,14 @@ def trade_coverage_by_bar(spark: SparkSession, tables_dir: str) -> DataFrame:
     landed = Landed.read(spark, tables_dir)
     bars = ingest.intraday_bar_ingest(landed.intraday_bars, landed.request_times())
     return ops.trade_coverage_by_bar(_trades(landed), bars)
+
+
+def venue_lead_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Correlation of the venues' one-minute returns at every lag up to ten minutes."""
+    return price_gaps.venue_lead_lag(_trades(Landed.read(spark, tables_dir)))
+
+
+def price_gap_episodes(spark: SparkSession, tables_dir: str, max_age: int = 300, min_gap: float = 0.002) -> DataFrame:
+    """Periods in which a pair traded at clearly different prices on the two venues."""
+    trades = _trades(Landed.read(spark, tables_dir)).select("venue", "symbol", "key", "trade_id", "ts", "price")
+    return price_gaps.price_gap_episodes(saved(trades, "trades"), max_age, min_gap)

@@ -11,6 +11,7 @@ from candlebridge.functions.columns import (
     iso_to_ts,
     session_day,
     round_half_even,
+    fixed_decimal,
     relative_deviation,
     nan_to_null,
     null_safe_changed,
@@ -32,6 +33,7 @@ __all__ = [
     "iso_to_ts",
     "session_day",
     "round_half_even",
+    "fixed_decimal",
     "relative_deviation",
     "nan_to_null",
     "null_safe_changed",

@@ -46,6 +46,29 @@ def parse_decimal(text: Column | str, pattern: str = DECIMAL_PATTERN) -> Column:
     return F.when(t.rlike(pattern), t.try_cast("double"))
 
 
+def fixed_decimal(text: Column | str, places: int = 8) -> Column:
+    """Decimal text with exactly ``places`` decimals, ties to even; other text gives null.
+
+    Works on the digits themselves, so numbers of any length stay exact.
+    """
+    t = _col(text)
+    parts = F.split(F.replace(t, F.lit("-"), F.lit("")), r"\.")
+    fraction = F.coalesce(F.get(parts, F.lit(1)), F.lit(""))
+    digits = F.concat(F.lit("0"), parts[0], F.rpad(F.substring(fraction, 1, places), places, "0"))
+    rest = F.regexp_replace(F.substring(fraction, places + 1, 2**31 - 1), "0+$", "")
+    up = (rest > "5") | ((rest == "5") & F.right(digits, F.lit(1)).isin("1", "3", "5", "7", "9"))
+    # Adding one turns the nines at the end into zeros and raises the digit before them.
+    head = F.regexp_replace(digits, "9+$", "")
+    raised = F.concat(
+        F.left(head, F.length(head) - 1), (F.right(head, F.lit(1)).cast("int") + 1).cast("string"),
+        F.repeat(F.lit("0"), F.length(digits) - F.length(head)),
+    )
+    digits = F.when(up, raised).otherwise(digits)
+    whole = F.regexp_replace(F.left(digits, F.length(digits) - places), "^0+(?=[0-9])", "")
+    sign = F.when(t.startswith("-") & digits.rlike("[1-9]"), "-").otherwise("")
+    return F.when(t.rlike(DECIMAL_PATTERN), F.concat(sign, whole, F.lit("."), F.right(digits, F.lit(places))))
+
+
 def nan_to_null(x: Column | str) -> Column:
     """Turn a floating NaN into SQL null, so it neither flags nor averages."""
     c = _col(x)

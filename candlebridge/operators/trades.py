@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import decimal
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlebridge.functions import (
     DECIMAL_PATTERN,
     floor_to_hours,
+    parse_decimal,
     relative_deviation,
     session_day,
 )
@@ -17,8 +21,9 @@ LATEST_COLS = ("venue", "symbol", "trade_id", "ts", "price", "size", "side", "ra
 
 
 def trade_number(trade_id: str = "trade_id"):
-    """Trade id text as a number, for ordering trades with equal times."""
-    return F.col(trade_id).try_cast("decimal(38,0)")
+    """What orders trade ids as numbers of any length: how many digits, then the digits."""
+    digits = F.regexp_replace(trade_id, "^0+(?=[0-9])", "")
+    return F.when(F.col(trade_id).rlike(r"^[0-9]+\z"), F.struct(F.length(digits).alias("length"), digits.alias("digits")))
 
 
 def latest_trades(trades: DataFrame, limit_a: int = 1000, limit_b: int = 100) -> DataFrame:
@@ -184,53 +189,53 @@ def trade_snapshot_overlap(trade_rows: DataFrame, request_times: DataFrame) -> D
     )
 
 
+def _long_notional(price: pd.Series, qty: pd.Series, quote: pd.Series, places: pd.Series) -> pd.DataFrame:
+    """``price * qty`` to so many places, and whether ``quote`` is more than one unit off, for numbers of any length."""
+    rows = []
+    longest = sum(max(map(len, texts), default=0) for texts in (price, qty, quote))
+    with decimal.localcontext(prec=longest + 20):
+        for p, q, given, n in zip(price, qty, quote, places):
+            unit = decimal.Decimal(1).scaleb(-n)
+            expected = (decimal.Decimal(p) * decimal.Decimal(q)).quantize(unit, decimal.ROUND_HALF_EVEN)
+            rows.append((float(expected), abs(decimal.Decimal(given) - expected) > unit))
+    return pd.DataFrame(rows, columns=["expected", "differs"])
+
+
 def quote_qty_check(venue_a_trades: DataFrame, request_times: DataFrame, places: int = 8) -> DataFrame:
     """Venue a trades whose quoted notional is not price x qty.
 
     The product is computed in exact decimal arithmetic from the texts and
-    rounded half to even, so no binary rounding can fake a mismatch.  Numbers
-    of more than 12 digits on either side of the point are compared as doubles.
-    Only text that is not a decimal number counts as bad text.
+    rounded half to even, so no binary rounding can fake a mismatch.  The few
+    trades with numbers of more than 12 digits on either side of the point,
+    which the decimal type cannot multiply, are settled in Python.  Only text
+    that is not a decimal number counts as bad text.
     """
-    one = venue_a_trades.join(request_times, "request_id", "left").groupBy(
-        "symbol", "trade_id"
-    ).agg(
-        F.max_by(
-            F.struct("price", "qty", "quote_qty"), F.struct("requested_at", "request_id")
-        ).alias("t")
-    )
-
-    def number(c: str):
-        col = F.col(f"t.{c}")
-        return F.when(col.rlike(DECIMAL_PATTERN), col.try_cast("double"))
+    one = venue_a_trades.join(request_times, "request_id", "left").groupBy("symbol", "trade_id").agg(
+        F.max_by(F.struct("price", "qty", "quote_qty"), F.struct("requested_at", "request_id")).alias("t"))
 
     def exact(c: str):
         # Null where the text has more digits than the type holds.
         text, value = F.col(f"t.{c}"), F.col(f"t.{c}").try_cast("decimal(24,12)")
         return F.when(text.rlike(DECIMAL_PATTERN) & ~text.rlike(r"\.[0-9]{12}[0-9]*[1-9]"), value)
 
-    price, qty, quote = number("price"), number("qty"), number("quote_qty")
+    numbers = {c: parse_decimal(f"t.{c}") for c in ("price", "qty", "quote_qty")}
     # A whole and a fractional part keep both products within 38 digits.
     whole = F.floor(exact("qty")).cast("decimal(13,0)")
     rest = (exact("qty") - whole).cast("decimal(13,12)")
     product = (exact("price") * whole).try_cast("decimal(38,18)") + (exact("price") * rest).cast("decimal(38,18)")
     precise = F.bround(product, places)
-    difference = F.abs(exact("quote_qty") - precise).cast("double")
-    unit = 10.0**-places
-    expected = F.coalesce(precise.cast("double"), F.bround(price * qty, places))
-    bad = (
-        price.isNull()
-        | qty.isNull()
-        | quote.isNull()
-        | F.coalesce(difference > unit, F.abs(quote - expected) > unit + F.abs(expected) * 1e-12)
-    )
-    return one.where(bad).select(
-        "symbol",
-        "trade_id",
-        price.cast("double").alias("price"),
-        qty.cast("double").alias("qty"),
-        quote.cast("double").alias("quote_qty"),
-        expected.cast("double").alias("expected"),
+    differs = F.abs(exact("quote_qty") - precise) > F.lit(1).cast("decimal(38,18)") / F.lit(10**places)
+    readable = numbers["price"].isNotNull() & numbers["qty"].isNotNull() & numbers["quote_qty"].isNotNull()
+    checked = one.select(
+        "symbol", "trade_id", "t", *[v.alias(c) for c, v in numbers.items()], readable.alias("readable"), differs.alias("differs"),
+        precise.cast("double").alias("expected"),
+    ).where(~F.col("readable") | F.coalesce("differs", F.lit(True)))
+    long_notional = F.pandas_udf(_long_notional, "expected double, differs boolean")
+    text = [F.when(F.col(c).isNotNull(), F.col(f"t.{c}")).otherwise("0") for c in numbers]
+    settled = checked.withColumn("long", long_notional(*text, F.lit(places)))
+    known = F.col("price").isNotNull() & F.col("qty").isNotNull()
+    return settled.where(~F.col("readable") | F.coalesce("differs", "long.differs")).select(
+        "symbol", "trade_id", *numbers, F.when(known, F.coalesce("expected", "long.expected")).alias("expected"),
     )
 
 

@@ -695,3 +695,24 @@ REPAIR_OF_KNOWN_ERRORS = _ALL + """,
 numbered AS (SELECT *, row_number() OVER (PARTITION BY symbol_a, symbol_b ORDER BY day) AS n,
                     count(*) OVER (PARTITION BY symbol_a, symbol_b) AS days FROM merged)
 """ + "\nUNION ALL ".join(map(_mended, (2.5, 5.0, 7.5, 10.0)))
+
+LAST_MONTH_OF_ELIGIBLE_PAIRS = _ALL + "," + TRADE_CTES + ", repaired AS (" + _REPAIRED_SELECT + """ WHERE day_index > 3 AND pair_days > 366),
+recent AS (
+  SELECT * FROM (SELECT *, max(day) OVER (PARTITION BY symbol_a, symbol_b) AS last_day FROM repaired)
+  WHERE day > last_day - 30
+),
+last_trades AS (
+  SELECT venue, symbol, ts, price FROM trades
+  QUALIFY row_number() OVER (PARTITION BY venue, symbol ORDER BY ts DESC, CAST(trade_id AS DECIMAL(38,0)) DESC) = 1
+)
+SELECT r.key, r.symbol_a, r.symbol_b, la.active AS active_a, lb.active AS active_b, r.last_day,
+       max(r.close_a) FILTER (WHERE r.day = r.last_day) AS close_a, max(r.close_b) FILTER (WHERE r.day = r.last_day) AS close_b,
+       count(*) AS days, coalesce(sum(r.volume_a), 0) AS volume_a, coalesce(sum(r.volume_b), 0) AS volume_b,
+       max(2 * abs(r.close_a - r.close_b) / nullif(r.close_a + r.close_b, 0)) AS max_gap,
+       ta.ts AS trade_time_a, ta.price AS trade_price_a, tb.ts AS trade_time_b, tb.price AS trade_price_b
+FROM recent r
+LEFT JOIN latest_listings la ON la.venue = 'a' AND la.native_symbol = r.symbol_a
+LEFT JOIN latest_listings lb ON lb.venue = 'b' AND lb.native_symbol = r.symbol_b
+LEFT JOIN last_trades ta ON ta.venue = 'a' AND ta.symbol = r.key
+LEFT JOIN last_trades tb ON tb.venue = 'b' AND tb.symbol = r.symbol_b
+GROUP BY ALL"""

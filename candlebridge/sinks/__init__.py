@@ -5,7 +5,8 @@ from candlebridge.sinks.csv import (
     write_pairs_csv,
     write_panel_csv,
     write_trades_csv,
+    write_trade_rows,
     write_pair_candles_csv,
 )
 
-__all__ = ["write_pairs_csv", "write_panel_csv", "write_trades_csv", "write_pair_candles_csv"]
+__all__ = ["write_pairs_csv", "write_panel_csv", "write_trades_csv", "write_trade_rows", "write_pair_candles_csv"]

@@ -1,11 +1,13 @@
 """Stored tables, time ranges, and reports that compare them with the jobs they build on."""
 
 import datetime as dt
+import os
 
 from pyspark.sql import functions as F
 
 from candlebridge.operators import anomalies
-from candlebridge.plans import candles, listings, store, trades
+from candlebridge.plans import candles, export, listings, quality, store, trades
+from candlebridge.sources import LANDED_TABLES, Landed
 
 
 def _same(a, b):
@@ -13,21 +15,69 @@ def _same(a, b):
     return a.exceptAll(b.select(*cols)).isEmpty() and b.select(*cols).exceptAll(a).isEmpty()
 
 
-def test_store_merges_new_listing_dates_and_repeats_itself(spark, data_root, scratch):
+def test_a_later_build_equals_one_from_nothing(spark, data_root, scratch, monkeypatch):
     folder, early, kept = f"{data_root}/sf0.001", f"{scratch}/early", f"{scratch}/store"
     days = [r.listing_date for r in listings.listing_ingest(spark, folder).select("listing_date").distinct().orderBy("listing_date").collect()]
-    for name in ("api_requests", "intraday_bars", "daily_candles", "venue_a_trades", "venue_b_trades"):
-        rows = spark.read.parquet(f"{folder}/{name}.parquet")
-        if name == "api_requests":
-            rows = rows.where(F.col("requested_at").cast("date") < days[-1])
-        rows.write.parquet(f"{early}/{name}.parquet")
+    # The second build finds the last three days' calls and the last listing.
+    requests, day = spark.read.parquet(f"{folder}/api_requests.parquet"), F.col("requested_at").cast("date")
+    last = requests.agg(F.max(day)).first()[0]
+    listed = F.col("endpoint").isin("markets", "instruments")
+    later = requests.where((day > last - dt.timedelta(days=3)) | (listed & (day == days[-1]))).select("request_id")
+    for name in LANDED_TABLES:
+        spark.read.parquet(f"{folder}/{name}.parquet").join(later, "request_id", "left_anti").write.parquet(f"{early}/{name}.parquet")
     store.market_store_build(spark, early, kept)
+
+    parsed, parse = [], store.ingest.intraday_bar_ingest
+    def counted(bars, times):
+        parsed.append(bars.agg(F.min("open_time_ms"), F.count("*")).first())
+        return parse(bars, times)
+    monkeypatch.setattr(store.ingest, "intraday_bar_ingest", counted)
     report = {r.table_name: r for r in store.market_store_build(spark, folder, kept).collect()}
+    every = spark.read.parquet(f"{folder}/intraday_bars.parquet").agg(F.min("open_time_ms"), F.count("*")).first()
+    assert parsed[0][0] > every[0] and 0 < parsed[0][1] < every[1]  # months without new rows are taken over
+    monkeypatch.undo()
+
     assert store.builds(spark, kept) == [1, 2] and len(report) == 7
     assert _same(store.stored(spark, kept, "listing_history"), listings.listing_history(spark, folder))
+    inputs = candles.CandleInputs(spark, folder)
+    assert _same(store.stored(spark, kept, "bars"), inputs.bars())
+    assert _same(store.stored(spark, kept, "candles"), inputs.daily_b())
     repaired = candles.repaired_daily_candles(spark, folder)
     assert report["repaired_candles"].rows == repaired.count() and report["pairs"].first_day is None
 
+    # With a store, later jobs need no landed rows: there is nothing at the path given.
+    panel = export.market_export(spark, f"{scratch}/none", f"{scratch}/export", k=2, store_dir=kept)
+    drawn = panel.select("symbol_a", "symbol_b").distinct()
+    assert drawn.count() == 2 and panel.exceptAll(repaired.select(*panel.columns)).isEmpty()
+    files = {f for f in os.listdir(f"{scratch}/export/trades") if not f.startswith(".")}
+    assert files and all(f.endswith(("_a_market_trades.csv", "_b_market_trades.csv")) for f in files)
+    assert store.market_report(spark, f"{scratch}/none", kept).count() == repaired.select("symbol_a", "symbol_b").distinct().count()
+
+
+def test_every_landed_row_is_either_clean_or_rejected(spark, scratch, monkeypatch):
+    # Made-up landings with one fault each.
+    at = dt.datetime(2021, 6, 1, 12)
+    requests = [(1, "a", "candles", "A/B", 200, at), (2, "a", "candles", "A/B", 500, at), (3, "a", "candles", "C/D", 200, at), (4, "b", "candles", "A/B", 200, at)]
+    ms = int((at - dt.datetime(1970, 1, 1)).total_seconds() * 1000)
+    good, inf = (2.0, 3.0, 1.0, 2.0, 5.0), float("inf")
+    rows = [
+        (1, "A/B", ms, *good), (1, "A/B", ms, *good), (2, "A/B", ms, *good), (3, "A/B", ms, *good), (4, "A/B", ms, *good), (9, "A/B", ms, *good),
+        (1, "A/B", ms + 1, *good), (1, "A/B", ms - 1, None, 3.0, 1.0, 2.0, 5.0), (1, "A/B", ms - 2, 2.0, inf, 1.0, 2.0, 5.0),
+        (1, "A/B", ms - 3, 0.0, 3.0, 0.0, 2.0, -1.0), (1, "A/B", ms - 4, 2.0, 1.5, 1.0, 1.0, 5.0), (1, "A/B", ms - 5, None, 1.0, 2.0, None, 0.0),
+    ]
+    requests = spark.createDataFrame(requests, "request_id long, venue string, endpoint string, symbol string, http_status int, requested_at timestamp_ntz")
+    bars = spark.createDataFrame(rows, "request_id long, symbol string, open_time_ms long, open double, high double, low double, close double, volume double")
+    landed = Landed(requests, bars, None, None, None)
+    monkeypatch.setattr(quality.Landed, "read", lambda *_: landed)
+    monkeypatch.setattr(quality, "_landed_tables", lambda _: {"intraday_bars": bars})
+    found = {(r.request_id, int(r.item) - ms, r.reason) for r in quality.landing_quarantine(spark, "", f"{scratch}/out").collect()}
+    assert found == {
+        (2, 0, "no_request"), (3, 0, "wrong_symbol"), (4, 0, "no_request"), (9, 0, "no_request"), (1, 1, "future"), (1, -1, "bad_value"),
+        (1, -2, "bad_value"), (1, -3, "not_positive"), (1, -4, "bad_range"), (1, -5, "bad_value"), (1, -5, "bad_range"),
+    }
+    clean, rejected = (spark.read.parquet(f"{scratch}/out/{part}/intraday_bars") for part in ("clean", "rejected"))
+    assert clean.count() == 1 and _same(clean.unionByName(rejected.drop("reasons")), bars.distinct())
+
 
 def test_adjoining_ranges_share_no_candle_and_miss_none(spark, data_root):
     folder = f"{data_root}/sf0.001"

@@ -115,14 +115,15 @@ def train_languages(
     """Learn from about ``per_language`` rows of each language, drawn by a hash of their ids.
 
     Each gives one passage of up to ``passage`` characters at a random place.
-    Rows without a text or a language are left out; at least one is needed.
+    Rows without a text or a language are left out.  If none is left, the model
+    knows no language and accepts no text.
     """
     known = docs.select(
         F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang")
     ).filter("text is not null and lang is not null")
     counts = {r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}  # one row per language
     if not counts:
-        raise ValueError("no document with a language to learn from")
+        return LanguageModel([], np.zeros((BUCKETS, 1), "f4"), np.zeros(0, "f4"))
     chance = F.pmod(F.xxhash64(F.lit(seed), "id"), F.lit(1 << 30)) / float(1 << 30)
     shares = F.create_map(*[F.lit(x) for k, n in sorted(counts.items()) for x in (k, min(1.0, per_language / n))])
     start = 1 + F.floor(F.pmod(F.xxhash64(F.lit(seed + 1), "id"), F.greatest(F.length("text") - passage, F.lit(1)))).cast("int")
@@ -137,6 +138,8 @@ def train_languages(
 
 def _accepted(model: LanguageModel, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The best language of each text, its probability (0 without a letter), and whether to accept it."""
+    if not model.languages:
+        return np.full(len(texts), "und", dtype=object), np.zeros(len(texts)), np.zeros(len(texts), bool)
     found = model.confidences(texts)
     lettered = pc.fill_null(pc.match_substring_regex(texts, r"\p{L}"), False).to_numpy(zero_copy_only=False)
     score = np.where(lettered, found.max(1), 0.0).astype("f8")

@@ -17,10 +17,12 @@ from pyspark.sql import functions as F
 from candlebridge.llm.common import saved
 
 #: The kinds, in the order that breaks ties, and how each looks.  Possessive
-#: quantifiers keep the matcher from recursing on long runs of digits.
+#: quantifiers keep the matcher from recursing on long runs of digits.  E-mail and
+#: IP addresses begin where a run of their characters does (or the last match
+#: ended, ``\\G``): whether one matches depends on the end of the run alone.
 KINDS = {
-    "email": r"[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
-    "ip": r"[0-9]++(?:\.[0-9]++){3}",
+    "email": r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
+    "ip": r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}",
     "card": r"[0-9]++(?:[ -][0-9]++)*+",
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
 }

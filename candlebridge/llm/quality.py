@@ -59,12 +59,14 @@ class NeighbourVotes:
         return latent / np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-9)
 
     def votes(self, latent: np.ndarray, skip_self: bool = False) -> np.ndarray:
-        """The similarity-weighted share of neighbours with label 1."""
+        """The similarity-weighted share of neighbours with label 1; a half without neighbours."""
         near = latent @ self.vectors.T
         if skip_self:
             np.fill_diagonal(near, -2)
-        k = min(self.neighbours, near.shape[1] - 1)
-        top = np.argpartition(-near, k, axis=1)[:, :k]
+        k = min(self.neighbours, near.shape[1] - skip_self)
+        if k == 0:
+            return np.full(len(near), 0.5)
+        top = np.argpartition(-near, k - 1, axis=1)[:, :k]
         weight = np.maximum(np.take_along_axis(near, top, 1), 1e-3) ** 8
         return (weight * self.labels[top]).sum(1) / weight.sum(1)
 
@@ -101,7 +103,7 @@ def train_quality(
 ) -> NeighbourVotes:
     """Learn from at most ``sample`` of the rows of ``labels``, drawn by a hash of their ids.
 
-    Rows with a null label are left out.  At least one labelled text is needed.
+    Rows with a null label are left out.  Without a labelled text, every text scores a half.
     """
     rated = labels.filter(F.col(label_col).isNotNull() & F.col(id_col).isNotNull())
     share = min(1.0, sample / max(rated.count(), 1))
@@ -122,7 +124,7 @@ def train_quality(
         .mapInArrow(run, "label int, terms binary").toArrow()
     )
     if not len(rows):
-        raise ValueError("no labelled document to learn from")
+        return NeighbourVotes(np.zeros(TERMS, "f4"), np.zeros((TERMS, 1), "f4"), np.zeros((0, 1), "f4"), np.zeros(0, "f4"))
     rows = rows.sort_by([("terms", "ascending"), ("label", "ascending")])  # whatever order the tasks end in
     terms = np.frombuffer(b"".join(rows["terms"].to_pylist()), "f2").reshape(-1, TERMS).astype("f4")
     return fit_votes(terms, np.array(rows["label"].to_pylist(), "f4"))

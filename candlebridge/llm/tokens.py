@@ -94,6 +94,7 @@ class TextEncoder:
         self.merges = _WordMerges(spec) if _WordMerges.fits(spec) else None
         self.remember = remember
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def _whole(self, texts: list[str]) -> list[bytes]:
         found = self.whole.encode_batch_fast(texts, add_special_tokens=False)
@@ -113,15 +114,17 @@ class TextEncoder:
         """The ids of each text, as bytes."""
         if self.merges is None:
             return self._whole(texts)
-        if len(self.known) > self.remember:
-            self.known.clear()
-        chunks = [[] if CONTROL.search(t) else t.split() for t in texts]
-        self._learn(list(set().union(*chunks).difference(self.known)))
+        if len(self.known) > self.remember // 2:
+            # What was used lately stays within reach for as long again.
+            self.known, self.older = {}, self.known
+        # None for a text that has to be read whole.
+        chunks = [None if CONTROL.search(t) else t.split() for t in texts]
+        new = set().union(*filter(None, chunks)).difference(self.known)
+        again = new & self.older.keys()
+        self.known.update((c, self.older[c]) for c in again)
+        self._learn(list(new - again))
         look = self.known.__getitem__
-        return [
-            b"".join(map(look, c)) if c or not t or t.isspace() else self._whole([t])[0]
-            for t, c in zip(texts, chunks)
-        ]
+        return [self._whole([t])[0] if c is None else b"".join(map(look, c)) for t, c in zip(texts, chunks)]
 
 
 _encoders: dict[int, TextEncoder] = {}

@@ -13,13 +13,21 @@ from candlebridge.llm.tokens import TextEncoder
 
 def test_encoder_gives_the_ids_of_the_tokenizer(spark):
     spec = tokenizer_file()
-    texts = ["Hello, world's 12 tests!", "", " \n", "É à ß µ ½ İ Σας", "a\x1cb", "<|endoftext|> x", "don't stop", "é   日本語", "x" * 500]
+    texts = ["Hello, world's 12 tests!", "", " \n", "É à ß µ ½ İ Σας", "a\x1cb", "\x1c \x1f", "<|endoftext|> x", "don't stop", "é   日本語", "x" * 500]
     texts += [r.text for r in documents(spark).collect() if r.text][:50]
     whole = Tokenizer.from_str(spec)
     for text, data in zip(texts, TextEncoder(spec).encode(texts)):
         assert np.frombuffer(data, "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids, text[:40]
 
 
+def test_a_small_memo_changes_no_ids():
+    spec = tokenizer_file()
+    small, large = TextEncoder(spec, remember=20), TextEncoder(spec)
+    texts = [" ".join(f"word{(i * k) % 37}" for i in range(12)) for k in range(60)]
+    assert [small.encode([t]) for t in texts] == [large.encode([t]) for t in texts]
+    assert len(small.known) + len(small.older) < 50
+
+
 def test_tightest_open_sequence_is_found():
     rng, tree, rooms = np.random.default_rng(1), OpenSequences(50), []
     for n in rng.integers(1, 51, 500).tolist():

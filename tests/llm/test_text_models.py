@@ -108,3 +108,22 @@ def test_trusted_contexts_admit_other_shapes(spark):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     found = {r.doc_id: r.spans for r in find_personal_data(docs).collect()}
     assert [found[i] for i in (20, 21, 22)] == ["phone:11:23", "email:0:15,phone:27:37", "phone:6:18"]
+
+
+def test_models_without_anything_to_learn_from(spark):
+    docs = documents(spark).limit(5)
+    none = docs.filter("doc_id < 0")
+    found = identify_languages(docs, train_languages(none)).collect()
+    assert len(found) == 5 and all((r.lang_pred, r.score, r.accepted) == ("und", 0.0, False) for r in found)
+    labels = docs.select("doc_id", F.lit(1).alias("quality"))
+    for known in (labels.limit(0), labels.limit(1)):
+        assert all(0 <= r.score <= 1 for r in score_quality(docs, train_quality(docs, known)).collect())
+    assert score_quality(none, train_quality(none, labels)).count() == 0
+
+
+def test_addresses_in_and_after_long_runs(spark):
+    # Made-up addresses: a run without one, one at the end of a run, and one that begins where another ends.
+    texts = ["a" * 1_000_000, "b" * 300_000 + "@c.de", "x@y.zz_d@e.ff @ g@h", "1" * 500_000 + " 1.2.3.4.5.6.7.8 10.20.30.400"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.found_text for r in find_personal_data(rows).collect()}
+    assert found == {0: "", 1: "email:0:300005", 2: "email:0:6,email:6:13", 3: "ip:500001:500008,ip:500009:500016"}

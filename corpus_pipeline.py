@@ -7,7 +7,7 @@ columns of ``documents``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlebridge.llm import exact_dedup, language, mixing, ngram_join, packing
@@ -15,13 +15,27 @@ from candlebridge.llm.common import saved
 from candlebridge.llm.queries import tokenizer_file
 
 
-def _numbered(docs: DataFrame) -> DataFrame:
-    """``docs`` with a number for each row.
+def _with_key(docs: DataFrame) -> tuple[DataFrame, str]:
+    """``docs`` with a column that names each row by its id and contents, and that column's name.
 
-    It is written once, as numbers given anew follow the partitions, and those
-    the cores that the cluster has at the time.
+    Whatever the cluster, a row has the same key; rows that are alike in every
+    column share one.
     """
-    return saved(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+    taken = {c.lower() for c in docs.columns}
+    key = next(k for i in range(len(taken) + 1) if (k := f"row_key_{i}") not in taken)
+    plain = [f"`{c}`" for c, kind in docs.dtypes if "map<" not in kind and "variant" not in kind]
+    return docs.withColumn(key, F.struct(F.col("doc_id").alias("id"), F.xxhash64(*plain).alias("hash"))), key
+
+
+def _taken(rows: DataFrame, found: DataFrame, key: str, copies: Column) -> DataFrame:
+    """The rows as often as ``copies``, an aggregate over ``found`` per key, says, without the key."""
+    chosen = found.groupBy(key).agg(F.struct(copies.cast("int").alias("copies"), F.count("*").alias("alike")).alias(f"{key}_n"))
+    chosen = saved(chosen.filter(F.col(f"{key}_n.copies") > 0), "chosen")
+    joined, alike = rows.join(chosen, key), F.col(f"{key}_n.alike") > 1
+    if not chosen.filter(alike).isEmpty():
+        joined = joined.filter(~alike).unionByName(joined.filter(alike).dropDuplicates([key]))
+    times = F.explode(F.array_repeat(F.lit(0), F.col(f"{key}_n.copies"))).alias(f"{key}_n")
+    return joined.select(*[f"`{c}`" for c in rows.columns if c != key], times).drop(f"{key}_n")
 
 
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -31,25 +45,23 @@ def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 
 def distinct_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep one document of each group of equal texts, that with the largest id."""
-    rows = _numbered(docs)
-    found = exact_dedup.exact_duplicates(rows.select(F.struct("doc_id", "_row").alias("id"), "text"), "id")
-    return rows.join(found.filter("kept").select(F.col("id._row").alias("_row")), "_row", "left_semi").drop("_row")
+    rows, key = _with_key(docs)
+    found = exact_dedup.exact_duplicates(rows.select(key, "text"), key)
+    return _taken(rows, found, key, F.count_if("kept"))
 
 
 def distinct_contents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates."""
-    rows = _numbered(docs)
-    found = ngram_join.ngram_components(rows.select("_row", "text"), id_col="_row")
-    kept = found.filter(F.col("_row") == F.col("component_id")).select("_row")
-    return rows.join(kept, "_row", "left_semi").drop("_row")
+    """Keep one document of each group of near duplicates, that with the smallest id."""
+    rows, key = _with_key(docs)
+    found = ngram_join.ngram_components(rows.select(key, "text"), id_col=key)
+    return _taken(rows, found, key, F.max((F.col(key) == F.col("component_id")).cast("int")))
 
 
 def weighted_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Take each document as often as the mix of sources asks for; repeats are repeated rows."""
-    rows = _numbered(docs)
-    mixed = mixing.mix_sources(rows.select("_row", "text", "source"), id_col="_row")
-    taken = mixed.filter("copies > 0").select("_row", F.explode(F.sequence(F.lit(1), "copies")).alias("_copy"))
-    return rows.join(taken, "_row").drop("_row", "_copy")
+    rows, key = _with_key(docs)
+    mixed = mixing.mix_sources(rows.select(key, "text", "source"), id_col=key)
+    return _taken(rows, mixed, key, F.sum("copies"))
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

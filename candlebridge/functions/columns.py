@@ -56,17 +56,30 @@ def fixed_decimal(text: Column | str, places: int = 8) -> Column:
     fraction = F.coalesce(F.get(parts, F.lit(1)), F.lit(""))
     digits = F.concat(F.lit("0"), parts[0], F.rpad(F.substring(fraction, 1, places), places, "0"))
     rest = F.regexp_replace(F.substring(fraction, places + 1, 2**31 - 1), "0+$", "")
-    up = (rest > "5") | ((rest == "5") & F.right(digits, F.lit(1)).isin("1", "3", "5", "7", "9"))
-    # Adding one turns the nines at the end into zeros and raises the digit before them.
-    head = F.regexp_replace(digits, "9+$", "")
-    raised = F.concat(
+
+    def up(d: Column) -> Column:
+        return (rest > "5") | ((rest == "5") & F.right(d, F.lit(1)).isin("1", "3", "5", "7", "9"))
+
+    def with_point(d: Column) -> Column:
+        whole = F.regexp_replace(F.left(d, F.length(d) - places), "^0+(?=[0-9])", "")
+        sign = F.when(t.startswith("-") & d.rlike("[1-9]"), "-").otherwise("")
+        return F.concat(sign, whole, F.lit("."), F.right(d, F.lit(places)))
+
+    return F.when(t.rlike(DECIMAL_PATTERN), _let(_let(digits, lambda d: F.when(up(d), _plus_one(d)).otherwise(d)), with_point))
+
+
+def _let(value: Column, use) -> Column:
+    """``use(value)``, with the value computed once however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _plus_one(digits: Column) -> Column:
+    """The next number after a run of digits that begins with 0: nines at its end
+    become zeros, and the digit before them rises."""
+    return _let(F.regexp_replace(digits, "9+$", ""), lambda head: F.concat(
         F.left(head, F.length(head) - 1), (F.right(head, F.lit(1)).cast("int") + 1).cast("string"),
         F.repeat(F.lit("0"), F.length(digits) - F.length(head)),
-    )
-    digits = F.when(up, raised).otherwise(digits)
-    whole = F.regexp_replace(F.left(digits, F.length(digits) - places), "^0+(?=[0-9])", "")
-    sign = F.when(t.startswith("-") & digits.rlike("[1-9]"), "-").otherwise("")
-    return F.when(t.rlike(DECIMAL_PATTERN), F.concat(sign, whole, F.lit("."), F.right(digits, F.lit(places))))
+    ))
 
 
 def nan_to_null(x: Column | str) -> Column:

@@ -1,10 +1,7 @@
-"""Incremental and streaming maintenance of the derived tables.
+"""Tables kept current while landed rows keep arriving.
 
-Landed tables are read with Structured Streaming.  Every micro-batch first
-copies its landed rows to a raw store keyed by batch id, then recomputes the
-groups it touched with the same batch operators the rest of the library
-uses, and writes their new state as a snapshot keyed by batch id.  Readers
-see each group's latest snapshot.  Writes are keyed by batch id, so a batch
-replayed after a restart overwrites its own output and changes nothing; the
-streaming checkpoint records which input is done.
+Each job is one Structured Streaming query.  An aggregation in Spark's state
+store holds the current version of every candle, trade or request, so rows may
+land in any order and more than once.  What a batch changed is appended to a
+plain Parquet table, and the streaming checkpoint records which input is done.
 """

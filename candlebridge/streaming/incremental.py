@@ -1,106 +1,78 @@
-"""Batch-by-batch maintenance of venue a's bar table from landed requests."""
+"""Both venues' candles as streaming state, and venue a's bar table made of it."""
 
 from __future__ import annotations
 
 import os
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from candlebridge.functions import session_day, symbol_key
-from candlebridge.sources import Landed
-from candlebridge.sources.candles import VALUE_COLUMNS, scan_intraday_candles
+from candlebridge.functions import fetch_order, fetch_time, session_day, symbol_key
 from candlebridge.session import fresh_dir
-from candlebridge.streaming.store import BatchRows, GroupSnapshots
+from candlebridge.sources import Landed
+from candlebridge.sources.candles import VALUE_COLUMNS, scan_daily_candles, scan_intraday_candles
+from candlebridge.streaming.changes import ChangingTable, landed_stream, month_number, run_batches
 
-BAR_COLS = (
-    "symbol string, key string, open_time timestamp_ntz, session_day date, open double, "
-    "high double, low double, close double, volume double, is_final boolean, versions bigint"
+CANDLE_KEY = ["venue", "symbol", "begin"]
+CANDLE_COLUMNS = (
+    "venue string, key string, symbol string, begin timestamp_ntz, session_day date, open double, high double, "
+    "low double, close double, volume double, is_final boolean, versions bigint"
 )
-from pyspark.sql.types import DoubleType, LongType, StringType, StructField, TimestampNTZType
-
-
-def _version_schema() -> StructType:
-    return StructType(
-        [StructField("symbol", StringType()), StructField("open_time", TimestampNTZType())]
-        + [StructField(c, DoubleType()) for c in VALUE_COLUMNS]
-        + [StructField("requested_at", TimestampNTZType()), StructField("request_id", LongType())]
-    )
-
-
-def _done_schema() -> StructType:
-    return StructType([StructField("request_id", LongType())])
+#: Per venue: what separates the currencies of a symbol, the hours of a candle, and the hour its days begin.
+VENUES = {"a": ("/", 4, 16), "b": ("-", 24, 0)}
 
 
-class BarTable:
-    """Venue a's bar table kept current from batches of landed requests.
+def candle_updates(spark: SparkSession, tables_dir: str, venues: str = "ab", max_files: int | None = None) -> DataFrame:
+    """Every candle's latest fetched values, kept in the state store.
 
-    State lives in ``state_dir``: the requests already merged (so a restart
-    resumes and a replay is skipped), every distinct landed version of each
-    bar with its latest fetch, and snapshots of the bars each batch touched.
+    ``versions`` counts its distinct landed values, nulls equal.  Landing a
+    request again changes neither.
     """
+    scans = {"a": ("intraday_bars", scan_intraday_candles), "b": ("daily_candles", scan_daily_candles)}
+    rows = []
+    for venue in venues:
+        table, scan = scans[venue]
+        landed = scan(landed_stream(spark, tables_dir, table, max_files))
+        rows.append(landed.toDF("request_id", "symbol", "begin", *VALUE_COLUMNS).withColumn("venue", F.lit(venue)))
+    times = Landed.read(spark, tables_dir).request_times()
+    fetched = reduce(DataFrame.unionByName, rows).join(times, "request_id", "left")
+    # Adding 0.0 makes a negative zero equal to zero in the text as well.
+    values = F.struct(*[F.col(c) + F.lit(0.0) for c in VALUE_COLUMNS]).cast("string")
+    state = fetched.withColumn("fetch", fetch_order("requested_at", "request_id")).groupBy(*CANDLE_KEY).agg(
+        F.max_by(F.struct(*VALUE_COLUMNS), "fetch").alias("v"), F.max("fetch").alias("fetch"),
+        F.size(F.collect_set(values)).cast("long").alias("versions"),
+    )
+
+    def of_venue(value) -> Column:
+        return F.when(F.col("venue") == "a", value("a")).otherwise(value("b"))
 
-    def __init__(self, spark: SparkSession, state_dir: str, bar_hours: int = 4):
-        self.spark, self.state_dir, self.bar_hours = spark, state_dir, bar_hours
-        self.done = BatchRows(spark, os.path.join(state_dir, "done_requests"))
-        self.versions = BatchRows(spark, os.path.join(state_dir, "versions"))
-        self.bars = GroupSnapshots(spark, os.path.join(state_dir, "bars"), ["symbol", "open_time"])
+    closed = of_venue(lambda v: F.timestamp_add("HOUR", F.lit(VENUES[v][1]), F.col("begin")))
+    return state.select(
+        *CANDLE_KEY, of_venue(lambda v: symbol_key("symbol", VENUES[v][0])).alias("key"),
+        of_venue(lambda v: session_day("begin", VENUES[v][2])).alias("session_day"),
+        *[F.col(f"v.{c}").alias(c) for c in VALUE_COLUMNS],
+        F.coalesce(fetch_time("fetch") >= closed, F.lit(False)).alias("is_final"), "versions",
+    )
 
-    def merge(self, landed_bars: DataFrame, request_times: DataFrame, batch_id: int) -> None:
-        """Upsert one batch of landed rows (whole requests) into the table."""
-        done = self.done.read(_done_schema(), skip=("bars", batch_id))
-        new = landed_bars.join(done, "request_id", "left_anti")
-        fetched = scan_intraday_candles(new).join(request_times, "request_id", "left")
-        versions = fetched.groupBy("symbol", "open_time", *VALUE_COLUMNS).agg(
-            F.max(F.struct("requested_at", "request_id")).alias("f")
-        ).select("symbol", "open_time", *VALUE_COLUMNS, "f.requested_at", "f.request_id")
-        # Stored by month, so that a batch reads only the months of its own bars.
-        month = F.trunc("open_time", "month").alias("month")
-        self.versions.write(versions.select("*", month), "bars", batch_id, ["month"])
-        touched = versions.select("symbol", "open_time").distinct()
-        months = [r.month for r in touched.select(month).distinct().collect()]  # bounded by the calendar
-        every = self.versions.read(_version_schema().add("month", "date"), where=F.col("month").isin(months)).drop("month")
-        mine = every.join(touched, ["symbol", "open_time"], "left_semi")
-        fetch = F.struct("requested_at", "request_id")
-        distinct = mine.groupBy("symbol", "open_time", *VALUE_COLUMNS).agg(F.max(fetch).alias("fetch"))
-        per_bar = distinct.groupBy("symbol", "open_time").agg(
-            F.count(F.lit(1)).alias("versions"),
-            F.max_by(F.struct(*VALUE_COLUMNS), F.col("fetch")).alias("v"),
-            F.max("fetch").alias("fetch"),
-        )
-        rows = per_bar.select(
-            "symbol",
-            symbol_key("symbol", "/").alias("key"),
-            "open_time",
-            session_day("open_time").alias("session_day"),
-            *[F.col(f"v.{c}").alias(c) for c in VALUE_COLUMNS],
-            F.coalesce(
-                F.col("fetch.requested_at")
-                >= F.timestamp_add("HOUR", F.lit(self.bar_hours), F.col("open_time")),
-                F.lit(False),
-            ).alias("is_final"),
-            "versions",
-        )
-        self.bars.write(rows, touched, "bars", batch_id)
-        self.done.write(new.select("request_id").distinct(), "bars", batch_id)
 
-    def current(self) -> DataFrame:
-        return self.bars.current(BAR_COLS)
+def bars_of(candles: DataFrame) -> DataFrame:
+    """Venue a's candles as its bar table."""
+    return candles.where("venue = 'a'").select(
+        "symbol", "key", F.col("begin").alias("open_time"), "session_day", *VALUE_COLUMNS, "is_final", "versions"
+    )
 
 
 def incremental_candle_merge(
-    spark: SparkSession, tables_dir: str, state_dir: str | None = None, batches: int = 4
+    spark: SparkSession, tables_dir: str, state_dir: str | None = None, max_files: int | None = None
 ) -> DataFrame:
-    """Build the bar table from the landed bars in batches of whole requests,
-    taken in hash order rather than time order, with one batch replayed as
-    after a restart.  The result equals the bar table built in one pass."""
-    landed = Landed.read(spark, tables_dir)
-    table = BarTable(spark, state_dir or fresh_dir(spark, "incremental_candle_merge"))
-    part = F.pmod(F.xxhash64("request_id"), F.lit(batches))
-    order = list(range(batches - 1, -1, -1))
-    for i, b in enumerate(order):
-        table.merge(landed.intraday_bars.where(part == b), landed.request_times(), i)
-    # A replay of an already merged batch after a restart changes nothing.
-    table.merge(landed.intraday_bars.where(part == order[0]), landed.request_times(), batches)
-    return table.current()
+    """Venue a's bar table, kept current from newly landed requests.
+
+    Batches cost work for their own rows only.  The job can stop at any point
+    and resume with the same ``state_dir``; requests may land in any order and
+    again.
+    """
+    state = state_dir or fresh_dir(spark, "incremental_candle_merge")
+    table = ChangingTable(spark, os.path.join(state, "candles"), CANDLE_COLUMNS, CANDLE_KEY, month_number("session_day"))
+    run_batches(candle_updates(spark, tables_dir, "a", max_files), state, table.append)
+    return bars_of(table.current())

@@ -1,312 +1,176 @@
-"""Streaming jobs over the landed tables.
+"""Streaming jobs over candles and the request log.
 
-Each job reads its landed tables with Structured Streaming, one query per
-table, run to the end of the available input (``availableNow``).  A job can
-be stopped and started again with the same ``state_dir``: the streaming
-checkpoints record the input already processed and every batch's output is
-keyed by its batch id.  Jobs return their maintained table.
+A job can be stopped and started again with the same ``state_dir``, and goes on
+where it was.  Each returns the table that it keeps current.
 """
 
 from __future__ import annotations
 
 import os
-from typing import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlebridge.functions import epoch_ms_to_ts, session_day
-from candlebridge.operators import align, anomalies, ingest, quality, resample, symbols, trades
-from candlebridge.session import fresh_dir
+from candlebridge.operators import align, anomalies, quality, resample, symbols
+from candlebridge.session import fresh_dir, saved
 from candlebridge.sources import Landed, listing_ingest
-from candlebridge.streaming.store import BatchRows, GroupSnapshots, stream_source
+from candlebridge.streaming.changes import ChangingTable, landed_stream, month_number, run_batches
+from candlebridge.streaming.incremental import CANDLE_COLUMNS, CANDLE_KEY, bars_of, candle_updates
 
-Handler = Callable[[str, DataFrame, int], None]
-
-
-def _run(
-    spark: SparkSession,
-    tables_dir: str,
-    names: list[str],
-    state_dir: str,
-    handler: Handler,
-    max_files: int | None = None,
-) -> None:
-    """Stream each named landed table through ``handler(name, rows, batch)``,
-    one table after the other, each to the end of its available input."""
-    for name in names:
-        source = stream_source(spark, tables_dir, name, max_files)
-
-        def each(rows: DataFrame, batch_id: int, name=name) -> None:
-            handler(name, rows, batch_id)
-
-        query = (
-            source.writeStream.foreachBatch(each)
-            .option("checkpointLocation", os.path.join(state_dir, "checkpoints", name))
-            .trigger(availableNow=True)
-            .start()
-        )
-        query.awaitTermination()
-
-
-class _Raw:
-    """The landed rows seen so far, per table, partitioned by a column that
-    names the groups a batch can touch (a month of session days, a symbol), so
-    a batch reads only those partitions."""
-
-    def __init__(self, spark: SparkSession, tables_dir: str, state_dir: str, partitions: dict | None = None):
-        self.spark, self.state_dir = spark, state_dir
-        self.schemas = {}
-        self.tables_dir = tables_dir
-        # table -> (partition column name, expression computing it)
-        self.partitions = partitions or {}
-
-    def store(self, name: str) -> BatchRows:
-        return BatchRows(self.spark, os.path.join(self.state_dir, "landed", name))
-
-    def schema(self, name: str):
-        if name not in self.schemas:
-            self.schemas[name] = self.spark.read.parquet(
-                os.path.join(self.tables_dir, f"{name}.parquet")
-            ).schema
-        return self.schemas[name]
-
-    def write(self, name: str, rows: DataFrame, batch: int) -> None:
-        if name in self.partitions:
-            col, expr = self.partitions[name]
-            self.store(name).write(rows.withColumn(col, expr), name, batch, [col])
-        else:
-            self.store(name).write(rows, name, batch)
-
-    def read(self, name: str, only: list | None = None) -> DataFrame:
-        """All landed rows of a table; with ``only``, just the rows whose
-        partition value is listed (the partitions a batch touched)."""
-        from pyspark.sql.types import StructType
-
-        schema = StructType(list(self.schema(name).fields))
-        if name not in self.partitions:
-            return self.store(name).read(schema)
-        col, expr = self.partitions[name]
-        rows = self.store(name).read(
-            schema.add(col, self._part_type(name)),
-            where=None if only is None else F.col(col).isin(only),
-        )
-        return rows.drop(col)
-
-    def _part_type(self, name: str) -> str:
-        return {"part_day": "date", "part_bucket": "long"}.get(self.partitions[name][0], "string")
-
-
-def _touched(rows: DataFrame, col) -> list:
-    """The distinct values of a column in a batch: group names (symbols or
-    days), bounded by the listings or the calendar, used to prune reads."""
-    return [r[0] for r in rows.select(col).distinct().collect()]
-
-
-def _state(spark: SparkSession, state_dir: str | None, name: str) -> str:
-    return state_dir or fresh_dir(spark, name)
+#: Parts that candles are stored in where jobs need a pair's whole history.
+KEY_PARTS = 64
 
 
 def stream_daily_resample(
     spark: SparkSession, tables_dir: str, state_dir: str | None = None, max_files: int | None = None
 ) -> DataFrame:
-    """Maintain venue a's daily candles while 4-hour bars land, late bars and
-    revised versions included: every batch rebuilds the days it touched."""
-    state = _state(spark, state_dir, "stream_daily_resample")
-    bar_month = F.trunc(session_day(epoch_ms_to_ts("open_time_ms")), "month")
-    raw = _Raw(spark, tables_dir, state, {"intraday_bars": ("part_day", bar_month)})
-    out = GroupSnapshots(spark, os.path.join(state, "daily"), ["symbol", "session_day"])
-    times = Landed.read(spark, tables_dir).request_times()
-
-    def handle(name: str, rows: DataFrame, batch: int) -> None:
-        raw.write(name, rows, batch)
-        days = rows.select(
-            "symbol",
-            session_day(epoch_ms_to_ts("open_time_ms")).alias("session_day"),
-        ).distinct()
-        months = _touched(days.select(F.trunc("session_day", "month").alias("m")), "m")
-        bars = ingest.intraday_bar_ingest(raw.read("intraday_bars", months), times)
-        touched = bars.join(days, ["symbol", "session_day"], "left_semi")
-        out.write(resample.resample_ohlcv(touched), days, name, batch)
+    """Venue a's daily candles while 4-hour bars land, late and revised ones included.
 
-    _run(spark, tables_dir, ["intraday_bars"], state, handle, max_files)
-    return out.current(
-        "symbol string, key string, session_day date, open double, high double, low double, "
-        "close double, volume double, bars bigint"
+    A batch reads the months of its own bars and rolls up the days it changed.
+    """
+    state = state_dir or fresh_dir(spark, "stream_daily_resample")
+    month = month_number("session_day")
+    candles = ChangingTable(spark, os.path.join(state, "candles"), CANDLE_COLUMNS, CANDLE_KEY, month)
+    daily = ChangingTable(
+        spark, os.path.join(state, "daily"),
+        "symbol string, key string, session_day date, open double, high double, low double, close double, "
+        "volume double, bars bigint", ["symbol", "session_day"], month,
     )
 
+    def each(changed: DataFrame, batch: int) -> None:
+        changed = candles.append(changed, batch)
+        days = changed.select("symbol", "session_day").distinct()
+        bars = bars_of(candles.current(like=changed)).join(days, ["symbol", "session_day"], "left_semi")
+        daily.append(resample.resample_ohlcv(bars), batch)
 
-def _pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return symbols.common_symbols(listing_ingest(Landed.read(spark, tables_dir).requests))
-
-
-def _touched_pairs(name: str, rows: DataFrame, pairs: DataFrame) -> DataFrame:
-    if name == "intraday_bars":
-        syms = rows.select(F.col("symbol").alias("symbol_a")).distinct()
-        return pairs.join(syms, "symbol_a", "left_semi").select("symbol_a", "symbol_b")
-    syms = rows.select(F.col("instrument_id").alias("symbol_b")).distinct()
-    return pairs.join(syms, "symbol_b", "left_semi").select("symbol_a", "symbol_b")
+    run_batches(candle_updates(spark, tables_dir, "a", max_files), state, each)
+    return daily.current()
 
 
-def _by_symbol() -> dict:
-    """Raw candles partitioned by their native symbol."""
-    return {
-        "intraday_bars": ("part_symbol", F.col("symbol")),
-        "daily_candles": ("part_symbol", F.col("instrument_id")),
-    }
+class PairHistory:
+    """Both venues' candles of the common pairs, stored by key."""
 
+    def __init__(self, spark: SparkSession, tables_dir: str, state_dir: str):
+        part = F.pmod(F.xxhash64("key"), F.lit(KEY_PARTS))
+        self.candles = ChangingTable(spark, os.path.join(state_dir, "candles"), CANDLE_COLUMNS, CANDLE_KEY, part)
+        self.pairs = saved(symbols.common_symbols(listing_ingest(Landed.read(spark, tables_dir).requests)), "pairs")
 
-def _pair_inputs(raw: _Raw, times: DataFrame, touched: DataFrame):
-    """Both venues' candle tables restricted to the touched pairs' symbols."""
-    syms_a = _touched(touched, "symbol_a")
-    syms_b = _touched(touched, "symbol_b")
-    bars = ingest.intraday_bar_ingest(raw.read("intraday_bars", syms_a), times)
-    daily_b = ingest.daily_candle_ingest(raw.read("daily_candles", syms_b), times)
-    return bars, daily_b
-
-
-def _merged_for(raw: _Raw, times: DataFrame, pairs: DataFrame, touched: DataFrame) -> DataFrame:
-    bars, daily_b = _pair_inputs(raw, times, touched)
-    daily_a = resample.fill_calendar(resample.resample_ohlcv(bars))
-    return align.merged_candles(pairs, daily_a, daily_b)
+    def touched(self, changed: DataFrame, batch: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+        """Store a batch; the pairs it touches, their whole history, and their candles side by side."""
+        changed = self.candles.append(changed, batch)
+        keys = changed.select("key").distinct()
+        pairs = self.pairs.join(keys, "key", "left_semi")
+        history = self.candles.current(like=changed).join(pairs.select("key").distinct(), "key", "left_semi")
+        daily_a = resample.fill_calendar(resample.resample_ohlcv(bars_of(history)))
+        daily_b = history.where("venue = 'b'").withColumnRenamed("symbol", "instrument_id")
+        return pairs, history, align.merged_candles(pairs, daily_a, daily_b)
 
 
 def stream_spike_flags(
     spark: SparkSession, tables_dir: str, state_dir: str | None = None, max_files: int | None = None
 ) -> DataFrame:
-    """Maintain the abnormal-deviation flags while both venues' candles land.
-
-    Scores cover a pair's whole history, so a new day can add or withdraw
-    flags on earlier days: each batch rescores every pair it touched and
-    replaces that pair's flags (an empty set withdraws them all)."""
-    state = _state(spark, state_dir, "stream_spike_flags")
-    raw = _Raw(spark, tables_dir, state, _by_symbol())
-    out = GroupSnapshots(spark, os.path.join(state, "flags"), ["symbol_a", "symbol_b"])
-    times = Landed.read(spark, tables_dir).request_times()
-    pairs = _pairs(spark, tables_dir)
+    """Days with abnormal deviations between the venues while both venues' candles land.
 
-    def handle(name: str, rows: DataFrame, batch: int) -> None:
-        raw.write(name, rows, batch)
-        touched = _touched_pairs(name, rows, pairs)
-        merged = _merged_for(raw, times, pairs, touched).join(touched, ["symbol_a", "symbol_b"], "left_semi")
-        out.write(anomalies.flag_outliers(merged), touched, name, batch)
-
-    _run(spark, tables_dir, ["intraday_bars", "daily_candles"], state, handle, max_files)
-    return out.current(
-        "key string, symbol_a string, symbol_b string, day date, flag_open boolean, flag_high boolean, "
-        "flag_low boolean, flag_close boolean, high_clamp boolean, low_clamp boolean"
+    Scores cover a pair's whole history, so a new day can add or withdraw flags
+    on earlier days: a batch scores every pair it touches again and replaces
+    the pair's list of flagged days, which may become empty.
+    """
+    state = state_dir or fresh_dir(spark, "stream_spike_flags")
+    history = PairHistory(spark, tables_dir, state)
+    flags = ["flag_open", "flag_high", "flag_low", "flag_close", "high_clamp", "low_clamp"]
+    day = ", ".join(["day: date", *[f"{f}: boolean" for f in flags]])
+    flagged = ChangingTable(
+        spark, os.path.join(state, "flags"), f"key string, symbol_a string, symbol_b string, days array<struct<{day}>>",
+        ["key", "symbol_a", "symbol_b"],
     )
 
+    def each(changed: DataFrame, batch: int) -> None:
+        pairs, _, merged = history.touched(changed, batch)
+        days = anomalies.flag_outliers(merged).groupBy(*flagged.key).agg(F.collect_list(F.struct("day", *flags)).alias("days"))
+        flagged.append(pairs.join(days, flagged.key, "left"), batch)
 
-HEALTH_TABLES = ["api_requests", "intraday_bars", "daily_candles", "venue_a_trades", "venue_b_trades"]
-
+    run_batches(candle_updates(spark, tables_dir, max_files=max_files), state, each)
+    return flagged.current().select(*flagged.key, F.inline("days"))
 
-#: Consecutive request ids that are stored together.
-REQUEST_RANGE = 10_000
 
-
-def stream_request_health(
+def live_repair_feed(
     spark: SparkSession, tables_dir: str, state_dir: str | None = None, max_files: int | None = None
 ) -> DataFrame:
-    """Keep the daily health counts current while requests and their rows
-    land in any order; a landed row counts once its request is known.
+    """Publish each day's repaired candles once, as soon as both venues have
+    it final, and never revise a published day.
 
-    Landed rows are stored by ranges of request ids, which grow with time, so a
-    batch reads only the ranges of its own requests.  Each touched request's attributes and
-    distinct landed rows are kept in a per-request table (one row per call),
-    and the touched days are re-aggregated from that table.
+    A day is ready for a pair when venue b's candle of that day is final and
+    venue a's last 4-hour bar of the session day has landed in final form.
+    A day whose close is abnormal also waits for the next day, whose open
+    replaces that close.  The repair scores the pair over the history landed so
+    far.  The first three days of a pair's history are never published, as in
+    the batch repair.
     """
-    state = _state(spark, state_dir, "stream_request_health")
-    bucket = F.expr(f"request_id div {REQUEST_RANGE}")
-    raw = _Raw(spark, tables_dir, state, {t: ("part_bucket", bucket) for t in HEALTH_TABLES})
-    per_request = GroupSnapshots(spark, os.path.join(state, "requests"), ["request_id"])
-    out = GroupSnapshots(spark, os.path.join(state, "health"), ["venue", "endpoint", "day"])
-    request_cols = (
-        "request_id bigint, venue string, endpoint string, requested_at timestamp_ntz, "
-        "http_status int, row_count int, landed bigint"
+    state = state_dir or fresh_dir(spark, "live_repair_feed")
+    history = PairHistory(spark, tables_dir, state)
+    values = ", ".join(f"{c} double" for c in (*align.A_COLS, *align.B_COLS))
+    published = ChangingTable(
+        spark, os.path.join(state, "published"),
+        f"key string, symbol_a string, symbol_b string, day date, {values}, published_batch bigint",
+        ["symbol_a", "symbol_b", "day"], F.pmod(F.xxhash64("key"), F.lit(KEY_PARTS)),
     )
 
-    def handle(name: str, rows: DataFrame, batch: int) -> None:
-        raw.write(name, rows, batch)
-        ids = rows.select("request_id").distinct()
-        buckets = _touched(ids.select(bucket.alias("b")), "b")
-        requests = raw.read("api_requests", buckets).join(ids, "request_id", "left_semi")
-        landed = quality.landed_rows_per_request(
-            {t: raw.read(t, buckets).join(ids, "request_id", "left_semi") for t in HEALTH_TABLES[1:]}
-        ).groupBy("request_id").agg(F.sum("landed").alias("landed"))
-        known = requests.select(
-            "request_id", "venue", "endpoint", "requested_at", "http_status", "row_count"
-        ).join(landed, "request_id", "left")
-        per_request.write(known, ids, name, batch)
-        groups = known.select("venue", "endpoint", F.to_date("requested_at").alias("day")).distinct()
-        calls = per_request.current(request_cols)
-        in_groups = (
-            calls.withColumn("day", F.to_date("requested_at"))
-            .join(groups, ["venue", "endpoint", "day"], "left_semi")
-            .drop("day")
-        )
-        health = quality.request_health(
-            in_groups.drop("landed"), in_groups.select("request_id", "landed").where(F.col("landed").isNotNull())
-        )
-        out.write(health, groups, name, batch)
+    def each(changed: DataFrame, batch: int) -> None:
+        _, candles, merged = history.touched(changed, batch)
+        final = candles.where("is_final")
+        last_bar = F.timestamp_add("HOUR", F.lit(36), F.col("session_day").cast("timestamp_ntz"))
+        a_done = final.where((F.col("venue") == "a") & (F.col("begin") == last_bar))
+        b_done = final.where("venue = 'b'")
+        ready = anomalies.smooth_anomalies(merged, settled_only=True)
+        for symbol, done in (("symbol_a", a_done), ("symbol_b", b_done)):
+            done = done.select(F.col("symbol").alias(symbol), F.col("session_day").alias("day"))
+            ready = ready.join(done, [symbol, "day"], "left_semi")
+        new = ready.join(published.current(before=batch).select(*published.key), published.key, "left_anti")
+        published.append(new.withColumn("published_batch", F.lit(batch).cast("long")), batch)
 
-    _run(spark, tables_dir, HEALTH_TABLES, state, handle, max_files)
-    return out.current(
-        "venue string, endpoint string, day date, calls bigint, ok bigint, throttled bigint, "
-        "server_errors bigint, rows_reported bigint, rows_landed bigint"
-    )
+    run_batches(candle_updates(spark, tables_dir, max_files=max_files), state, each)
+    return published.current()
 
 
-def live_repair_feed(
+def stream_request_health(
     spark: SparkSession, tables_dir: str, state_dir: str | None = None, max_files: int | None = None
 ) -> DataFrame:
-    """Publish each day's repaired candles once, as soon as both venues have
-    it final, and never revise a published day.
+    """Daily health counts of the collection job while requests and their rows
+    land in any order; a landed row counts once its request is known.
 
-    A day is ready for a pair when venue b's candle of that day is final and
-    venue a's last 4-hour bar of the session day has landed in final form.
-    A day whose close is abnormal also waits for the next day, whose open
-    replaces that close.
-    The repair scores the pair over the history landed so far; the published
-    row keeps those values forever (an append-only feed).  The first three
-    days of a pair's history are never published, as in the batch repair.
+    The state store holds each request with the keys of its landed rows, at
+    most a page of them.  A batch counts the days of its own requests again.
     """
-    state = _state(spark, state_dir, "live_repair_feed")
-    raw = _Raw(spark, tables_dir, state, _by_symbol())
-    published_path = os.path.join(state, "published")
-    published = BatchRows(spark, published_path)
-    times = Landed.read(spark, tables_dir).request_times()
-    pairs = _pairs(spark, tables_dir)
-    schema = (
-        "key string, symbol_a string, symbol_b string, day date, open_a double, high_a double, "
-        "low_a double, close_a double, volume_a double, open_b double, high_b double, low_b double, "
-        "close_b double, volume_b double, published_batch bigint"
+    state = state_dir or fresh_dir(spark, "stream_request_health")
+    call = ["venue", "endpoint", "requested_at", "http_status", "row_count"]
+    requests = landed_stream(spark, tables_dir, "api_requests", max_files)
+    events = [requests.select("request_id", F.struct(*call).alias("call"), F.lit(None).cast("string").alias("row"))]
+    for table, key in quality.COPY_KEYS.items():
+        rows = landed_stream(spark, tables_dir, table, max_files)
+        events.append(rows.select("request_id", F.concat_ws(":", F.lit(table), key).alias("row")))
+    seen = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), events).groupBy("request_id").agg(
+        F.max("call").alias("call"), F.size(F.collect_set("row")).cast("long").alias("landed")
     )
-    from pyspark.sql.types import StructType
 
-    out_schema = StructType.fromDDL(schema)
+    month = month_number("requested_at")
+    calls = ChangingTable(
+        spark, os.path.join(state, "requests"),
+        "request_id bigint, venue string, endpoint string, requested_at timestamp_ntz, http_status int, "
+        "row_count int, landed bigint", ["request_id"], month,
+    )
+    health = ChangingTable(
+        spark, os.path.join(state, "health"),
+        "venue string, endpoint string, day date, calls bigint, ok bigint, throttled bigint, server_errors bigint, "
+        "rows_reported bigint, rows_landed bigint", ["venue", "endpoint", "day"],
+    )
 
-    def handle(name: str, rows: DataFrame, batch: int) -> None:
-        raw.write(name, rows, batch)
-        touched = _touched_pairs(name, rows, pairs)
-        bars, daily_b = _pair_inputs(raw, times, touched)
-        a_done = bars.where(
-            F.col("is_final")
-            & (F.col("open_time") == F.timestamp_add("HOUR", F.lit(36), F.col("session_day").cast("timestamp_ntz")))
-        ).select(F.col("symbol").alias("symbol_a"), F.col("session_day").alias("day"))
-        b_done = daily_b.where(F.col("is_final")).select(
-            F.col("instrument_id").alias("symbol_b"), F.col("session_day").alias("day")
-        )
-        merged = align.merged_candles(
-            pairs, resample.fill_calendar(resample.resample_ohlcv(bars)), daily_b
-        ).join(touched, ["symbol_a", "symbol_b"], "left_semi")
-        repaired = anomalies.smooth_anomalies(merged, settled_only=True)
-        ready = repaired.join(a_done, ["symbol_a", "day"], "left_semi").join(
-            b_done, ["symbol_b", "day"], "left_semi"
-        )
-        before = published.read(StructType(list(out_schema.fields)), skip=(name, batch))
-        new = ready.join(before.select("symbol_a", "symbol_b", "day"), ["symbol_a", "symbol_b", "day"], "left_anti")
-        published.write(new.withColumn("published_batch", F.lit(batch).cast("bigint")), name, batch)
+    def each(changed: DataFrame, batch: int) -> None:
+        changed = calls.append(changed.where("call is not null").select("request_id", "call.*", "landed"), batch)
+        day = F.to_date("requested_at").alias("day")
+        days = changed.select("venue", "endpoint", day).distinct()
+        known = calls.current(like=changed).withColumn("day", day).join(days, ["venue", "endpoint", "day"], "left_semi")
+        health.append(quality.request_health(known.drop("landed"), known.select("request_id", "landed")), batch)
 
-    _run(spark, tables_dir, ["intraday_bars", "daily_candles"], state, handle, max_files)
-    return published.read(StructType(list(out_schema.fields)))
+    run_batches(seen, state, each)
+    return health.current()

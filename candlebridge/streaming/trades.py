@@ -1,84 +1,47 @@
 """Trade streams kept in Spark's state store.
 
-Both venues' trade snapshots are read as one stream.  A streaming
-aggregation keyed by (venue, symbol, trade_id) keeps each trade's latest copy
-in the state store, so a batch costs work in proportion to its own rows; in
-update mode it emits the trades whose state changed, which are appended to a
-change log keyed by batch id.  The current table is each trade's row from its
-latest batch.
+Both venues' trade snapshots are read as one stream.  A streaming aggregation
+keeps each trade's latest copy, so a batch costs work in proportion to its own
+rows.
 """
 
 from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from candlebridge.functions import fetch_order
 from candlebridge.operators import ingest, trades
 from candlebridge.session import fresh_dir
 from candlebridge.sources import Landed
-from candlebridge.streaming.store import BatchRows, GroupSnapshots, stream_source
+from candlebridge.streaming.changes import ChangingTable, landed_stream, run_batches
 
 KEY = ["venue", "symbol", "trade_id"]
 VALUES = ["ts", "price", "size", "quote_size", "side"]
-DEDUP_DDL = (
-    "venue string, symbol string, trade_id string, ts timestamp_ntz, price double, size double, "
-    "quote_size double, side string, fetch decimal(38,0)"
-)
-LATEST_DDL = (
-    "venue string, symbol string, trade_id string, ts timestamp_ntz, price double, size double, "
-    "side string, rank int"
-)
-
-
-def _deduplicated_stream(spark: SparkSession, tables_dir: str, max_files: int | None) -> DataFrame:
-    """Per trade, the values of its latest fetched copy, maintained as state."""
+RANKED = ["trade_id", "ts", "price", "size", "side", "rank"]
+#: Parts that trades are stored in, by symbol.
+SYMBOL_PARTS = 64
+
+
+def _trade_updates(spark: SparkSession, tables_dir: str, max_files: int | None) -> DataFrame:
+    """Per trade, the values of its latest fetched copy."""
     times = Landed.read(spark, tables_dir).request_times()
     rows = ingest.trade_rows(
-        stream_source(spark, tables_dir, "venue_a_trades", max_files),
-        stream_source(spark, tables_dir, "venue_b_trades", max_files),
-    )
-    fetched = rows.join(times, "request_id", "left").withColumn(
-        "fetch", fetch_order("requested_at", "request_id")
+        landed_stream(spark, tables_dir, "venue_a_trades", max_files),
+        landed_stream(spark, tables_dir, "venue_b_trades", max_files),
     )
-    return fetched.groupBy(*KEY).agg(
-        F.max_by(F.struct(*VALUES), "fetch").alias("t"), F.max("fetch").alias("fetch")
-    ).select(*KEY, *[F.col(f"t.{c}").alias(c) for c in VALUES], "fetch")
-
-
-class TradeLog:
-    """Change log of deduplicated trades: rows written per batch."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark, self.store = spark, BatchRows(spark, path)
+    fetched = rows.join(times, "request_id", "left").withColumn("fetch", fetch_order("requested_at", "request_id"))
+    return fetched.groupBy(*KEY).agg(F.max_by(F.struct(*VALUES), "fetch").alias("t")).select(*KEY, "t.*")
 
-    def write(self, updated: DataFrame, batch_id: int) -> None:
-        self.store.write(updated.withColumn("batch", F.lit(batch_id).cast("long")), "trades", batch_id)
 
-    def batch_rows(self, batch_id: int) -> DataFrame:
-        """The rows one batch wrote, read back from its folder."""
-        return self.spark.read.schema(StructType.fromDDL(DEDUP_DDL + ", batch long")).parquet(
-            self.store.folder("trades", batch_id)
-        ).drop("batch")
-
-    def current(self) -> DataFrame:
-        rows = self.store.read(StructType.fromDDL(DEDUP_DDL + ", batch long"))
-        latest = rows.groupBy(*KEY).agg(F.max("batch").alias("batch"))
-        return rows.join(latest, [*KEY, "batch"], "left_semi").drop("batch")
-
-
-def _run(updates: DataFrame, state_dir: str, each) -> None:
-    query = (
-        updates.writeStream.outputMode("update")
-        .foreachBatch(each)
-        .option("checkpointLocation", os.path.join(state_dir, "checkpoint"))
-        .trigger(availableNow=True)
-        .start()
+def _trade_table(spark: SparkSession, state_dir: str) -> ChangingTable:
+    return ChangingTable(
+        spark, os.path.join(state_dir, "trades"),
+        "venue string, symbol string, trade_id string, ts timestamp_ntz, price double, size double, "
+        "quote_size double, side string", KEY, F.pmod(F.xxhash64("symbol"), F.lit(SYMBOL_PARTS)),
     )
-    query.awaitTermination()
 
 
 def stream_trade_dedup(
@@ -87,13 +50,9 @@ def stream_trade_dedup(
     """Keep one row per trade while both venues' snapshots land, in any order
     and batching; a restart resumes from the checkpoint and state store."""
     state = state_dir or fresh_dir(spark, "stream_trade_dedup")
-    log = TradeLog(spark, os.path.join(state, "trades"))
-    _run(_deduplicated_stream(spark, tables_dir, max_files), state, lambda df, b: log.write(df, b))
-    return log.current().drop("fetch")
-
-
-def _order_key():
-    return F.struct(F.col("ts"), trades.trade_number())
+    table = _trade_table(spark, state)
+    run_batches(_trade_updates(spark, tables_dir, max_files), state, table.append)
+    return table.current()
 
 
 def stream_latest_trades(
@@ -106,43 +65,30 @@ def stream_latest_trades(
 ) -> DataFrame:
     """Keep the latest trades per pair current as snapshots land.
 
-    Each batch merges a pair's kept top rows with the trades the batch
-    updated and re-ranks them, work bounded by the limit.  Only when an
-    updated trade that was already ranked changed its time or id, so that a
-    trade never kept might now belong, is the pair ranked again from its whole
-    deduplicated history.
+    Each batch merges a pair's kept top rows with the trades the batch changed
+    and ranks them again, work bounded by the limit.  Only when a ranked trade
+    changed its time, so that a trade left out before might now belong, is the
+    pair ranked from all of its trades.
     """
     state = state_dir or fresh_dir(spark, "stream_latest_trades")
-    log = TradeLog(spark, os.path.join(state, "trades"))
-    top = GroupSnapshots(spark, os.path.join(state, "latest"), ["venue", "symbol"])
-    limits = {"a": limit_a, "b": limit_b}
-
-    def each(batch: DataFrame, batch_id: int) -> None:
-        # Writing the change log runs the stateful aggregation once; every
-        # later step reads the batch's updated trades back from the log.
-        log.write(batch, batch_id)
-        updated = log.batch_rows(batch_id)
-        groups = updated.select("venue", "symbol").distinct()
-        kept = top.current(LATEST_DDL).join(groups, ["venue", "symbol"], "left_semi")
-        changed = (
-            kept.alias("k")
-            .join(updated.alias("u"), KEY)
-            .where(~F.col("k.ts").eqNullSafe(F.col("u.ts")))
-            .select("venue", "symbol")
-            .distinct()
-        )
-        clean_kept = kept.join(changed, ["venue", "symbol"], "left_anti").join(
-            updated.select(*KEY), KEY, "left_anti"
-        )
-        clean_new = updated.join(changed, ["venue", "symbol"], "left_anti")
-        candidates = clean_kept.select(*KEY, "ts", "price", "size", "side").unionByName(
-            clean_new.select(*KEY, "ts", "price", "size", "side")
-        )
-        redo = log.current().join(changed, ["venue", "symbol"], "left_semi").select(
-            *KEY, "ts", "price", "size", "side"
-        )
-        ranked = trades.latest_trades(candidates.unionByName(redo), limits["a"], limits["b"])
-        top.write(ranked, groups, "trades", batch_id)
-
-    _run(_deduplicated_stream(spark, tables_dir, max_files), state, each)
-    return top.current(LATEST_DDL)
+    table, pair = _trade_table(spark, state), ["venue", "symbol"]
+    top = ChangingTable(
+        spark, os.path.join(state, "latest"),
+        "venue string, symbol string, trades array<struct<trade_id: string, ts: timestamp_ntz, price: double, "
+        "size: double, side: string, rank: int>>", pair,
+    )
+    shown = [*KEY, "ts", "price", "size", "side"]
+
+    def each(changed: DataFrame, batch: int) -> None:
+        changed = table.append(changed, batch)
+        kept = top.current(before=batch).join(changed.select(*pair).distinct(), pair, "left_semi").select(*pair, F.inline("trades"))
+        moved = kept.alias("k").join(changed.alias("c"), KEY).where(~F.col("k.ts").eqNullSafe(F.col("c.ts"))).select(*pair).distinct()
+        rows = kept.join(changed, KEY, "left_anti").select(*shown).unionByName(changed.select(*shown))
+        if not moved.isEmpty():
+            whole = table.current(like=changed.join(moved, pair, "left_semi")).join(moved, pair, "left_semi")
+            rows = rows.join(moved, pair, "left_anti").unionByName(whole.select(*shown))
+        ranked = trades.latest_trades(rows, limit_a, limit_b)
+        top.append(ranked.groupBy(*pair).agg(F.collect_list(F.struct(*RANKED)).alias("trades")), batch)
+
+    run_batches(_trade_updates(spark, tables_dir, max_files), state, each)
+    return top.current().select(*pair, F.inline("trades"))

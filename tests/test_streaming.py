@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from candlebridge.plans import candles, quality, trades
 from candlebridge.streaming import incremental, jobs
 from candlebridge.streaming import trades as trade_streams
+from candlebridge.streaming.changes import ChangingTable, month_number
 from frames import assert_same_rows
 
 LANDED = ["api_requests", "intraday_bars", "daily_candles", "venue_a_trades", "venue_b_trades"]
@@ -29,14 +30,14 @@ def waves(spark, data_root, tmp_path_factory):
     return src, root
 
 
-def _land(root, target, buckets):
+def _land(root, target, buckets, name_of_copy="first"):
     for name in LANDED:
         os.makedirs(os.path.join(target, f"{name}.parquet"), exist_ok=True)
         for b in buckets:
             folder = os.path.join(root, f"b{b}", f"{name}.parquet")
             for f in os.listdir(folder):
                 if f.endswith(".parquet"):
-                    os.link(os.path.join(folder, f), os.path.join(target, f"{name}.parquet", f"b{b}-{f}"))
+                    os.link(os.path.join(folder, f), os.path.join(target, f"{name}.parquet", f"{name_of_copy}-b{b}-{f}"))
 
 
 def _same(got, want, cols):
@@ -85,15 +86,33 @@ def test_latest_trades(spark, waves, tmp_path):
     _same(got, want, want.columns)
 
 
-def test_incremental_merge_replays_harmlessly(spark, data_root, tmp_path):
-    folder = f"{data_root}/sf0.001"
-    got = incremental.incremental_candle_merge(spark, folder, state_dir=str(tmp_path / "bars"), batches=3)
-    want = candles.intraday_bar_ingest(spark, folder)
+def test_incremental_merge_replays_harmlessly(spark, waves, tmp_path):
+    _two_waves(spark, incremental.incremental_candle_merge, waves, tmp_path)
+    # Requests that land a second time, in files of their own.
+    landing = str(tmp_path / "landing")
+    _land(waves[1], landing, [1, 2], "again")
+    got = incremental.incremental_candle_merge(spark, landing, state_dir=str(tmp_path / "state"))
+    want = candles.intraday_bar_ingest(spark, waves[0])
     _same(got, want, want.columns)
 
 
+def test_a_batch_that_runs_again_changes_nothing(spark, tmp_path):
+    table = ChangingTable(spark, str(tmp_path / "t"), "id long, day date, n long", ["id"], month_number("day"))
+    assert table.current().count() == 0
+    first = spark.sql("select id, date'2024-01-31' + cast(id as int) day, id n from range(4)")
+    for _ in "ab":
+        table.append(first, 0)
+    changed = table.append(first.where("id = 3").withColumn("n", F.lit(9)), 1)
+    assert sorted((r.id, r.n) for r in table.current().collect()) == [(0, 0), (1, 1), (2, 2), (3, 9)]
+    assert sorted((r.id, r.n) for r in table.current(like=changed).collect()) == [(1, 1), (2, 2), (3, 9)]
+    assert sorted((r.id, r.n) for r in table.current(before=1).collect()) == [(0, 0), (1, 1), (2, 2), (3, 3)]
+
+
 def test_live_feed_never_revises(spark, waves, tmp_path):
-    feed = _two_waves(spark, jobs.live_repair_feed, waves, tmp_path)
-    keys = feed.groupBy("symbol_a", "symbol_b", "day").count()
-    assert keys.where("count > 1").count() == 0
-    assert feed.count() > 0
+    landing, state = str(tmp_path / "landing"), str(tmp_path / "state")
+    _land(waves[1], landing, [0, 1, 3])
+    before = {tuple(r) for r in jobs.live_repair_feed(spark, landing, state_dir=state).collect()}
+    _land(waves[1], landing, [2])
+    after = [tuple(r) for r in jobs.live_repair_feed(spark, landing, state_dir=state).collect()]
+    assert before and before < set(after)
+    assert len({r[1:4] for r in after}) == len(after)

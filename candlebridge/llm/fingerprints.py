@@ -3,10 +3,8 @@
 Every run of five words is hashed, and the hashes below a fixed threshold are
 kept, whatever the length of the text.  Two fingerprints therefore sample the
 same part of the hash range: what they share estimates how much of the shorter
-text the longer one contains, and the union of two fingerprints is that of the
-texts together.  A text with only a few hashes below the threshold keeps its
-smallest ones instead, so that short texts can be compared too.  Everything is
-a column expression.
+text the longer one contains, and the union of two fingerprints is that of all
+their runs together.  Everything is a column expression.
 """
 
 from __future__ import annotations
@@ -17,8 +15,8 @@ from pyspark.sql import functions as F
 from candlebridge.llm.common import WORD, ascii_lower
 
 WORDS = 5
-#: One hash in sixteen is kept, and at least the smallest eight.
-KEPT, LEAST = 16, 8
+#: One hash in so many is kept.
+KEPT = 4
 BELOW = -(1 << 63) + (1 << 64) // KEPT
 
 
@@ -34,22 +32,16 @@ def _sketch(words: Column) -> Column:
         lambda i: F.xxhash64(*[F.get(words, i + k) for k in range(WORDS)]),
     )
     hashes = F.when(F.size(words) >= WORDS, runs).when(F.size(words) > 0, F.array(F.xxhash64(words)))
-    return _let(
-        F.coalesce(hashes, F.array().cast("array<long>")),
-        lambda h: _let(
-            F.array_distinct(F.filter(h, lambda x: x < BELOW)),
-            lambda low: F.when(F.size(low) >= LEAST, F.array_sort(low)).otherwise(
-                F.slice(F.array_sort(F.array_distinct(h)), 1, LEAST)
-            ),
-        ),
-    )
+    low = F.filter(F.coalesce(hashes, F.array().cast("array<long>")), lambda x: x < BELOW)
+    return F.array_sort(F.array_distinct(low))
 
 
 def fingerprint(text: Column) -> Column:
     """The fingerprint of a whole text as an array of longs.
 
     A-Z count as lower case.  A text of fewer than five words is one shingle;
-    null and texts without words have an empty fingerprint.
+    null and texts without words have an empty fingerprint, and so have texts
+    of a few words when none of their hashes is kept.
     """
     words = F.regexp_extract_all(ascii_lower(F.coalesce(text, F.lit(""))), F.lit(WORD), F.lit(0))
     return _let(F.transform(words, lambda w: F.xxhash64(w)), _sketch)
@@ -58,14 +50,10 @@ def fingerprint(text: Column) -> Column:
 def containment(a: Column, b: Column) -> Column:
     """How much of the smaller text the other contains, from 0 to 1, by their fingerprints.
 
-    Only the range of hashes that both sample in full counts; a text of a few
-    words may have none there and then scores 0 beside a long one.  Two empty
-    fingerprints are alike, an empty one and another are not.
+    Two empty fingerprints are alike, an empty one and another are not.
     """
-    limit = F.least(*[F.greatest(F.array_max(x), F.lit(BELOW)) for x in (a, b)])
-    both_empty = (F.size(a) + F.size(b) == 0).cast("double")
-    a, b = (F.filter(x, lambda h: h <= limit) for x in (a, b))
     smaller = F.least(F.size(a), F.size(b))
+    both_empty = (F.size(a) + F.size(b) == 0).cast("double")
     return F.when(smaller > 0, F.size(F.array_intersect(a, b)) / smaller).otherwise(both_empty)
 
 

@@ -16,6 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -182,7 +183,8 @@ def packed_matrices(
     ``cu_seqlens`` lists where segments begin in the flattened matrix, and its
     end; padding at the end of a sequence is a segment of its own.  ``segments``
     names each segment's document and its start there, null for padding, so
-    that every document can be put together again.
+    that every document can be put together again.  Of pieces of one length, the
+    smaller id goes first, so reruns give the same matrices.
     """
     pieces = token_pieces(docs, tokenizer_json, capacity, end_id, id_col, text_col)
     shards = _shards(docs, text_col, IDS_SHARD)
@@ -196,9 +198,12 @@ def packed_matrices(
 
     def run(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         group = pa.Table.from_batches(batches)
-        sequence, offset = best_fit_decreasing(group.column("length").to_numpy(), capacity)
-        order = np.lexsort([offset, sequence])
         ids, lengths = group.column("ids"), group.column("length").to_numpy()
+        # Ties follow the documents, not the order in which the shuffle delivers them.
+        ranked = pc.sort_indices(group, [(c, "ascending") for c in (id_col, "start", "ids")]).to_numpy()
+        sequence, offset = np.empty((2, len(ranked)), "i8")
+        sequence[ranked], offset[ranked] = best_fit_decreasing(lengths[ranked], capacity)
+        order = np.lexsort([offset, sequence])
         names, starts = group.column(id_col), group.column("start")
         cuts = np.searchsorted(sequence[order], np.arange(0, sequence.max() + 1 + rows, rows))
         for number, (a, b) in enumerate(zip(cuts, cuts[1:])):

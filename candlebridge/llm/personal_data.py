@@ -31,8 +31,8 @@ CANDIDATE = r"(?<!\S)(?=\S*[0-9])[A-Za-z0-9+(][\w.@+()-]{4,}[\w)]"
 _PART = r"(?=\S*[0-9])[A-Za-z0-9+(](?:[\w.@+()-]*[\w)])?"
 #: Several words with digits, which may be one identifier written with spaces.
 SPACED = rf"(?<!\S){_PART}(?: {_PART})++"
-#: Characters before a match that are kept for its context.
-REACH = 80
+#: Two words before a match that are longer than this together stand as their digest.
+LONG_CONTEXT = 80
 
 
 def _valid(kind: str, value: Column) -> Column:
@@ -46,24 +46,39 @@ def _valid(kind: str, value: Column) -> Column:
     return F.lit(True)
 
 
-def _matches(text: Column, pattern: str) -> Column:
-    """All matches in ``text`` as structs of ``start``, ``end``, ``value`` and the end of the text ``before``."""
+def _let(value: Column, use) -> Column:
+    """``use(value)``, with the value computed once however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _last_words(text: Column) -> Column:
+    """The last two words of ``text`` with the white space around them; long ones as a digest."""
+    # Searched from the end, so that the work follows the length of the text.
+    words = F.reverse(F.regexp_extract(F.reverse(text), r"^\s*+\S*+\s*+\S*+", 0))
+    digest = lambda w: F.concat(F.md5(w.cast("binary")), F.right(w, F.lit(1)))
+    return _let(words, lambda w: F.when(F.length(w) > LONG_CONTEXT, digest(w)).otherwise(w))
+
+
+def _matches(text: Column, pattern: str, valid=lambda value: F.lit(True)) -> Column:
+    """The valid matches in ``text`` as structs of ``start``, ``end``, ``value`` and the last words ``before``."""
     # What lies between the matches has their positions.
     found = F.arrays_zip(F.split(text, pattern, -1).alias("before"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("value"))
     empty = F.array().cast("array<struct<start:int,end:int,value:string,before:string>>")
 
     def place(state: Column, match: Column) -> Column:
-        start = state["at"] + F.length(match["before"])
-        end = start + F.length(match["value"])
-        # Earlier matches are part of the text before.
-        before = F.right(F.concat(state["tail"], match["before"]), F.lit(REACH))
-        tail = F.right(F.concat(before, match["value"]), F.lit(REACH))
-        span = F.struct(start.alias("start"), end.alias("end"), match["value"].alias("value"), before.alias("before"))
-        return F.struct(end.alias("at"), tail.alias("tail"), F.concat(state["spans"], F.array(span)).alias("spans"))
-
-    spans = F.aggregate(
-        F.filter(found, lambda m: m["value"].isNotNull()), F.struct(F.lit(0).alias("at"), F.lit("").alias("tail"), empty.alias("spans")), place, lambda s: s["spans"]
-    )
+        value, start = match["value"], state["at"] + F.length(match["before"])
+        end = start + F.length(value)
+
+        def kept(before: Column) -> Column:
+            span = F.struct(start.alias("start"), end.alias("end"), value.alias("value"), before.alias("before"))
+            spans = F.when(valid(value), F.concat(state["spans"], F.array(span))).otherwise(state["spans"])
+            # A match is part of the text before the next one.
+            return F.struct(end.alias("at"), F.concat(before, value).alias("tail"), spans.alias("spans"))
+
+        return _let(_last_words(F.concat(state["tail"], match["before"])), kept)
+
+    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("tail"), empty.alias("spans"))
+    spans = F.aggregate(F.filter(found, lambda m: m["value"].isNotNull()), start, place, lambda s: s["spans"])
     return F.when(text.rlike(pattern), spans).otherwise(empty)
 
 
@@ -71,8 +86,7 @@ def pattern_spans(text: Column) -> Column:
     """The valid matches of all kinds, as structs of ``start``, ``rank`` (of the kind), ``end``, ``value`` and ``before``."""
 
     def of_kind(rank: int, kind: str) -> Column:
-        valid = F.filter(_matches(text, KINDS[kind]), lambda m: _valid(kind, m["value"]))
-        return F.transform(valid, lambda m: F.struct(
+        return F.transform(_matches(text, KINDS[kind], lambda v: _valid(kind, v)), lambda m: F.struct(
             m["start"].alias("start"), F.lit(rank).alias("rank"), m["end"].alias("end"),
             m["value"].alias("value"), m["before"].alias("before"),
         ))
@@ -93,7 +107,7 @@ def _count(rank: int) -> Column:
 
 def _context(before: Column) -> Column:
     """The last two words of ``before``, or its only one, in lower case and with 9 for any number; null without words."""
-    words = F.regexp_extract(before, r"((?:\S++\s++)?\S++)\s++$", 1)
+    words = F.regexp_extract(before, r"^\s*+((?:\S++\s++)?\S++)\s++$", 1)
     return F.when(words != "", F.regexp_replace(F.lower(words), "[0-9]++", "9"))
 
 

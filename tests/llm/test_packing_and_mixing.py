@@ -1,5 +1,8 @@
 """Round trips of packed sequences, and what a mix takes."""
 
+import zlib
+from collections import defaultdict
+
 import numpy as np
 from corpus import SCHEMA, documents
 from pyspark.sql import functions as F
@@ -88,3 +91,49 @@ def test_empty_tables(spark):
     assert pack_documents(empty, tokenizer_file()).count() == 0
     assert packed_matrices(empty, tokenizer_file()).count() == 0
     assert mix_sources(empty).agg(F.count("*")).first()[0] == 0
+
+
+def test_a_plan_places_every_piece_once(spark):
+    docs, spec = documents(spark).filter("doc_id > 0"), tokenizer_file()
+    whole, want, tokens = Tokenizer.from_str(spec), {}, 0
+    for r in docs.collect():
+        ids = np.array([*whole.encode(r.text or "", add_special_tokens=False).ids, 0], "<u4")
+        tokens += len(ids)
+        for piece, start in enumerate(range(0, len(ids), 256)):
+            part = ids[start : start + 256]
+            want[r.doc_id, piece] = (start, len(part), zlib.crc32(part.tobytes()))
+    plan, sequences = pack_documents(docs, spec, capacity=256).collect(), defaultdict(list)
+    assert {(r.doc_id, r.piece): (r.start, r.length, r.ids_crc32) for r in plan} == want and len(plan) == len(want)
+    for r in plan:
+        sequences[r.sequence_id].append((r.offset, r.length))
+    for members in sequences.values():
+        ends = np.cumsum([n for _, n in sorted(members)])
+        assert [at for at, _ in sorted(members)] == [0, *ends[:-1]] and ends[-1] <= 256
+    assert len(sequences) <= 1.02 * tokens / 256 + 1
+
+
+def test_matrices_do_not_depend_on_the_order_of_rows(spark):
+    docs = documents(spark)
+    first, second = (
+        sorted((r.matrix_id, r.ids) for r in packed_matrices(d, tokenizer_file(), capacity=256, rows=8).collect())
+        for d in (docs.repartition(3), docs.orderBy(F.desc("doc_id")).coalesce(1))
+    )
+    assert first == second
+
+
+def test_targets_equal_a_plain_calculation(spark):
+    docs = documents(spark, 300)
+    sizes = defaultdict(int)
+    for r in docs.collect():
+        sizes[r.source] += len((r.text or "").split())
+    weights = {s: (5, 2, 1)[i % 3] for i, s in enumerate(sorted(sizes, key=lambda s: (s is None, s or "")))}
+    targets, left, free = {}, 1.5 * sum(sizes.values()), set(sizes)
+    while free:
+        share = left / sum(weights[s] for s in free)
+        full = {s for s in free if share * weights[s] > 2 * sizes[s]}
+        for s in full or free:
+            targets[s] = 2 * sizes[s] if full else share * weights[s]
+        left -= sum(targets[s] for s in full)
+        free = free - full if full else set()
+    found = docs.select("doc_id", "source").distinct().join(mix_sources(docs).select("doc_id", "target", "source_size"), "doc_id").collect()
+    assert len(found) > 300 and all(abs(r.target - targets[r.source]) < 1e-6 and r.source_size == sizes[r.source] for r in found)

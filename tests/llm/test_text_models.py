@@ -2,8 +2,10 @@
 
 import math
 import random
+import re
 from collections import Counter
 
+import xxhash
 from corpus import SCHEMA, documents, words
 from pyspark.sql import functions as F
 
@@ -83,7 +85,7 @@ def test_fingerprints_estimate_containment(spark):
     rng = random.Random(6)
     long = words(rng, 4000).split()
     rows = [(" ".join(long), " ".join(long[:2000] + words(rng, 2000).split()), 0.5), (" ".join(long), " ".join(long[500:1500]), 1.0),
-            (" ".join(long), words(rng, 900), 0.0), ("a b", "A B", 1.0), ("", None, 1.0), ("", "a", 0.0), (" ".join(long[:300]), " ".join(long), 1.0)]
+            (" ".join(long), words(rng, 900), 0.0), ("a b", "A B", 1.0), ("", None, 1.0), ("", " ".join(long), 0.0), (" ".join(long[:300]), " ".join(long), 1.0)]
     df = spark.createDataFrame(rows, "a string, b string, truth double")
     for r in df.select("truth", containment(fingerprint(F.col("a")), fingerprint(F.col("b"))).alias("found")).collect():
         assert abs(r.found - r.truth) < 0.12
@@ -127,3 +129,61 @@ def test_addresses_in_and_after_long_runs(spark):
     rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     found = {r.doc_id: r.found_text for r in find_personal_data(rows).collect()}
     assert found == {0: "", 1: "email:0:300005", 2: "email:0:6,email:6:13", 3: "ip:500001:500008,ip:500009:500016"}
+
+
+def test_fingerprints_hold_every_low_hash(spark):
+    def signed(data, seed):
+        n = xxhash.xxh64_intdigest(data, seed)
+        return n - (n >> 63 << 64)
+
+    def plain(text):
+        found = [signed(w.encode(), 42) for w in re.findall(r"[^ \t-\r]+", re.sub("[A-Z]+", lambda m: m[0].lower(), text or ""))]
+        kept = set()
+        for i in range(max(len(found) - 4, min(len(found), 1))):
+            code = 42
+            for h in found[i : i + 5]:
+                code = signed(h.to_bytes(8, "little", signed=True), code % 2**64)
+            kept |= {code} if code < -(2**62) else set()
+        return sorted(kept)
+
+    # A text of fewer than five words is hashed as an array, which has no codes of its own here.
+    docs = documents(spark).filter("text is null or size(split(trim(text), ' ')) > 5").select("text", fingerprint(F.col("text")).alias("print"))
+    rows = docs.collect()
+    assert len(rows) > 100 and all(r.print == plain(r.text) for r in rows)
+
+
+def plain_spans(text):
+    """Identifiers by ordinary searches and checks."""
+
+    def luhn(digits):
+        return sum(sum(divmod(2 * int(d), 10)) if i % 2 else int(d) for i, d in enumerate(reversed(digits))) % 10 == 0
+
+    kinds = [
+        ("email", r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda v, d: True),
+        ("ip", r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda v, d: all(int(p) <= 255 for p in v.split("."))),
+        ("card", r"[0-9]([ -]?[0-9])+", lambda v, d: 12 <= len(d) <= 19 and luhn(d)),
+        ("phone", r"\+[0-9][ ().0-9-]+[0-9]", lambda v, d: 9 <= len(d) <= 15),
+    ]
+    spans = [
+        (m.start(), rank, m.end(), kind) for rank, (kind, pattern, valid) in enumerate(kinds)
+        for m in re.finditer(pattern, text) if valid(m[0], re.sub("[^0-9]", "", m[0]))
+    ]
+    return ",".join(f"{kind}:{a}:{b}" for a, _, b, kind in sorted(spans))
+
+
+def test_patterns_equal_plain_searches(spark):
+    # Random characters that the patterns are made of.
+    rng = random.Random(12)
+    texts = ["".join(rng.choices(letters, k=rng.randint(1, 300))) for letters in ("a1.@", "12 -", "+12 ()-.", "é1.\n", "a.@+_ 12-") for _ in range(80)]
+    found = find_personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert sum(r.found_text != "" for r in found) > 100
+    for r in found:
+        assert r.found_text == plain_spans(texts[r.doc_id]), texts[r.doc_id]
+
+
+def test_long_words_are_whole_contexts(spark):
+    # Made-up numbers after words of 200 characters, which differ in their first one.
+    one, other = "x" + "a" * 199, "y" + "a" * 199
+    texts = [f"{one} is +1 (017) 555-77{n} now" for n in range(10, 20)] + [f"{one} is 0175557732", f"{other} is 0175557733", "1," * 30_000 + " 2"]
+    found = {r.doc_id: r.spans for r in find_personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    assert (found[10], found[11], found[12]) == ("phone:204:214", "", "")

@@ -7,7 +7,8 @@ prefix), while passages that many documents quote bring nothing together.
 
 Documents that share a prefix shingle are compared in tries of ordered sets:
 sets with equal beginnings share the overlap counted so far, and a branch is
-left as soon as the lengths that remain cannot reach the threshold.
+left as soon as the lengths that remain cannot reach the threshold.  All
+branches are walked together, one range of depths at a time.
 
 1. Each document is compared with the first of those that share a prefix
    shingle with it.  This joins large groups of near copies with few comparisons.
@@ -39,14 +40,11 @@ from candlebridge.llm.shingles import shingle_hashes
 SKETCH, PARTS = 1 << 20, 64
 #: Documents that are compared in one trie.
 BLOCK = 256
+#: Depth of the first level of a trie; each further one doubles the depth.
+FIRST_LEVEL = 64
 MISS = 1e-15
 
 
-def _enough(a: int, b: int, percent: int) -> int:
-    """The least overlap with which sets of these sizes have ``percent`` of their union in common."""
-    return -(-percent * (a + b) // (100 + percent))
-
-
 def shingle_levels(docs: DataFrame, words: int) -> np.ndarray:
     """0 for the sketch buckets of ordinary shingles, else a logarithm of their frequency."""
 
@@ -108,54 +106,58 @@ def _node(ordered: np.ndarray) -> int:
 
 
 class SetTrie:
-    """A trie of ordered sets, kept as the sorted list of its paths.
+    """A trie of ordered sets, walked level by level.
 
-    Neighbours in the list know how long their common beginning is.
+    Each level covers a range of depths.  Sets with the same beginning up to its
+    end are one branch there, whose overlap with a probe is counted once.
     """
 
     def __init__(self, sets: list[np.ndarray]):
         # Big-endian bytes sort like the sequences of numbers.
         self.order = sorted(range(len(sets)), key=[s.astype(">u8").tobytes() for s in sets].__getitem__)
-        self.sizes = [len(sets[i]) for i in self.order]
-        values, codes = np.unique(np.concatenate(sets), return_inverse=True)
+        self.sizes = np.array([len(sets[i]) for i in self.order])
+        self.values, codes = np.unique(np.concatenate(sets), return_inverse=True)
         cuts = np.cumsum([0, *map(len, sets)])
-        self.codes = [codes[cuts[i] : cuts[i + 1]] for i in self.order]
-        self.values, self.shared = values, [0]
-        for x, y in zip(self.codes, self.codes[1:]):
+        paths = [codes[cuts[i] : cuts[i + 1]] for i in self.order]
+        shared = [0]  # how long the common beginning with the set before is
+        for x, y in zip(paths, paths[1:]):
             n = min(len(x), len(y))
             differ = np.flatnonzero(x[:n] != y[:n])
-            self.shared.append(int(differ[0]) if len(differ) else n)
+            shared.append(int(differ[0]) if len(differ) else n)
+        #: The end of each level, every set's branch there, and the branches' steps.
+        self.levels: list[tuple[int, np.ndarray, np.ndarray]] = []
+        begin, end = 0, FIRST_LEVEL
+        while begin < self.sizes.max():
+            # Sets that ended above have no steps here, and no branch.
+            first = (np.array(shared) < end) & (self.sizes > begin)
+            steps = np.full((int(first.sum()), min(end, int(self.sizes.max())) - begin), len(self.values), "i4")
+            for row, k in zip(steps, np.flatnonzero(first).tolist()):
+                part = paths[k][begin:end]
+                row[: len(part)] = part
+            self.levels.append((end, np.cumsum(first) - 1, steps))
+            begin, end = end, 2 * end
 
     def similar(self, probe: np.ndarray, percent: int, skip=lambda member: False) -> Iterator[int]:
         """The members whose overlap with ``probe`` reaches the threshold; ``skip`` leaves some out."""
-        inside = np.zeros(len(self.values) + 1, "i4")
+        need = -(-percent * (len(probe) + self.sizes) // (100 + percent))
+        alive = np.flatnonzero(np.minimum(len(probe), self.sizes) >= need)
         at = np.searchsorted(self.values, probe)
-        at[self.values[np.minimum(at, len(self.values) - 1)] != probe] = len(self.values)
-        inside[at] = 1
-        inside[-1] = 0
-        size, found, dead = len(probe), np.zeros(1, "i8"), None
-        for k, (codes, n, shared) in enumerate(zip(self.codes, self.sizes, self.shared)):
-            # ``found`` has the overlap after each step of the path walked last.
-            found = found[: shared + 1]
-            if dead is not None and shared >= dead:
-                continue  # still below the branch that was left
-            dead = None
-            need = _enough(size, n, percent)
-            if min(size, n) < need or skip(self.order[k]):
-                continue
-            while len(found) <= n:
-                begin = len(found) - 1
-                step = found[-1] + np.cumsum(inside[codes[begin : begin + max(32, begin)]])
-                found = np.concatenate([found, step])
-                walked = len(found) - 1
-                if found[-1] + n - walked < need:
-                    # With so much that the probe lacks, no set below can reach it.
-                    if percent * (walked - found[-1]) > (100 - percent) * size:
-                        dead = walked
-                    break
-            else:
-                if found[n] >= need:
+        at = at[self.values[np.minimum(at, len(self.values) - 1)] == probe]
+        inside = np.zeros(len(self.values) + 1, "?")  # the last one is for steps past a set's end
+        inside[at] = True
+        found = np.zeros(len(self.sizes), "i8")
+        for end, branches, steps in self.levels:
+            if not len(alive):
+                return
+            walked, places = np.unique(branches[alive], return_inverse=True)
+            found[alive] += np.count_nonzero(inside[steps[walked]], axis=1)[places]
+            # Sets whose remaining length cannot reach the threshold are left.
+            alive = alive[found[alive] + np.maximum(self.sizes[alive] - end, 0) >= need[alive]]
+            ended = self.sizes[alive] <= end
+            for k in alive[ended].tolist():
+                if not skip(self.order[k]):
                     yield self.order[k]
+            alive = np.array([k for k in alive[~ended].tolist() if not skip(self.order[k])], "i8")
 
 
 def _compare(tasks: DataFrame, texts: DataFrame, levels: Broadcast, words: int, percent: int) -> DataFrame:

@@ -3,11 +3,12 @@
 import re
 from collections import defaultdict
 
+import numpy as np
 from corpus import SCHEMA, documents
 from pyspark.sql import functions as F
 
 from candlebridge.llm.exact_dedup import exact_duplicates
-from candlebridge.llm.ngram_join import ngram_components
+from candlebridge.llm.ngram_join import SetTrie, ngram_components
 
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
@@ -27,6 +28,24 @@ def test_exact_duplicates_keep_the_largest_id(spark):
     assert sum(r.kept for r in found) == len(groups)
 
 
+def test_trie_finds_what_plain_overlaps_find():
+    rng = np.random.default_rng(5)
+    for _ in range(60):
+        sets = {}
+        for _ in range(rng.integers(1, 40)):
+            if not sets or rng.random() < 0.3:
+                base = np.unique(rng.integers(0, 1 << 60, rng.integers(1, 400), dtype="u8"))
+            kept = base[rng.random(len(base)) < rng.choice([0.7, 0.9, 0.97])]
+            own = np.unique(np.concatenate([kept, rng.integers(0, 1 << 60, rng.integers(1, 6), dtype="u8")]))
+            sets[own.tobytes()] = own
+        members = list(sets.values())
+        trie = SetTrie(members)
+        for probe in members[:10]:
+            overlaps = [len(np.intersect1d(m, probe)) for m in members]
+            alike = [i for i, (m, n) in enumerate(zip(members, overlaps)) if 100 * n >= 80 * (len(m) + len(probe) - n)]
+            assert sorted(trie.similar(probe, 80)) == alike
+
+
 def components(rows, percent=80):
     sets = []
     for r in rows:

@@ -12,14 +12,15 @@ from __future__ import annotations
 import json
 import os
 import re
+import unicodedata
 
 import numpy as np
 import regex
 import tiktoken
 from tokenizers import Tokenizer
 
-#: Stands for the end of a word; a private-use character that no fast chunk holds.
-END = "\ue000"
+#: Stands for the end of a word; it counts as white space, so no chunk holds it.
+END = "\x85"
 #: These count as white space for Python but not for the tokenizers.
 CONTROL = re.compile("[\x1c-\x1f]")
 
@@ -31,6 +32,14 @@ def _byte_of_letter() -> dict[str, int]:
     return {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
+#: How the tokenizer files that ``_WordMerges`` reads part text into words.
+WORDS = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+#: What each Latin-1 character is to the word pattern: a letter, a digit, the end of a chunk or other.
+LETTER, DIGIT, BREAK, OTHER = range(4)
+KINDS = np.array([{"L": LETTER, "N": DIGIT}.get(unicodedata.category(chr(c))[0], OTHER) for c in range(256)], "u1")
+KINDS[ord("\n")] = BREAK
+
+
 class _WordMerges:
     """Ids of chunks of Latin-1 text under a vocabulary with word ends."""
 
@@ -41,7 +50,7 @@ class _WordMerges:
         ranks: dict[bytes, int] = {}
         # Single bytes and the end mark come first (the text has none alone);
         # the vocabulary follows in the order of its ids, that of its merges.
-        for piece in [*(bytes([b]) for b in range(256)), end[:2], end]:
+        for piece in [*(bytes([b]) for b in range(256)), end]:
             ranks[piece] = len(ids)
             ids.append(0)
         special = {t["content"] for t in spec["added_tokens"]}
@@ -56,9 +65,8 @@ class _WordMerges:
                 ranks[piece] = len(ids)
                 ids.append(number)
         self.ids = np.array(ids, "<u4")
-        self.ends = np.array([p.endswith(end) for p in ranks])
-        self.merges = tiktoken.Encoding("words", pat_str=f"[^{END}]+{END}", mergeable_ranks=ranks, special_tokens={})
-        self.words = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
+        self.merges = tiktoken.Encoding("words", pat_str=f"[^{END}\n]+{END}|\n", mergeable_ranks=ranks, special_tokens={})
+        self.words = regex.compile(WORDS)
 
     @staticmethod
     def fits(spec: dict) -> bool:
@@ -69,19 +77,26 @@ class _WordMerges:
             spec["model"]["type"] == "BPE" and bool(spec["model"].get("end_of_word_suffix"))
             and not spec["model"].get("ignore_merges") and not spec["model"].get("dropout")
             and steps == ["NFC", "Replace", "Lowercase"] and split == ["Split", "ByteLevel"]
+            and spec["pre_tokenizer"]["pretokenizers"][0]["pattern"].get("Regex") == WORDS
         )
 
+    def _marked(self, text: str) -> str:
+        """Lines of text with the end mark after every word."""
+        if "'" in text:  # may begin a short form, which only the pattern tells
+            return self.words.sub(rf"\g<0>{END}", text)
+        letters = np.frombuffer(text.encode("latin-1"), "u1")
+        kinds = KINDS[letters]
+        # Letters and other characters form runs; every digit is a word.
+        last = (kinds[:-1] != BREAK) & ((kinds[:-1] != kinds[1:]) | (kinds[:-1] == DIGIT))
+        return np.insert(letters, np.flatnonzero(last) + 1, ord(END)).tobytes().decode("latin-1")
+
     def encode(self, chunks: list[str]) -> list[bytes]:
-        words = [self.words.findall(c.lower()) for c in chunks]
-        flat = [w for found in words for w in found]
-        if not flat:
-            return [b""] * len(chunks)
-        pieces = self.merges.encode_to_numpy(END.join(flat) + END)
-        # Where each chunk's last word ends in the run of pieces.
-        word_ends = np.concatenate([[0], np.flatnonzero(self.ends[pieces]) + 1])
-        stops = (word_ends[np.cumsum([0, *map(len, words)])] * 4).tolist()
+        if not chunks:
+            return []
+        pieces = self.merges.encode_to_numpy(self._marked("\n".join(chunks).lower() + "\n"))
+        stops = (np.flatnonzero(pieces == ord("\n")) * 4).tolist()
         data = self.ids[pieces].tobytes()
-        return [data[a:b] for a, b in zip(stops, stops[1:])]
+        return [data[a:b] for a, b in zip([0, *(s + 4 for s in stops)], stops)]
 
 
 class TextEncoder:
@@ -101,13 +116,17 @@ class TextEncoder:
         return [np.array(x.ids, "<u4").tobytes() for x in found]
 
     def _learn(self, chunks: list[str]) -> None:
-        quick, slow = [], []
+        quick, short, slow = [], [], []
         for c in chunks:
             # Latin-1 text is its own normal form; "<|" may begin a special token.
-            (quick if (c.isascii() or max(c) <= "\xff") and "<|" not in c else slow).append(c)
-        for i in range(0, len(quick), 50_000):
-            part = quick[i : i + 50_000]
-            self.known.update(zip(part, self.merges.encode(part)))
+            if not (c.isascii() or max(c) <= "\xff") or "<|" in c:
+                slow.append(c)
+            else:
+                (short if "'" in c else quick).append(c)
+        for part in (quick, short):
+            for i in range(0, len(part), 50_000):
+                some = part[i : i + 50_000]
+                self.known.update(zip(some, self.merges.encode(some)))
         self.known.update(zip(slow, self._whole(slow)))
 
     def encode(self, texts: list[str]) -> list[bytes]:

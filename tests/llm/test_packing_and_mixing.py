@@ -1,5 +1,6 @@
 """Round trips of packed sequences, and what a mix takes."""
 
+import random
 import zlib
 from collections import defaultdict
 
@@ -23,6 +24,14 @@ def test_encoder_gives_the_ids_of_the_tokenizer(spark):
         assert np.frombuffer(data, "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids, text[:40]
 
 
+def test_any_characters_give_the_ids_of_the_tokenizer():
+    draw = random.Random(3)
+    letters = "abcdefsStmdrevl'\"'' .,12²½ªµ_ÿÀß\x00\x7f\x80\x85\xa0\xad\n\té<|#-\x1cя中"
+    texts = ["".join(draw.choices(letters[: draw.choice((40, 99))], k=draw.randint(0, 60))) for _ in range(5000)]
+    ours = TextEncoder(tokenizer_file())
+    assert ours.encode(texts) == ours._whole(texts)
+
+
 def test_a_small_memo_changes_no_ids():
     spec = tokenizer_file()
     small, large = TextEncoder(spec, remember=20), TextEncoder(spec)

@@ -367,3 +367,56 @@ def refetch_plan(bars: DataFrame, candles: DataFrame, listings: DataFrame, reque
         )
 
     return of_venue("a", bars, "symbol", "open_time", 4, 0, 500).unionByName(of_venue("b", candles, "instrument_id", "candle_ts", 24, 16, 200))
+
+
+#: Per venue: the hours of a candle, and the UTC hour that the first of a day begins at.
+CANDLE_SLOTS = {"a": (4, 0), "b": (24, 16)}
+
+
+def slots_per_call(rows: DataFrame) -> DataFrame:
+    """The slots that each call landed rows for, by number; ``rows`` has a call's
+    ``request_id``, ``venue``, ``symbol`` and ``begin``.
+
+    A call returns one page of candles, which bounds the list.
+    """
+    number = F.coalesce(*[
+        F.when(F.col("venue") == v, F.floor((ts_to_epoch_ms("begin") - shift * 3_600_000) / (hours * 3_600_000)))
+        for v, (hours, shift) in CANDLE_SLOTS.items()
+    ])
+    return rows.groupBy("venue", "symbol", "request_id").agg(F.collect_set(number).alias("slots"))
+
+
+def overdue_bars(landed: DataFrame, requests: DataFrame, hours_allowed: int = 26) -> DataFrame:
+    """Slots whose bar was not fetched within ``hours_allowed`` of their end, and when it came, if ever.
+
+    ``landed`` is made by ``slots_per_call``.  A symbol's slots are expected if
+    they ended between its first and its last successful candle call.  Only
+    calls after a slot's end count, as earlier ones return an unfinished bar.
+    The clock is the latest call in the log, so a slot becomes overdue even if
+    nothing more lands for its symbol.
+    """
+    now = requests.agg(F.max("requested_at").cast("timestamp_ntz")).scalar()
+    calls = requests.where("endpoint = 'candles' and http_status = 200 and symbol is not null").groupBy("venue", "symbol").agg(
+        ts_to_epoch_ms(F.min("requested_at")).alias("first"), ts_to_epoch_ms(F.max("requested_at")).alias("last")
+    )
+    expected = []
+    for venue, (hours, shift) in CANDLE_SLOTS.items():
+        width, offset = hours * 3_600_000, shift * 3_600_000
+        # The slot that holds the first call is the first to end after it.
+        first, last = (F.floor((F.col(c) - offset) / width) for c in ("first", "last"))
+        start = epoch_ms_to_ts(F.col("slot") * width + offset)
+        expected.append(
+            calls.where((F.col("venue") == venue) & (first < last))
+            .select("venue", "symbol", F.explode(F.sequence(first, last - 1)).alias("slot"))
+            .select("*", start.alias("slot_start"), F.timestamp_add("HOUR", F.lit(hours), start).alias("slot_end"))
+        )
+    due = expected[0].unionByName(expected[1]).withColumn("deadline", F.timestamp_add("HOUR", F.lit(hours_allowed), F.col("slot_end")))
+    times = requests.select("request_id", F.col("requested_at").cast("timestamp_ntz").alias("requested_at"))
+    fetched = landed.join(times, "request_id").select("venue", "symbol", F.explode("slots").alias("slot"), "requested_at")
+    key = ["venue", "symbol", "slot"]
+    arrived = (
+        due.where(F.col("deadline") <= now).join(fetched, key, "left")
+        .groupBy(*key, "slot_start", "deadline")
+        .agg(F.min(F.when(F.col("requested_at") >= F.col("slot_end"), F.col("requested_at"))).alias("arrived_at"))
+    )
+    return arrived.where("arrived_at is null or arrived_at > deadline").select("venue", "symbol", "slot_start", "deadline", "arrived_at")

@@ -716,3 +716,33 @@ LEFT JOIN latest_listings lb ON lb.venue = 'b' AND lb.native_symbol = r.symbol_b
 LEFT JOIN last_trades ta ON ta.venue = 'a' AND ta.symbol = r.key
 LEFT JOIN last_trades tb ON tb.venue = 'b' AND tb.symbol = r.symbol_b
 GROUP BY ALL"""
+
+BARS_OVERDUE_BY_26_HOURS = """WITH landed AS (
+  SELECT 'a' AS venue, symbol, request_id, make_timestamp(open_time_ms * 1000) AS begin FROM intraday_bars
+  UNION ALL
+  SELECT 'b', instrument_id, request_id, strptime(candle_time, '%Y-%m-%dT%H:%M:%S.%fZ') FROM daily_candles
+),
+calls AS (
+  SELECT venue, symbol, min(requested_at) AS first, max(requested_at) AS last
+  FROM api_requests WHERE endpoint = 'candles' AND http_status = 200 AND symbol IS NOT NULL GROUP BY ALL
+),
+slots AS (
+  SELECT 'a' AS venue, unnest(generate_series(TIMESTAMP '2015-01-01', TIMESTAMP '2030-01-01', INTERVAL 4 HOUR)) AS slot_start, INTERVAL 4 HOUR AS width
+  UNION ALL
+  SELECT 'b', unnest(generate_series(TIMESTAMP '2015-01-01 16:00:00', TIMESTAMP '2030-01-01', INTERVAL 24 HOUR)), INTERVAL 24 HOUR
+),
+due AS (
+  SELECT venue, symbol, slot_start, slot_start + width AS slot_end, slot_start + width + INTERVAL 26 HOUR AS deadline
+  FROM calls JOIN slots USING (venue) WHERE slot_start + width > first AND slot_start + width <= last
+),
+fetched AS (
+  SELECT l.venue, l.symbol, requested_at, CASE l.venue
+    WHEN 'a' THEN time_bucket(INTERVAL 4 HOUR, begin, TIMESTAMP '2015-01-01')
+    ELSE time_bucket(INTERVAL 24 HOUR, begin, TIMESTAMP '2015-01-01 16:00:00') END AS slot_start
+  FROM landed l JOIN api_requests USING (request_id)
+)
+SELECT d.venue, d.symbol, d.slot_start, d.deadline, min(requested_at) AS arrived_at
+FROM due d LEFT JOIN fetched f ON f.venue = d.venue AND f.symbol = d.symbol AND f.slot_start = d.slot_start AND requested_at >= slot_end
+WHERE d.deadline <= (SELECT max(requested_at) FROM api_requests)
+GROUP BY d.venue, d.symbol, d.slot_start, d.deadline
+HAVING min(requested_at) IS NULL OR min(requested_at) > d.deadline"""

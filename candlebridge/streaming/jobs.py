@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from candlebridge.operators import align, anomalies, quality, resample, symbols
 from candlebridge.session import fresh_dir, saved
 from candlebridge.sources import Landed, listing_ingest
+from candlebridge.sources.candles import scan_daily_candles, scan_intraday_candles
 from candlebridge.streaming.changes import ChangingTable, landed_stream, month_number, run_batches
 from candlebridge.streaming.incremental import CANDLE_COLUMNS, CANDLE_KEY, bars_of, candle_updates
 
@@ -174,3 +175,27 @@ def stream_request_health(
 
     run_batches(seen, state, each)
     return health.current()
+
+
+def overdue_bar_alarms(
+    spark: SparkSession, tables_dir: str, state_dir: str | None = None, max_files: int | None = None
+) -> DataFrame:
+    """Bars that the collection job should have delivered and hasn't, or delivered late, while candles land.
+
+    The state store holds the slots that each call landed rows for, at most a
+    page of them, so rows may land in any order, again, and before their call
+    is in the log.  Deadlines are checked against the log at every run: an
+    alarm needs no new rows, and goes when a call in time lands late.
+    """
+    state = state_dir or fresh_dir(spark, "overdue_bar_alarms")
+    bars = scan_intraday_candles(landed_stream(spark, tables_dir, "intraday_bars", max_files))
+    candles = scan_daily_candles(landed_stream(spark, tables_dir, "daily_candles", max_files))
+    rows = bars.select("request_id", F.lit("a").alias("venue"), "symbol", F.col("open_time").alias("begin")).unionByName(
+        candles.select("request_id", F.lit("b").alias("venue"), F.col("instrument_id").alias("symbol"), F.col("candle_ts").alias("begin"))
+    )
+    pages = ChangingTable(
+        spark, os.path.join(state, "pages"), "venue string, symbol string, request_id bigint, slots array<bigint>",
+        ["venue", "symbol", "request_id"],
+    )
+    run_batches(quality.slots_per_call(rows), state, pages.append)
+    return quality.overdue_bars(pages.current(), Landed.read(spark, tables_dir).requests)

@@ -3,10 +3,11 @@ a restart in between, must end equal to the batch jobs."""
 
 import os
 
+import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from candlebridge.plans import candles, quality, trades
+from candlebridge.plans import candles, quality, sql_definitions, trades
 from candlebridge.streaming import incremental, jobs
 from candlebridge.streaming import trades as trade_streams
 from candlebridge.streaming.changes import ChangingTable, month_number
@@ -116,3 +117,53 @@ def test_live_feed_never_revises(spark, waves, tmp_path):
     after = [tuple(r) for r in jobs.live_repair_feed(spark, landing, state_dir=state).collect()]
     assert before and before < set(after)
     assert len({r[1:4] for r in after}) == len(after)
+
+
+def test_overdue_alarms(spark, tmp_path):
+    """Made-up calls of two symbols; times are hours since 2024-01-01 00:00."""
+    landing, state = str(tmp_path / "landing"), str(tmp_path / "state")
+
+    def land(calls, bars, candles=()):
+        at = "timestamp_ntz'2024-01-01' + make_interval(0, 0, 0, 0, {})"
+        log = [f"select {i}L request_id, '{v}' venue, 'candles' endpoint, '{s}' symbol, {at.format(h)} requested_at, {code} http_status"
+               for i, v, s, h, code in calls]
+        a = spark.createDataFrame([(i, s, 1704067200000 + h * 3600000) for i, s, h in bars], "request_id long, symbol string, open_time_ms long")
+        b = spark.createDataFrame([(i, s, f"2024-01-{d:02}T16:00:00.000Z") for i, s, d in candles], "request_id long, instrument_id string, candle_time string")
+        for name, rows in [("api_requests", spark.sql(" union all ".join(log)) if log else None), ("intraday_bars", a), ("daily_candles", b)]:
+            if rows is not None:
+                kind = "double" if name == "intraday_bars" else "string"
+                values = [] if name == "api_requests" else ["open", "high", "low", "close", "volume"]
+                rows = rows.select("*", *[F.lit(1).cast(kind).alias(c) for c in values])
+                rows.write.mode("append").parquet(os.path.join(landing, f"{name}.parquet"))
+        for name in ("venue_a_trades", "venue_b_trades"):
+            rows = spark.range(0).withColumnRenamed("id", "request_id")
+            rows.write.mode("append").parquet(os.path.join(landing, f"{name}.parquet"))
+        found = jobs.overdue_bar_alarms(spark, landing, state_dir=state)
+        midnight = F.lit("2024-01-01").cast("timestamp_ntz")
+        hours = [F.timestamp_diff("HOUR", midnight, c) for c in ("slot_start", "deadline", "arrived_at")]
+        return sorted(tuple(r) for r in found.select("venue", "symbol", *hours).collect())
+
+    # The slot of 0 to 4 is fetched unfinished, then in time; that of 4 to 8 never, that of 8 to 12 late.
+    calls = [(1, "a", "X/Y", 1, 200), (2, "a", "X/Y", 5, 200), (3, "a", "X/Y", 13, 200), (4, "a", "X/Y", 39, 200)]
+    assert land(calls, [(1, "X/Y", 0), (2, "X/Y", 0), (4, "X/Y", 8)]) == [("a", "X/Y", 4, 34, None), ("a", "X/Y", 8, 38, 39)]
+    # A later call of another symbol alone moves the clock; the slot of 12 to 16 is overdue from 42 on.
+    calls = [(5, "b", "X-Y", 41, 200)]
+    assert len(land(calls, [])) == 2
+    calls = [(6, "b", "X-Y", 42, 500)]
+    assert land(calls, [])[2:] == [("a", "X/Y", 12, 42, None)]
+    # Rows of the call at 13 land last of all: both of its slots had come in time.
+    assert land([], [(3, "X/Y", 4), (3, "X/Y", 8)]) == [("a", "X/Y", 12, 42, None)]
+    # Venue b's day from 16:00 to 16:00 ends at 40, before its first call at 41; the next one is fetched late.
+    calls = [(7, "b", "X-Y", 91, 200)]
+    found = [r for r in land(calls, [], [(7, "X-Y", 2)]) if r[0] == "b"]
+    assert found == [("b", "X-Y", 40, 90, 91)]
+
+
+def test_overdue_alarms_match_sql(spark, data_root):
+    folder = f"{data_root}/sf0.1"
+    con = duckdb.connect()
+    for name in LANDED:
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM '{folder}/{name}.parquet'")
+    want = con.execute(sql_definitions.BARS_OVERDUE_BY_26_HOURS).fetchall()
+    assert want
+    assert sorted(map(tuple, jobs.overdue_bar_alarms(spark, folder).collect()), key=str) == sorted(want, key=str)

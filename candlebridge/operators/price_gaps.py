@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlebridge.functions import relative_deviation
+from candlebridge.operators.stats import safe_corr
 from candlebridge.operators.trades import time_then_id, trade_number
 
 
@@ -41,7 +42,7 @@ def venue_lead_lag(trades: DataFrame, max_lag: int = 10, min_minutes: int = 30)
     b = b.withColumn("minute", F.timestamp_add("MINUTE", -F.col("lag"), F.col("minute")))
     vary = (F.min("ret_a") < F.max("ret_a")) & (F.min("ret_b") < F.max("ret_b"))
     found = a.join(b, ["key", "minute"]).groupBy("symbol_a", "symbol_b", "lag").agg(
-        F.count(F.lit(1)).alias("n"), F.when(vary, F.corr("ret_a", "ret_b")).alias("corr"))
+        F.count(F.lit(1)).alias("n"), F.when(vary, safe_corr("ret_a", "ret_b")).alias("corr"))
     return found.where(F.col("n") >= min_minutes)
 
 

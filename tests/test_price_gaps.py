@@ -100,3 +100,13 @@ def test_venue_b_that_follows_a_minute_later_has_its_peak_at_lag_one(spark):
         rows.append(("a", "AB", "AB", str(m), at, price))
     found = venue_lead_lag(spark.createDataFrame(rows, SCHEMA)).collect()
     assert max(found, key=lambda r: r["corr"]).lag == 1
+
+
+def test_a_venue_whose_price_never_moves_has_no_correlation(spark):
+    rows = []
+    for m in range(60):
+        at = START + dt.timedelta(minutes=m)
+        rows += [("a", "AB", "AB", str(m), at, 100.0 + m % 7), ("b", "A-B", "AB", str(m), at, 100.0)]
+    found = venue_lead_lag(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert sorted((r.lag, r.n) for r in found) == [(lag, 59 - abs(lag)) for lag in range(-10, 11)]
+    assert {r["corr"] for r in found} == {None}

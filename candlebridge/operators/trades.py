@@ -258,15 +258,15 @@ def exact_median(df: DataFrame, keys: list[str], value: str, accuracy: int = 100
         # ranks (1-based) of the two middle values
         F.floor((F.col("n") + 1) / 2).alias("r1"), F.floor(F.col("n") / 2 + 1).alias("r2"),
     )
-    values = rows.groupBy(*keys, "v").agg(F.count(F.lit(1)).alias("times")).join(bounds, keys)
+    # One row per group goes to the values, so those of a large group stay spread over the tasks.
     below = F.col("v") < F.col("lo")
     inside = ~below & (F.col("v") <= F.col("hi"))
-    known = values.groupBy(*keys).agg(
-        F.coalesce(F.sum(F.when(below, F.col("times"))), F.lit(0)).alias("below"),
-        F.coalesce(F.sum(F.when(inside, F.col("times"))), F.lit(0)).alias("inside"),
-    )
+    known = rows.join(F.broadcast(bounds), keys).groupBy(*keys, "lo", "hi", "r1", "r2").agg(
+        F.count_if(below).alias("below"), F.count_if(inside).alias("inside"))
     band_ok = (F.col("below") < F.col("r1")) & (F.col("below") + F.col("inside") >= F.col("r2"))
-    banded = values.join(known, keys).withColumn("band_ok", band_ok).where(~F.col("band_ok") | inside)
+    known = known.withColumn("band_ok", band_ok)
+    banded = rows.join(F.broadcast(known), keys).where(~F.col("band_ok") | inside).groupBy(
+        *keys, "r1", "r2", "below", "band_ok", "v").agg(F.count(F.lit(1)).alias("times"))
     up_to = Window.partitionBy(*keys).orderBy("v").rowsBetween(Window.unboundedPreceding, 0)
     ranked = banded.withColumn("last", F.sum("times").over(up_to) + F.when(F.col("band_ok"), F.col("below")).otherwise(0))
 
@@ -281,7 +281,7 @@ def large_trades(trades: DataFrame, factor: float = 20.0) -> DataFrame:
     """Trades whose notional exceeds ``factor`` times their pair's median."""
     med = exact_median(trades, ["venue", "symbol"], "quote_size")
     return (
-        trades.join(med, ["venue", "symbol"])
+        trades.join(F.broadcast(med), ["venue", "symbol"])
         .where(F.col("quote_size") > F.lit(factor) * F.col("median"))
         .select(
             "venue",

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candlebridge.functions import epoch_ms_to_ts, iso_to_ts, parse_decimal
+from candlebridge.session import partitions_for
 
 
 @dataclass(frozen=True)
@@ -60,7 +61,9 @@ def with_reasons(rows: DataFrame, requests: DataFrame, table: LandedTable) -> Da
         checks["bad_range"] = _any([high < p for p in (open_, low, close)] + [low > p for p in (open_, close)])
     request = requests.select("request_id", F.struct("venue", "endpoint", "http_status", "symbol", "requested_at").alias("r"))
     found = F.filter(F.array(*[F.when(hit, F.lit(name)) for name, hit in checks.items()]), lambda x: x.isNotNull())
-    return rows.distinct().join(request, "request_id", "left").select(*rows.columns, found.alias("reasons"))
+    # Copies of a row name the same request, so one shuffle serves both steps.
+    dealt = rows.repartition(partitions_for(rows), "request_id")
+    return dealt.distinct().join(request, "request_id", "left").select(*rows.columns, found.alias("reasons"))
 
 
 def _any(hits: list[Column]) -> Column:

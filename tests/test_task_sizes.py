@@ -4,7 +4,7 @@ import datetime as dt
 
 import pytest
 
-from candlebridge.operators import ingest
+from candlebridge.operators import ingest, quarantine
 from candlebridge.session import partitions_for
 
 TRADES_A = ("request_id long, symbol string, trade_id long, price string, qty string, quote_qty string, "
@@ -30,3 +30,10 @@ def test_trades_are_merged_in_as_many_tasks_as_their_number_asks_for(landed, mon
     a, b, requests = landed
     table = ingest.trade_ingest(a, b, requests.select("request_id", "requested_at"))
     assert table.rdd.getNumPartitions() == 37 and table.count() == 200
+
+
+def test_landed_rows_are_checked_in_as_many_tasks_as_their_number_asks_for(landed, monkeypatch):
+    monkeypatch.setattr(quarantine, "partitions_for", lambda rows: 37)
+    a, _, requests = landed
+    judged = quarantine.with_reasons(a, requests, quarantine.TABLES["venue_a_trades"])
+    assert judged.rdd.getNumPartitions() == 37 and judged.count() == 200

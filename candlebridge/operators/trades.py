@@ -15,6 +15,7 @@ from candlebridge.functions import (
     relative_deviation,
     session_day,
 )
+from candlebridge.session import partitions_for
 
 TRADE_KEY = ("venue", "symbol")
 LATEST_COLS = ("venue", "symbol", "trade_id", "ts", "price", "size", "side", "rank")
@@ -142,51 +143,29 @@ def trade_snapshot_overlap(trade_rows: DataFrame, request_times: DataFrame) -> D
     ratio, and how many snapshots share no trade with the previous one.
 
     ``trade_rows`` holds (venue, symbol, request_id, trade_id) per landed row.
-    Overlap is found with an equi-join of each snapshot's trades against the
-    previous snapshot's, never by pairing snapshots' contents in memory.
+    Snapshots are numbered in their order, so a trade whose copies have
+    consecutive numbers is one that two successive snapshots share.
     """
-    held = trade_rows.select("venue", "symbol", "request_id", "trade_id").distinct()
-    snaps = (
-        held.select("venue", "symbol", "request_id")
-        .distinct()
-        .join(request_times, "request_id", "left")
-    )
-    order = Window.partitionBy("venue", "symbol").orderBy(
-        F.col("requested_at").asc_nulls_first(), "request_id"
-    )
-    snaps = snaps.withColumn("prev_request", F.lag("request_id").over(order))
-    cur = held.join(snaps.select("venue", "symbol", "request_id", "prev_request"), ["venue", "symbol", "request_id"])
-    prev = held.select(
-        "venue", "symbol", F.col("request_id").alias("prev_request"), "trade_id"
-    )
-    sharing = (
-        cur.where(F.col("prev_request").isNotNull())
-        .join(prev, ["venue", "symbol", "prev_request", "trade_id"], "left_semi")
-        .select("venue", "symbol", "request_id")
-        .distinct()
-    )
-    disjoint = (
-        snaps.where(F.col("prev_request").isNotNull())
-        .join(sharing, ["venue", "symbol", "request_id"], "left_anti")
-        .groupBy("venue", "symbol")
-        .agg(F.count(F.lit(1)).alias("disjoint"))
-    )
-    counts = held.groupBy("venue", "symbol").agg(
-        F.count_distinct("request_id").alias("snapshots"),
-        F.count(F.lit(1)).alias("landed_rows"),
-        F.count_distinct("trade_id").alias("distinct_trades"),
-    )
-    return counts.join(disjoint, ["venue", "symbol"], "left").select(
-        "venue",
-        "symbol",
-        "snapshots",
-        "landed_rows",
-        "distinct_trades",
-        F.try_divide(F.col("landed_rows").cast("double"), F.col("distinct_trades")).alias(
-            "dup_ratio"
-        ),
-        F.coalesce("disjoint", F.lit(0).cast("bigint")).alias("disjoint"),
-    )
+    market = ["venue", "symbol"]
+    order = Window.partitionBy(*market).orderBy(F.col("requested_at").asc_nulls_first(), "request_id")
+    snaps = trade_rows.select(*market, "request_id").distinct().join(request_times, "request_id", "left")
+    snaps = snaps.select(*market, "request_id", F.row_number().over(order).alias("number"))
+    copies = trade_rows.join(snaps, [*market, "request_id"]).select(*market, "trade_id", "number")
+    before = F.lag("number").over(Window.partitionBy(*market, "trade_id").orderBy("number"))
+    seen = copies.repartition(partitions_for(trade_rows), *market, "trade_id").withColumn("before", before)
+    per_snapshot = seen.groupBy(*market, "number").agg(
+        F.count_if(F.col("before").isNull() | (F.col("before") < F.col("number"))).alias("rows"),
+        F.count_if(F.col("before").isNull()).alias("new"),
+        F.max(F.coalesce(F.col("before") == F.col("number") - 1, F.lit(False))).alias("shares"),
+    )
+    counts = per_snapshot.groupBy(*market).agg(
+        F.count(F.lit(1)).alias("snapshots"),
+        F.sum("rows").alias("landed_rows"),
+        F.sum("new").alias("distinct_trades"),
+        F.count_if((F.col("number") > 1) & ~F.col("shares")).alias("disjoint"),
+    )
+    dup_ratio = F.try_divide(F.col("landed_rows").cast("double"), F.col("distinct_trades"))
+    return counts.select(*market, "snapshots", "landed_rows", "distinct_trades", dup_ratio.alias("dup_ratio"), "disjoint")
 
 
 def _long_notional(price: pd.Series, qty: pd.Series, quote: pd.Series, places: pd.Series) -> pd.DataFrame:

@@ -189,7 +189,8 @@ def quote_qty_check(venue_a_trades: DataFrame, request_times: DataFrame, places:
     which the decimal type cannot multiply, are settled in Python.  Only text
     that is not a decimal number counts as bad text.
     """
-    one = venue_a_trades.join(request_times, "request_id", "left").groupBy("symbol", "trade_id").agg(
+    dealt = venue_a_trades.join(request_times, "request_id", "left").repartition(partitions_for(venue_a_trades), "symbol", "trade_id")
+    one = dealt.groupBy("symbol", "trade_id").agg(
         F.max_by(F.struct("price", "qty", "quote_qty"), F.struct("requested_at", "request_id")).alias("t"))
 
     def exact(c: str):

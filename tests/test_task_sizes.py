@@ -4,7 +4,7 @@ import datetime as dt
 
 import pytest
 
-from candlebridge.operators import ingest, quarantine
+from candlebridge.operators import ingest, quarantine, trades
 from candlebridge.session import partitions_for
 
 TRADES_A = ("request_id long, symbol string, trade_id long, price string, qty string, quote_qty string, "
@@ -37,3 +37,10 @@ def test_landed_rows_are_checked_in_as_many_tasks_as_their_number_asks_for(lande
     a, _, requests = landed
     judged = quarantine.with_reasons(a, requests, quarantine.TABLES["venue_a_trades"])
     assert judged.rdd.getNumPartitions() == 37 and judged.count() == 200
+
+
+def test_notionals_are_checked_in_as_many_tasks_as_their_number_asks_for(landed, monkeypatch):
+    monkeypatch.setattr(trades, "partitions_for", lambda rows: 37)
+    a, _, requests = landed
+    wrong = trades.quote_qty_check(a, requests.select("request_id", "requested_at"))
+    assert wrong.rdd.getNumPartitions() == 37 and wrong.count() == 200

@@ -1,12 +1,14 @@
 """Exact and near duplicates against brute force."""
 
 import re
+import tracemalloc
 from collections import defaultdict
 
 import numpy as np
 from corpus import SCHEMA, documents
 from pyspark.sql import functions as F
 
+from candlebridge.llm import ngram_join
 from candlebridge.llm.exact_dedup import exact_duplicates
 from candlebridge.llm.ngram_join import SetTrie, ngram_components
 
@@ -78,3 +80,19 @@ def test_empty_tables_give_empty_results(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert exact_duplicates(empty).count() == 0
     assert ngram_components(empty).count() == 0
+
+
+def test_long_documents_are_compared_in_little_memory():
+    rng = np.random.default_rng(5)
+    common = rng.integers(0, 1 << 60, 20_000, dtype="u8")
+    rows = []
+    for node in range(257):
+        own = common.copy()
+        own[rng.integers(0, 20_000, 500)] = rng.integers(0, 1 << 60, 500, dtype="u8")
+        rows.append((1, node, node, int(node > 0), np.unique(own)))
+    tracemalloc.start()
+    links = ngram_join.task_links(rows, 80)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert sorted(links) == [(0, node) for node in range(1, 257)]
+    assert most < 100e6  # 250 MB if one trie holds them all

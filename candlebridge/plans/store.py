@@ -20,7 +20,7 @@ from candlebridge.functions import epoch_ms_to_ts, iso_to_ts, relative_deviation
 from candlebridge.operators import align, anomalies, ingest, resample, symbols
 from candlebridge.operators.trades import time_then_id
 from candlebridge.plans.candles import CandleInputs
-from candlebridge.session import fresh_dir, saved, work_dir
+from candlebridge.session import fresh_dir, saved, small_reads, work_dir
 from candlebridge.sources import LANDED_TABLES
 
 #: The tables in the order they are written, with the column that dates their rows.
@@ -125,7 +125,8 @@ def _build(spark: SparkSession, tables_dir: str, store_dir: str) -> dict[str, Da
     history = write("listing_history", _history(listings, *earlier))
     bars = _monthly(pages.intraday_bars, epoch_ms_to_ts("open_time_ms"), "open_time", times, ingest.intraday_bar_ingest, folder("bars"), build, before)
     candles = _monthly(pages.daily_candles, iso_to_ts("candle_time"), "candle_ts", times, ingest.daily_candle_ingest, folder("candles"), build, before)
-    trades = write("trades", ingest.trade_ingest(pages.venue_a_trades, pages.venue_b_trades, times))
+    with small_reads(spark):
+        trades = write("trades", ingest.trade_ingest(pages.venue_a_trades, pages.venue_b_trades, times))
     pairs = write("pairs", symbols.common_symbols(listings))
     merged = align.merged_candles(pairs, resample.fill_calendar(resample.resample_ohlcv(bars)), candles)
     repaired = write("repaired_candles", anomalies.repaired_daily_candles(merged))

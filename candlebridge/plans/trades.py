@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from candlebridge import sources
 from candlebridge.operators import ingest, price_gaps, trades as ops
-from candlebridge.session import saved
+from candlebridge.session import saved, small_reads
 from candlebridge.sources import Landed
 
 
@@ -27,7 +27,8 @@ def scan_trades_b(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def trade_ingest(spark: SparkSession, tables_dir: str, table_dir: str | None = None) -> DataFrame:
     """Write both venues' trades, each trade once, in one shape, and read them back."""
-    return saved(_trades(Landed.read(spark, tables_dir)), "trades", table_dir)
+    with small_reads(spark):
+        return saved(_trades(Landed.read(spark, tables_dir)), "trades", table_dir)
 
 
 def latest_trades(spark: SparkSession, tables_dir: str) -> DataFrame:

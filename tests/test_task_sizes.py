@@ -5,6 +5,7 @@ import datetime as dt
 import pytest
 
 from candlebridge.operators import ingest, quarantine, trades
+from candlebridge.plans import trades as trade_jobs
 from candlebridge.session import partitions_for
 
 TRADES_A = ("request_id long, symbol string, trade_id long, price string, qty string, quote_qty string, "
@@ -44,3 +45,14 @@ def test_notionals_are_checked_in_as_many_tasks_as_their_number_asks_for(landed,
     a, _, requests = landed
     wrong = trades.quote_qty_check(a, requests.select("request_id", "requested_at"))
     assert wrong.rdd.getNumPartitions() == 37 and wrong.count() == 200
+
+
+def test_trades_are_read_in_small_pieces_while_they_are_stored(spark, landed, scratch, monkeypatch):
+    name, seen = "spark.sql.files.maxPartitionBytes", []
+    a, b, requests = landed
+    for table, rows in (("venue_a_trades", a), ("venue_b_trades", b), ("api_requests", requests), ("intraday_bars", b), ("daily_candles", b)):
+        rows.write.parquet(f"{scratch}/{table}.parquet")
+    before, write = spark.conf.get(name), trade_jobs.saved
+    monkeypatch.setattr(trade_jobs, "saved", lambda *args: seen.append(spark.conf.get(name)) or write(*args))
+    assert trade_jobs.trade_ingest(spark, scratch).count() == 200
+    assert seen == [str(8 << 20)] and spark.conf.get(name) == before

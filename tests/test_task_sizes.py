@@ -4,7 +4,7 @@ import datetime as dt
 
 import pytest
 
-from candlebridge.operators import ingest, quarantine, trades
+from candlebridge.operators import ingest, matching, quarantine, trades
 from candlebridge.plans import trades as trade_jobs
 from candlebridge.session import partitions_for
 
@@ -56,3 +56,16 @@ def test_trades_are_read_in_small_pieces_while_they_are_stored(spark, landed, sc
     monkeypatch.setattr(trade_jobs, "saved", lambda *args: seen.append(spark.conf.get(name)) or write(*args))
     assert trade_jobs.trade_ingest(spark, scratch).count() == 200
     assert seen == [str(8 << 20)] and spark.conf.get(name) == before
+
+
+def test_instruments_are_compared_without_a_row_per_pair_and_day(spark):
+    # Thirty instruments a venue with nearly equal prices: every two of them match.
+    day = "date_add(date'2021-01-01', cast(id % 40 as int))"
+    rows = spark.range(1200).selectExpr("cast(id div 40 as string) as name", f"{day} as session_day", "100 + id div 40 * 0.01D as close")
+    a = rows.withColumnRenamed("name", "symbol")
+    b = rows.withColumnRenamed("name", "instrument_id").selectExpr("*", "cast(session_day as timestamp_ntz) as candle_ts")
+    found = matching.instrument_matches(a, b, block_size=8)
+    assert found.count() == 900 and found.where("days = 40").count() == 900
+    assert found.where("mutual").count() == found.where("symbol_a = symbol_b").count() == 30
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" not in plan

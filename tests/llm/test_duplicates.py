@@ -96,3 +96,36 @@ def test_long_documents_are_compared_in_little_memory():
     tracemalloc.stop()
     assert sorted(links) == [(0, node) for node in range(1, 257)]
     assert most < 100e6  # 250 MB if one trie holds them all
+
+
+def test_each_comparison_gets_a_text_once(spark, monkeypatch):
+    calls, compare = [], ngram_join._compare
+
+    def recorded(tasks, *others):
+        calls.append([tuple(r) for r in tasks.select("task", "node").collect()])
+        return compare(tasks, *others)
+
+    monkeypatch.setattr(ngram_join, "_compare", recorded)
+    # Made-up texts that quote one passage, so that they meet without being alike.
+    shared = " ".join(f"shared{i}" for i in range(40))
+    rows = [(i, f"{shared} " + " ".join(f"own{i}x{k}" for k in range(16)), None, None, None, None) for i in range(10)]
+    found = ngram_components(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert all(r.component_id == r.doc_id for r in found)
+    assert all(calls) and all(len(set(sent)) == len(sent) for sent in calls)
+
+
+def test_only_sets_of_similar_sizes_meet(spark):
+    rng = np.random.default_rng(7)
+    rows = [(int(s), node, int(n)) for node, (s, n) in enumerate(zip(rng.integers(0, 40, 160), rng.integers(1, 60, 160)))]
+    rows += [(99, 1000, 4), (99, 1001, 5), (98, 1002, 4), (98, 1003, 40)]
+    kept = {r.node for r in ngram_join.with_similar_sizes(spark.createDataFrame(rows, "shingle long, node long, n_shingles long"), 80).collect()}
+    alike = {a[1] for a in rows for b in rows if a[0] == b[0] and a[1] != b[1] and 100 * min(a[2], b[2]) >= 80 * max(a[2], b[2])}
+    assert alike <= kept and not {1002, 1003} & kept
+
+
+def test_matching_finds_every_wanted_key(spark):
+    keys = [int(k) for k in np.random.default_rng(8).integers(-(1 << 63), 1 << 63, 500)] + [0, -1, 63, 64]
+    rows = spark.createDataFrame([(k, str(k)) for k in keys], "node long, text string")
+    wanted = spark.createDataFrame([(k, i) for i, k in enumerate(keys[::3])] * 2, "node long, task int")
+    found = ngram_join.matching(rows, wanted, "node").collect()
+    assert sorted((r.node, r.text, r.task) for r in found) == sorted([(k, str(k), i) for i, k in enumerate(keys[::3])] * 2)

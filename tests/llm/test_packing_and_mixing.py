@@ -1,6 +1,7 @@
 """Round trips of packed sequences, and what a mix takes."""
 
 import random
+import sys
 import zlib
 from collections import defaultdict
 
@@ -40,6 +41,18 @@ def test_a_small_memo_changes_no_ids():
     assert len(small.known) + len(small.older) < 50
 
 
+def test_new_words_are_encoded_together():
+    ours, calls = TextEncoder(tokenizer_file()), []
+    texts = [" ".join(f"new{i:x}word{k:x}" for i in range(200)) for k in range(10)]
+    sys.setprofile(lambda frame, event, what: calls.append(event))
+    try:
+        found = ours.encode(texts)
+    finally:
+        sys.setprofile(None)
+    assert found == ours._whole(texts)
+    assert calls.count("call") + calls.count("c_call") < 500  # for 2000 words
+
+
 def test_tightest_open_sequence_is_found():
     rng, tree, rooms = np.random.default_rng(1), OpenSequences(50), []
     for n in rng.integers(1, 51, 500).tolist():

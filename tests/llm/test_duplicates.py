@@ -8,6 +8,7 @@ import numpy as np
 from corpus import SCHEMA, documents
 from pyspark.sql import functions as F
 
+from candlebridge.llm import components as components_of_links
 from candlebridge.llm import ngram_join
 from candlebridge.llm.exact_dedup import exact_duplicates
 from candlebridge.llm.ngram_join import SetTrie, ngram_components
@@ -129,3 +130,17 @@ def test_matching_finds_every_wanted_key(spark):
     wanted = spark.createDataFrame([(k, i) for i, k in enumerate(keys[::3])] * 2, "node long, task int")
     found = ngram_join.matching(rows, wanted, "node").collect()
     assert sorted((r.node, r.text, r.task) for r in found) == sorted([(k, str(k), i) for i, k in enumerate(keys[::3])] * 2)
+
+
+def test_settled_groups_are_not_joined_again(spark, monkeypatch):
+    written, save = [], components_of_links.saved
+    monkeypatch.setattr(components_of_links, "saved", lambda df, name: written.append(name) or save(df, name))
+
+    def roots(links):
+        written.clear()
+        found = components_of_links.connected_components(spark.createDataFrame(links, "a long, b long"))
+        return {r.node: r.root for r in found.collect()}
+
+    assert roots([(1, 5), (6, 1), (1, 1), (2, 9), (5, 1)]) == {1: 1, 5: 1, 6: 1, 2: 2, 9: 2}
+    assert len(written) == 1
+    assert roots([(k, k + 1) for k in range(20)] + [(40, 30), (40, 35)]) == {k: 0 for k in range(21)} | {30: 30, 35: 30, 40: 30}
